@@ -12,7 +12,7 @@ log's natural columns without building surrogate keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.functions.exprs import EVENT_TYPES, SALE_TYPES
@@ -22,17 +22,18 @@ from clickstar.sources.tables import RAW_EVENT_COLUMNS
 SALE_REQUIRED = ("event_time", "price", "brand", "category_code", "user_session")
 
 
+def valid_event() -> Column:
+    """The cleaning rule as a predicate: a known event type, a user and a product."""
+    return F.col("event_type").isin(*EVENT_TYPES) & F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+
+
 def clean_events(raw: DataFrame) -> DataFrame:
-    """Valid events: a known event type, a user and a product; all nine columns kept.
+    """Valid events, all nine columns kept unchanged.
 
     The predicate is a plain IN and two IS NOT NULL tests, which Spark pushes
     into the Parquet scan.
     """
-    return raw.select(*RAW_EVENT_COLUMNS).where(
-        F.col("event_type").isin(*EVENT_TYPES)
-        & F.col("user_id").isNotNull()
-        & F.col("product_id").isNotNull()
-    )
+    return raw.select(*RAW_EVENT_COLUMNS).where(valid_event())
 
 
 def clean_events_strict(raw: DataFrame, dedupe: bool = True, drop_nulls: bool = True) -> DataFrame:
@@ -50,12 +51,17 @@ def clean_events_strict(raw: DataFrame, dedupe: bool = True, drop_nulls: bool =
     return rows
 
 
-def sales_events(clean: DataFrame, event_types: tuple[str, ...] = SALE_TYPES) -> DataFrame:
-    """Clean rows of `event_types` with time, price, brand, category code and session present."""
+def is_sale(event_types: tuple[str, ...] = SALE_TYPES) -> Column:
+    """True for a row of `event_types` with time, price, brand, category code and session present."""
     cond = F.col("event_type").isin(*event_types)
     for c in SALE_REQUIRED:
         cond = cond & F.col(c).isNotNull()
-    return clean.where(cond)
+    return cond
+
+
+def sales_events(clean: DataFrame, event_types: tuple[str, ...] = SALE_TYPES) -> DataFrame:
+    """Clean rows of `event_types` with time, price, brand, category code and session present."""
+    return clean.where(is_sale(event_types))
 
 
 def sales_frame(clean: DataFrame) -> DataFrame:

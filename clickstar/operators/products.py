@@ -14,7 +14,8 @@ from clickstar.functions.exprs import is_type, top_n
 from clickstar.operators.clean import CLEAN_SALES_SQL
 from clickstar.operators.star import PRODUCT_COLUMNS
 
-_BY_PRODUCT_KEY = [F.col(c).asc_nulls_first() for c in PRODUCT_COLUMNS]
+def _by_product_key() -> list:
+    return [F.col(c).asc_nulls_first() for c in PRODUCT_COLUMNS]
 
 
 def category_keys(winners: DataFrame, categories: DataFrame) -> DataFrame:
@@ -81,7 +82,7 @@ def top_products_by_avg_price(
     Only products with at least `min_purchases` purchase rows qualify; ties
     break by product_key, the natural order of the triple.
     """
-    winners = top_n(_per_product(sales, min_purchases), n, [F.col("avg_sp").desc(), *_BY_PRODUCT_KEY])
+    winners = top_n(_per_product(sales, min_purchases), n, [F.col("avg_sp").desc(), *_by_product_key()])
     keyed = products.join(F.broadcast(winners), list(PRODUCT_COLUMNS))
     return keyed.select("product_key", "brand", "nop", "avg_sp").orderBy(
         F.col("avg_sp").desc(), "product_key"
@@ -90,7 +91,7 @@ def top_products_by_avg_price(
 
 def top_products_by_unit_revenue(sales: DataFrame, min_purchases: int = 6, n: int = 5) -> DataFrame:
     """Mean revenue per purchase (total over count) of the best n products, with brand."""
-    ranked = top_n(_per_product(sales, min_purchases), n, [F.col("avg_sp").desc(), *_BY_PRODUCT_KEY])
+    ranked = top_n(_per_product(sales, min_purchases), n, [F.col("avg_sp").desc(), *_by_product_key()])
     return ranked.select("avg_sp", "brand")
 
 

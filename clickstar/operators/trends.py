@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from clickstar.functions.exprs import day_name, exact_ratio, is_type, percent, top_n
 from clickstar.operators.clean import CLEAN_SALES_SQL
 
-_YM = (F.year("event_date").alias("year"), F.month("event_date").alias("month"))
-_BY_MONTH = (F.col("year").asc(), F.col("month").asc())
+def _ym() -> tuple[Column, Column]:
+    return F.year("event_date").alias("year"), F.month("event_date").alias("month")
+
+
+def _by_month() -> tuple[Column, Column]:
+    return F.col("year").asc(), F.col("month").asc()
 
 
 def monthly_totals(sales: DataFrame) -> DataFrame:
     """Per month with any sales row: purchase rows, return rows and purchase revenue."""
-    return sales.groupBy(*_YM).agg(
+    return sales.groupBy(*_ym()).agg(
         F.count_if(is_type("purchase")).alias("purchases"),
         F.count_if(is_type("return")).alias("returns"),
         F.sum(F.when(is_type("purchase"), F.col("price"))).cast("decimal(20,2)").alias("revenue"),
@@ -29,7 +33,7 @@ def monthly_totals(sales: DataFrame) -> DataFrame:
 
 
 def _monthly_purchases(sales: DataFrame) -> DataFrame:
-    return sales.where(is_type("purchase")).groupBy(*_YM).agg(
+    return sales.where(is_type("purchase")).groupBy(*_ym()).agg(
         F.count(F.lit(1)).alias("n_o_p"),
         F.sum("price").cast("decimal(20,2)").alias("tot_rev"),
     )
@@ -37,26 +41,26 @@ def _monthly_purchases(sales: DataFrame) -> DataFrame:
 
 def monthly_sales(sales: DataFrame) -> DataFrame:
     """Purchase rows and revenue per month with a purchase, in time order."""
-    return _monthly_purchases(sales).orderBy(*_BY_MONTH)
+    return _monthly_purchases(sales).orderBy(*_by_month())
 
 
 def monthly_revenue(sales: DataFrame) -> DataFrame:
     """Purchase revenue per month with a purchase, in time order."""
     return _monthly_purchases(sales).select("year", "month", F.col("tot_rev").alias("total_revenue")).orderBy(
-        *_BY_MONTH
+        *_by_month()
     )
 
 
 def top_month_by_purchases(sales: DataFrame, n: int = 1) -> DataFrame:
     """The n months with the most purchase rows, ties by the earlier month."""
     months = _monthly_purchases(sales).select("year", "month", F.col("n_o_p").alias("tot_pur"))
-    return top_n(months, n, [F.col("tot_pur").desc(), *_BY_MONTH])
+    return top_n(months, n, [F.col("tot_pur").desc(), *_by_month()])
 
 
 def top_month_by_revenue(sales: DataFrame, n: int = 1) -> DataFrame:
     """The n months with the highest purchase revenue, ties by the earlier month."""
     months = _monthly_purchases(sales).select("year", "month", F.col("tot_rev").alias("monthly_revenue"))
-    return top_n(months, n, [F.col("monthly_revenue").desc(), *_BY_MONTH])
+    return top_n(months, n, [F.col("monthly_revenue").desc(), *_by_month()])
 
 
 def active_dates(clean: DataFrame) -> DataFrame:
@@ -71,14 +75,14 @@ def daily_avg_revenue(sales: DataFrame, clean: DataFrame, per_date: bool = False
     row repeats once per such date, as a join to the date table gives it.
     """
     revenue = _monthly_purchases(sales).select("year", "month", "tot_rev")
-    dates = active_dates(clean).select(*_YM)
+    dates = active_dates(clean).select(*_ym())
     days = dates.groupBy("year", "month").agg(F.count(F.lit(1)).alias("days"))
     out = revenue.join(days, ["year", "month"]).select(
         "year", "month", exact_ratio(F.col("tot_rev"), F.col("days"), 6).alias("monthly_avg_revenue")
     )
     if per_date:
         out = out.join(dates, ["year", "month"])
-    return out.orderBy(*_BY_MONTH)
+    return out.orderBy(*_by_month())
 
 
 def monthly_return_rate(sales: DataFrame) -> DataFrame:
@@ -102,18 +106,20 @@ def monthly_purchase_vs_return(sales: DataFrame) -> DataFrame:
         "returns",
         percent(F.col("purchases"), total, 6).alias("purchase_rate"),
         percent(F.col("returns"), total, 6).alias("return_rate"),
-    ).orderBy(*_BY_MONTH)
+    ).orderBy(*_by_month())
 
 
-_HEATMAP_KEYS: dict[str, Column] = {
-    "month": F.month("event_date").alias("month"),
-    "weekday": day_name("event_date").alias("weekday"),
-}
+def _heatmap_key(name: str) -> Column:
+    if name == "month":
+        return F.month("event_date").alias("month")
+    if name == "weekday":
+        return day_name("event_date").alias("weekday")
+    raise ValueError(f"purchase_heatmap groups by month and/or weekday, not {name!r}")
 
 
 def purchase_heatmap(sales: DataFrame, by: Sequence[str] = ("month", "weekday")) -> DataFrame:
     """Purchase rows by month of year (years pooled), weekday name, or both."""
-    keys = [_HEATMAP_KEYS[k] for k in by]
+    keys = [_heatmap_key(k) for k in by]
     return sales.where(is_type("purchase")).groupBy(*keys).agg(F.count(F.lit(1)).alias("purchases"))
 
 

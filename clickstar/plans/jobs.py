@@ -14,12 +14,25 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickstar.operators import behavior, products, returns, revenue, star, trends
+from clickstar.operators import behavior, collation, dashboard, products, quality, returns, revenue, star, trends
 from clickstar.operators.clean import clean_events as clean_rule
 from clickstar.operators.clean import clean_events_strict as strict_rule
 from clickstar.operators.clean import sales_frame
-from clickstar.sources.store import TableStore, new_run_dir
-from clickstar.sources.tables import read_shop_events, table_path
+from clickstar.operators.late import LATE_COLUMNS
+from clickstar.operators.star import Star
+from clickstar.plans import dashboard as dashboards
+from clickstar.plans import warehouse
+from clickstar.plans.incremental import IncrementalWarehouse
+from clickstar.sources.csv_lines import parse_csv_lines
+from clickstar.sources.store import TableStore, materialize, new_run_dir
+from clickstar.sources.tables import read_csv_lines, read_late_events, read_shop_events, table_path
+from clickstar.streaming.deliveries import (
+    batch_totals_stream,
+    delivery_stream,
+    ingest_late_stream,
+    monthly_sales_stream,
+    running_totals,
+)
 
 
 def shop_clean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -212,3 +225,186 @@ def purchased_then_returned(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def high_value_low_return(spark: SparkSession, source_dir: str) -> DataFrame:
     return returns.high_value_low_return(shop_sales(spark, source_dir))
+
+
+# Dashboard figures ----------------------------------------------------------
+
+
+def kpi_total_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.sales_users(shop_sales(spark, source_dir))
+
+
+def kpi_total_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.total_revenue(shop_sales(spark, source_dir))
+
+
+def kpi_total_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.sales_counts(shop_sales(spark, source_dir)).select("total_purchases")
+
+
+def kpi_total_returns(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.sales_counts(shop_sales(spark, source_dir)).select("total_returns")
+
+
+def kpi_conversion_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behavior.conversion_rate(shop_clean(spark, source_dir), "conversion_rate_percentage")
+
+
+def kpi_return_rate(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behavior.return_rate(shop_clean(spark, source_dir), "return_rate_percentage")
+
+
+def kpi_avg_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.revenue_per_buyer(shop_sales(spark, source_dir), 2, "avg_order_value")
+
+
+def kpi_top_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.top_month_by_revenue(shop_sales(spark, source_dir))
+
+
+def kpi_top_spenders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return revenue.top_spenders(shop_sales(spark, source_dir), 5, "total_spent")
+
+
+def kpi_most_returned_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean = shop_clean(spark, source_dir)
+    return products.most_returned_categories(sales_frame(clean), star.dim_category(clean), 1, "return_count")
+
+
+def kpi_cards(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean = shop_clean(spark, source_dir)
+    return dashboard.kpi_cards(clean, sales_frame(clean))
+
+
+def dashboard_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = TableStore(spark, new_run_dir(spark, "dashboard"))
+    built = warehouse.build_warehouse(shop_clean(spark, source_dir), store)
+    return dashboards.refresh_dashboard(built, store)
+
+
+def dimensions_case_insensitive(spark: SparkSession, source_dir: str) -> DataFrame:
+    return collation.dimensions_case_insensitive(shop_clean(spark, source_dir))
+
+
+# Whole builds and audits ----------------------------------------------------
+
+
+def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = TableStore(spark, new_run_dir(spark, "warehouse"))
+    warehouse.build_warehouse(shop_clean(spark, source_dir), store)
+    return warehouse.row_counts(store, Star.TABLES)
+
+
+def star_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    clean = materialize(shop_clean(spark, source_dir), "roundtrip-clean")
+    return warehouse.star_roundtrip(star.build_star(clean), TableStore(spark, new_run_dir(spark, "roundtrip")))
+
+
+def built_star(spark: SparkSession, source_dir: str) -> Star:
+    """The stored star of `source_dir`, built once per application."""
+    return warehouse.shared_star(
+        spark,
+        source_dir,
+        shop_clean(spark, source_dir),
+        lambda: TableStore(spark, new_run_dir(spark, "star")),
+    )
+
+
+def warehouse_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return warehouse.run_audit(built_star(spark, source_dir), TableStore(spark, new_run_dir(spark, "audit")))
+
+
+def dq_unique_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_unique_keys(built_star(spark, source_dir))
+
+
+def dq_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_foreign_keys(built_star(spark, source_dir))
+
+
+def dq_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_null_counts(built_star(spark, source_dir).fact_sales)
+
+
+def dq_orphan_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_orphan(built_star(spark, source_dir), "users")
+
+
+def dq_orphan_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_orphan(built_star(spark, source_dir), "products")
+
+
+def dq_orphan_categories(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_orphan(built_star(spark, source_dir), "categories")
+
+
+def dq_orphan_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_orphan(built_star(spark, source_dir), "sessions")
+
+
+def dq_orphan_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_orphan(built_star(spark, source_dir), "dates")
+
+
+def dq_null_key_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.dq_null_key_rows(built_star(spark, source_dir).fact_sales)
+
+
+# CSV exports ----------------------------------------------------------------
+
+
+def _parsed_csv(spark: SparkSession, source_dir: str, blank_as_null: bool, label: str) -> DataFrame:
+    lines = read_csv_lines(spark, table_path(source_dir, "event_csv_lines"))
+    rows, rejected = parse_csv_lines(lines, blank_as_null=blank_as_null)
+    store = TableStore(spark, new_run_dir(spark, label))
+    store.write(rejected, "rejected_lines")
+    return store.write(rows, "raw_events")
+
+
+def csv_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _parsed_csv(spark, source_dir, False, "csv-ingest")
+
+
+def csv_ingest_blank_as_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _parsed_csv(spark, source_dir, True, "csv-ingest-blank-as-null")
+
+
+def csv_warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    lines = read_csv_lines(spark, table_path(source_dir, "event_csv_lines"))
+    rows, rejected = parse_csv_lines(lines)
+    store = TableStore(spark, new_run_dir(spark, "csv-warehouse"))
+    store.write(rejected, "rejected_lines")
+    raw = store.write(rows, "raw_events")
+    warehouse.build_warehouse(clean_rule(raw), store)
+    return warehouse.row_counts(store, ("raw_events", "rejected_lines", *Star.TABLES))
+
+
+# Late deliveries ------------------------------------------------------------
+
+
+def late_delivery_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = IncrementalWarehouse(spark, new_run_dir(spark, "incremental"))
+    wh.initialize(shop_clean(spark, source_dir))
+    return wh.load_late(read_late_events(spark, table_path(source_dir, "late_events")))
+
+
+def stream_event_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream-ingest")
+    stream = delivery_stream(spark, source_dir, "late_events.parquet")
+    query = ingest_late_stream(stream, shop_clean(spark, source_dir), f"{run}/log", f"{run}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/log").select(*LATE_COLUMNS)
+
+
+def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream-monthly")
+    stream = delivery_stream(spark, source_dir, "late_events.parquet")
+    monthly_sales_stream(stream, f"{run}/result", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/result").orderBy("year", "month")
+
+
+def stream_kpi_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
+    run = new_run_dir(spark, "stream-batches")
+    stream = delivery_stream(spark, source_dir, "late_events.parquet")
+    batch_totals_stream(stream, f"{run}/result", f"{run}/checkpoint").awaitTermination()
+    return running_totals(spark.read.parquet(f"{run}/result"))
