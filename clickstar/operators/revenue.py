@@ -32,14 +32,21 @@ def purchasing_users(sales: DataFrame) -> DataFrame:
     return purchases(sales).agg(F.count_distinct("user_id").alias("purchasing_users"))
 
 
-def approx_purchasing_users(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct buyers estimated with HyperLogLog++ (relative standard deviation `rsd`).
+def approx_distinct(column: str, lg_config_k: int = 14):
+    """Estimated distinct count of `column` from an HLL sketch (Apache DataSketches).
 
-    Each task keeps a fixed-size sketch, so memory stays constant however
-    many buyers there are; at rsd 0.01 an error above 5% is a five-sigma event.
+    Each task keeps a sketch of at most 2^lg_config_k bytes, so memory stays
+    fixed however many values there are, and sketches merge across tasks.
+    Small counts stay in the sketch's exact list mode; large ones have a
+    relative standard error of about 1.04 / sqrt(2^lg_config_k), 0.8% at 14.
     """
-    est = F.approx_count_distinct("user_id", rsd)
-    return purchases(sales).agg(est.cast("double").alias("purchasing_users_approx"))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_config_k)).cast("double")
+
+
+def approx_purchasing_users(sales: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Distinct buyers, estimated; 0 without purchases."""
+    est = F.coalesce(approx_distinct("user_id", lg_config_k), F.lit(0.0))
+    return purchases(sales).agg(est.alias("purchasing_users_approx"))
 
 
 def revenue_per_buyer(sales: DataFrame, scale: int = 6, name: str = "revenue_per_buyer") -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from clickstar.functions.exprs import day_name, exact_ratio, is_type, percent, top_n
 from clickstar.operators.clean import CLEAN_SALES_SQL
+from clickstar.operators.revenue import approx_distinct
 
 def _ym() -> tuple[Column, Column]:
     return F.year("event_date").alias("year"), F.month("event_date").alias("month")
@@ -123,12 +124,12 @@ def purchase_heatmap(sales: DataFrame, by: Sequence[str] = ("month", "weekday"))
     return sales.where(is_type("purchase")).groupBy(*keys).agg(F.count(F.lit(1)).alias("purchases"))
 
 
-def approx_daily_active_users(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct users per date of the clean log, estimated with HyperLogLog++."""
+def approx_daily_active_users(clean: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Distinct users per date of the clean log, estimated with an HLL sketch per date."""
     return (
         clean.where(F.col("event_time").isNotNull())
         .groupBy(F.to_date("event_time").alias("event_date"))
-        .agg(F.approx_count_distinct("user_id", rsd).cast("double").alias("active_users_approx"))
+        .agg(approx_distinct("user_id", lg_config_k).alias("active_users_approx"))
     )
 
 
