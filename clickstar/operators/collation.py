@@ -24,7 +24,10 @@ def folded_dimension(clean: DataFrame, column: str, key_name: str, collation: st
     (the smallest spelling in binary order, as representative) and the number
     of distinct exact spellings folded into it.
     """
-    folded = clean.select(F.collate(F.col(column), collation).alias("_folded"), F.col(column).alias("_raw"))
+    # Exact spellings are few next to rows: take them first (a cheap binary
+    # distinct, partially aggregated per task), then fold only those.
+    spellings = clean.select(F.col(column).alias("_raw")).distinct()
+    folded = spellings.select(F.collate(F.col("_raw"), collation).alias("_folded"), "_raw")
     groups = folded.groupBy("_folded").agg(
         F.min("_raw").alias(column), F.count_distinct("_raw").alias("variants")
     )

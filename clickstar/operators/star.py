@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from clickstar.functions.exprs import SALE_TYPES, day_name, sunday_week
 from clickstar.operators.clean import sales_events
 from clickstar.operators.keys import with_surrogate_key
-from clickstar.sources.store import materialize
 
 PRODUCT_COLUMNS = ("product_id", "brand", "price")
 FACT_COLUMNS = (
@@ -161,7 +160,7 @@ def build_star(clean: DataFrame) -> Star:
         dim_users=dim_users(clean),
         dim_products=products,
         dim_category=categories,
-        dim_sessions=materialize(dim_sessions(clean), "dim_sessions"),
+        dim_sessions=dim_sessions(clean),
         dim_date=dates,
         fact_sales=fact,
     )

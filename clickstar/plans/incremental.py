@@ -31,6 +31,8 @@ from pyspark.sql import types as T
 from clickstar.operators import star as st
 from clickstar.operators.late import LATE_COLUMNS, late_additions
 from clickstar.operators.keys import with_surrogate_key
+from clickstar.plans.warehouse import build_warehouse
+from clickstar.sources.store import TableStore
 from clickstar.sources.tables import RAW_EVENT_COLUMNS
 
 _LOG_SCHEMA = T.StructType(
@@ -49,10 +51,23 @@ _KEYED_DIMENSIONS = (
 )
 
 
+class _LoadStore(TableStore):
+    """The tables of one load, as a table store."""
+
+    def __init__(self, warehouse: "IncrementalWarehouse", load_id: int):
+        super().__init__(warehouse.spark, warehouse.location)
+        self.load_id = load_id
+        self._warehouse = warehouse
+
+    def path(self, name: str) -> str:
+        return self._warehouse._load_path(name, self.load_id)
+
+
 class IncrementalWarehouse:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._commits: list | None = None
 
     # Commit log --------------------------------------------------------------
 
@@ -70,7 +85,9 @@ class IncrementalWarehouse:
 
     def _committed(self) -> list:
         # One row per load: metadata, bounded by the number of runs.
-        return self.loads().orderBy("load_id").collect()
+        if self._commits is None:
+            self._commits = self.loads().orderBy("load_id").collect()
+        return self._commits
 
     def last_batch(self) -> int | None:
         """The last committed delivery batch, or None before the base build."""
@@ -80,6 +97,7 @@ class IncrementalWarehouse:
     def _commit(self, load_id: int, first_batch: int, last_batch: int) -> None:
         row = self.spark.createDataFrame([(load_id, first_batch, last_batch)], _LOG_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self._log_path())
+        self._commits = None
 
     # Tables ------------------------------------------------------------------
 
@@ -104,11 +122,7 @@ class IncrementalWarehouse:
         """Build the star from the main export's clean log as load 0."""
         if self._committed():
             return
-        stored = self._write(clean, "clean_events", 0)
-        built = st.build_star(stored)
-        for name, df in built.tables().items():
-            if name != "clean_events":
-                self._write(df, name, 0)
+        build_warehouse(clean, _LoadStore(self, 0))
         self._commit(0, base_batch, base_batch)
 
     def load_late(self, late: DataFrame, through_batch: int | None = None) -> DataFrame:

@@ -16,16 +16,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickstar.operators.quality import audit_passed, warehouse_audit
-from clickstar.operators.star import Star, build_star
+from clickstar.operators.star import (
+    Star,
+    dim_category,
+    dim_date,
+    dim_products,
+    dim_sessions,
+    dim_users,
+    fact_table,
+    resolve_sales,
+)
 from clickstar.sources.store import TableStore
 
 
 def build_warehouse(clean: DataFrame, store: TableStore) -> Star:
-    """Store the clean log, build the star from it, store every table; returns the stored star."""
+    """Store the clean log, build the star from it, store every table; returns the stored star.
+
+    Dimensions are stored before the fact is built, so the fact's joins read
+    stored keys instead of recomputing them.
+    """
     stored_clean = store.write(clean, "clean_events")
-    built = build_star(stored_clean)
-    tables = {name: store.write(df, name) for name, df in built.tables().items() if name != "clean_events"}
-    return Star(clean_events=stored_clean, **tables)
+    products = store.write(dim_products(stored_clean), "dim_products")
+    categories = store.write(dim_category(stored_clean), "dim_category")
+    dates = store.write(dim_date(stored_clean), "dim_date")
+    fact = fact_table(resolve_sales(stored_clean, products, categories, dates))
+    return Star(
+        clean_events=stored_clean,
+        dim_users=store.write(dim_users(stored_clean), "dim_users"),
+        dim_products=products,
+        dim_category=categories,
+        dim_sessions=store.write(dim_sessions(stored_clean), "dim_sessions"),
+        dim_date=dates,
+        fact_sales=store.write(fact, "fact_sales"),
+    )
 
 
 def read_warehouse(store: TableStore) -> Star:
@@ -47,10 +70,11 @@ def same_rows(written: DataFrame, read: DataFrame) -> DataFrame:
     Rows are tagged by side and grouped on every column (NULLs group
     together, decimals and timestamps compare exactly); the sides match when
     every group has as many rows from each.  One shuffle, exact, and no
-    row reaches the driver.  Column names and types must match as well.
+    row reaches the driver.  Column names and types must match as well
+    (Parquet reads every column back as nullable, so nullability is not compared).
     """
     cols = written.columns
-    same_schema = written.schema == read.schema
+    same_schema = [(f.name, f.dataType) for f in written.schema] == [(f.name, f.dataType) for f in read.schema]
     tagged = written.select(*cols, F.lit(1).alias("_w"), F.lit(0).alias("_r")).unionByName(
         read.select(*cols, F.lit(0).alias("_w"), F.lit(1).alias("_r")), allowMissingColumns=not same_schema
     )
