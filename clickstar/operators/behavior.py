@@ -144,6 +144,37 @@ def sessions_per_user(clean: DataFrame) -> DataFrame:
     return clean.groupBy("user_id").agg(F.count_distinct("user_session").alias("sessions"))
 
 
+def session_conversion(clean: DataFrame) -> DataFrame:
+    """Per month: sessions with a view, those of them that also hold a purchase, and the share.
+
+    A session is a (user, session id) pair of the clean log with a time; its
+    month is that of its first event.  This is the session-level companion to
+    the user-level funnel: a purchase counts only inside a session that
+    viewed.  One row per month in which a session starts; the share is NULL
+    where no session viewed.
+    """
+    sessions = (
+        clean.where(F.col("user_session").isNotNull() & F.col("event_time").isNotNull())
+        .groupBy("user_id", "user_session")
+        .agg(
+            F.min("event_time").alias("start"),
+            F.bool_or(is_type("view")).alias("viewed"),
+            F.bool_or(is_type("purchase")).alias("bought"),
+        )
+    )
+    monthly = sessions.groupBy(F.year("start").alias("year"), F.month("start").alias("month")).agg(
+        F.count_if("viewed").alias("viewed_sessions"),
+        F.count_if(F.col("viewed") & F.col("bought")).alias("converted_sessions"),
+    )
+    return monthly.select(
+        "year",
+        "month",
+        "viewed_sessions",
+        "converted_sessions",
+        percent(F.col("converted_sessions"), F.col("viewed_sessions")).alias("session_conversion_pct"),
+    ).orderBy("year", "month")
+
+
 def _half_up(num: str, den: str, scale: int) -> str:
     return f"((2 * ({num}) * {10 ** scale} + ({den})) // NULLIF(2 * ({den}), 0)) / {10 ** scale}::DOUBLE"
 
@@ -215,3 +246,17 @@ FROM (
 SESSIONS_PER_USER_SQL = CLEAN_SALES_SQL + """
 SELECT user_id, CAST(count(DISTINCT user_session) AS BIGINT) AS sessions FROM clean GROUP BY user_id
 """
+
+SESSION_CONVERSION_SQL = CLEAN_SALES_SQL + f"""
+SELECT CAST(year(start) AS INT) AS year, CAST(month(start) AS INT) AS month,
+       CAST(count(*) FILTER (WHERE viewed) AS BIGINT) AS viewed_sessions,
+       CAST(count(*) FILTER (WHERE viewed AND bought) AS BIGINT) AS converted_sessions,
+       {_half_up("100 * count(*) FILTER (WHERE viewed AND bought)", "count(*) FILTER (WHERE viewed)", 2)}
+         AS session_conversion_pct
+FROM (
+  SELECT user_id, user_session, min(event_time) AS start,
+         bool_or(event_type = 'view') AS viewed, bool_or(event_type = 'purchase') AS bought
+  FROM clean WHERE user_session IS NOT NULL AND event_time IS NOT NULL
+  GROUP BY user_id, user_session
+) GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -59,6 +59,25 @@ def high_value_low_return(
     return top_n(ranked, n, [F.col("purchase_total").desc(), F.col("user_id").asc()])
 
 
+def category_return_share(sales: DataFrame) -> DataFrame:
+    """Per category code: purchase rows, return rows, and returns per hundred purchases.
+
+    Return counts alone favour big categories; the share shows where buyers
+    send goods back most often.  NULL where a category has returns but no
+    purchases.  Ordered by the share, highest first, then by code.
+    """
+    per_category = sales.groupBy("category_code").agg(
+        F.count_if(is_type("purchase")).alias("purchases"),
+        F.count_if(is_type("return")).alias("returns"),
+    )
+    return per_category.select(
+        "category_code",
+        "purchases",
+        "returns",
+        percent(F.col("returns"), F.col("purchases")).alias("return_pct"),
+    ).orderBy(F.col("return_pct").desc_nulls_last(), F.col("category_code").asc())
+
+
 PURCHASED_THEN_RETURNED_SQL = CLEAN_SALES_SQL + """
 SELECT DISTINCT user_id AS r_id FROM (
   SELECT user_id, product_id, brand, price,
@@ -81,3 +100,13 @@ FROM (
 WHERE purchase_total > 1000 AND (return_count = 0 OR 10 * return_count < purchase_count + return_count)
 ORDER BY purchase_total DESC, user_id LIMIT 10
 """
+
+CATEGORY_RETURN_SHARE_SQL = CLEAN_SALES_SQL + f"""
+SELECT category_code, CAST(p AS BIGINT) AS purchases, CAST(r AS BIGINT) AS returns,
+       {_half_up("100 * r", "p", 2)} AS return_pct
+FROM (
+  SELECT category_code, count(*) FILTER (WHERE event_type = 'purchase') AS p,
+         count(*) FILTER (WHERE event_type = 'return') AS r
+  FROM sales GROUP BY category_code
+) ORDER BY return_pct DESC NULLS LAST, category_code
+"""

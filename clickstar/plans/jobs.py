@@ -214,6 +214,14 @@ def sessions_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
     return behavior.sessions_per_user(shop_clean(spark, source_dir))
 
 
+def session_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behavior.session_conversion(shop_clean(spark, source_dir))
+
+
+def category_return_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    return returns.category_return_share(shop_sales(spark, source_dir))
+
+
 def most_returned_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     clean = shop_clean(spark, source_dir)
     return products.most_returned_categories(sales_frame(clean), star.dim_category(clean))

@@ -26,7 +26,7 @@ from clickstar.operators.star import (
     fact_table,
     resolve_sales,
 )
-from clickstar.sources.store import TableStore
+from clickstar.sources.store import TableStore, spread
 
 
 def build_warehouse(clean: DataFrame, store: TableStore) -> Star:
@@ -35,7 +35,7 @@ def build_warehouse(clean: DataFrame, store: TableStore) -> Star:
     Dimensions are stored before the fact is built, so the fact's joins read
     stored keys instead of recomputing them.
     """
-    stored_clean = store.write(clean, "clean_events")
+    stored_clean = store.write(spread(clean), "clean_events")
     products = store.write(dim_products(stored_clean), "dim_products")
     categories = store.write(dim_category(stored_clean), "dim_category")
     dates = store.write(dim_date(stored_clean), "dim_date")

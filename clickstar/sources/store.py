@@ -43,6 +43,21 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin over the cluster's cores when they arrive in fewer splits.
+
+    A source that is one large unsplittable file (a single row group) gives
+    one scan task, and everything stored from it inherits that one task.
+    Spreading before a table is stored lets every later reader scan it in
+    parallel.  Inputs already split at least that finely pass unchanged, so
+    a large input costs no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 class TableStore:
     """A folder of named Parquet tables.
 

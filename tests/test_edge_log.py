@@ -170,3 +170,20 @@ def test_empty_log(spark):
     assert one(behavior.conversion_rate(empty)).conversion_rate is None
     card = one(dashboard.kpi_cards(empty, s))
     assert card.top_brand is None and card.total_revenue is None
+
+
+def test_session_conversion(clean):
+    got = [(r.year, r.month, r.viewed_sessions, r.converted_sessions, r.session_conversion_pct)
+           for r in behavior.session_conversion(clean).collect()]
+    assert got == [
+        (2023, 12, 1, 1, 100.0),
+        (2024, 1, 3, 1, 33.33),
+        (2024, 2, 0, 0, None),
+        (2024, 3, 0, 0, None),
+        (2024, 4, 1, 0, 0.0),
+    ]
+
+
+def test_category_return_share(sales):
+    got = [(r.category_code, r.purchases, r.returns, r.return_pct) for r in returns.category_return_share(sales).collect()]
+    assert got == [("home.lamp", 6, 5, 83.33), ("tech.phone", 3, 1, 33.33), ("home.kitchen.pan", 5, 0, 0.0)]
