@@ -11,7 +11,8 @@ uncommitted batch.
 A load:
 
 1. takes late rows of batches after the last committed one;
-2. adds the new events (see `late_additions`) to the clean log;
+2. adds the new events (see `late_additions`) to the clean log, comparing
+   them only with the log's partitions for the dates they touch;
 3. gives new users, products, categories and dates keys after the existing
    maximum, in natural order among the new members, keeping every existing
    key; adds new sessions;
@@ -62,6 +63,19 @@ class _LoadStore(TableStore):
     def path(self, name: str) -> str:
         return self._warehouse._load_path(name, self.load_id)
 
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        if name != "clean_events":
+            return super().write(df, name)
+        # The log is partitioned by event date, so a load compares its rows
+        # only with the dates it touches (see `load_late`).
+        # Range-partitioning on (date, time) gives each task a contiguous run of
+        # dates, so each writes few files, while a busy date still splits
+        # over several tasks.
+        dated = df.select(*RAW_EVENT_COLUMNS, F.to_date("event_time").alias("event_date"))
+        dated = dated.repartitionByRange(F.col("event_date").asc_nulls_first(), F.col("event_time").asc_nulls_first())
+        dated.write.mode("overwrite").partitionBy("event_date").parquet(self.path(name))
+        return self.read(name)
+
 
 class IncrementalWarehouse:
     def __init__(self, spark: SparkSession, location: str):
@@ -109,12 +123,27 @@ class IncrementalWarehouse:
         paths = [self._load_path(name, r["load_id"]) for r in self._committed()]
         if not paths:
             raise RuntimeError(f"no committed load in {self.location}; run initialize first")
+        if name == "clean_events":
+            # load=<n>/event_date=<d>/ under one base, so partitions are discovered alike.
+            reader = self.spark.read.option("basePath", f"{self.location}/{name}")
+            return reader.parquet(*paths).drop("load")
         return self.spark.read.parquet(*paths)
 
     def _write(self, df: DataFrame, name: str, load_id: int) -> DataFrame:
-        path = self._load_path(name, load_id)
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+        return _LoadStore(self, load_id).write(df, name)
+
+    def log_for(self, late: DataFrame) -> DataFrame:
+        """The clean log rows that could equal a row of `late`: those on the same event dates.
+
+        A semi join on the log's date partitions lets dynamic partition
+        pruning skip every date the batch does not touch, so a load reads a
+        few days of the log instead of all of it.  Rows without a time sit in
+        their own partition, which is always read.
+        """
+        log = self.table("clean_events")
+        dates = late.select(F.to_date("event_time").alias("event_date")).where(F.col("event_date").isNotNull())
+        on_dates = log.join(dates.distinct(), "event_date", "left_semi")
+        return on_dates.unionByName(log.where(F.col("event_date").isNull())).select(*RAW_EVENT_COLUMNS)
 
     # Loads -------------------------------------------------------------------
 
@@ -139,7 +168,7 @@ class IncrementalWarehouse:
         if bounds["hi"] is None:
             return self.spark.createDataFrame([], late.select(*LATE_COLUMNS).schema)
 
-        added = self._write(late_additions(self.table("clean_events"), pending), "late_rows", load_id)
+        added = self._write(late_additions(self.log_for(pending), pending), "late_rows", load_id)
         new_clean = self._write(added.select(*RAW_EVENT_COLUMNS), "clean_events", load_id)
 
         extended = {}
