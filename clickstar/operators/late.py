@@ -4,18 +4,30 @@ A late row passing the cleaning rule is a re-delivery, and is skipped, when a
 row with the same nine values (NULL equal to NULL) is already in the log or
 in an earlier batch; otherwise every copy of it in its batch is added.
 
-Both tests are set operations, so they run as shuffles on the nine columns:
-a window gives each distinct row its first batch, and a null-safe anti join
-drops rows the log already holds.  Neither depends on how batches are
-grouped into runs, so loading batches one at a time or all at once adds the
-same rows, and loading a batch twice adds nothing the second time.
+Both tests are set operations on the nine values, packed into one struct
+column.  Struct equality treats two NULL fields as equal, so joins and
+groupings on the struct are the null-safe comparison the rule needs, and all
+of them hash-partition on the same single column, so one exchange serves
+several steps:
+
+1. a grouped minimum gives each distinct row its first batch; map-side
+   partial aggregation folds repeated copies before the shuffle, so a row
+   repeated in a third of a delivery never lands whole in one task;
+2. the log is cut to the event dates the late rows touch (a semi join on a
+   small set of dates, at most one row per calendar day) and folded to
+   distinct rows the same way; an anti join on the struct then drops rows the
+   log already holds;
+3. a semi join keeps every late copy whose batch is its row's first batch
+   and whose row survived step 2.
+
+None of this depends on how batches are grouped into runs, so loading
+batches one at a time or all at once adds the same rows, and loading a batch
+twice adds nothing the second time.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.operators.clean import valid_event
@@ -29,6 +41,21 @@ def clean_late(late: DataFrame) -> DataFrame:
     return late.select(*LATE_COLUMNS).where(valid_event())
 
 
+def _row_key() -> F.Column:
+    return F.struct(*RAW_EVENT_COLUMNS).alias("_row")
+
+
+def on_event_dates(log: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of `log` on an event date (NULL included) that some row of `rows` has.
+
+    Only those log rows can equal a row of `rows`, as equal rows share their
+    event time.  The set of dates holds at most one row per calendar day, so
+    the semi join is a broadcast lookup once Spark measures it.
+    """
+    dates = rows.select(F.to_date("event_time").alias("_date")).distinct()
+    return log.join(dates, F.to_date(log["event_time"]).eqNullSafe(dates["_date"]), "left_semi")
+
+
 def late_additions(log: DataFrame, late: DataFrame) -> DataFrame:
     """Rows of `late` to add to the clean `log`: batch_no and the nine columns.
 
@@ -36,11 +63,12 @@ def late_additions(log: DataFrame, late: DataFrame) -> DataFrame:
     `log` holds the nine columns of rows already loaded.
     """
     rows = clean_late(late)
-    first = F.min("batch_no").over(Window.partitionBy(*RAW_EVENT_COLUMNS))
-    firsts = rows.withColumn("_first", first).where(F.col("batch_no") == F.col("_first")).drop("_first")
-    known = log.select(*[F.col(c).alias(f"_k_{c}") for c in RAW_EVENT_COLUMNS])
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in RAW_EVENT_COLUMNS])
-    return firsts.join(known, same, "left_anti").select(*LATE_COLUMNS)
+    firsts = rows.groupBy(_row_key()).agg(F.min("batch_no").alias("_first"))
+    known = on_event_dates(log, rows).select(_row_key()).distinct()
+    new = firsts.join(known, "_row", "left_anti")
+    keyed = rows.select("batch_no", _row_key())
+    kept = keyed.join(new, (keyed["_row"] == new["_row"]) & (keyed["batch_no"] == new["_first"]), "left_semi")
+    return kept.select("batch_no", *[F.col("_row")[c].alias(c) for c in RAW_EVENT_COLUMNS])
 
 
 _NINE = ", ".join(RAW_EVENT_COLUMNS)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter
+from datetime import datetime
+from decimal import Decimal
 
 import duckdb
 import pytest
@@ -12,7 +14,7 @@ from clickstar.operators.clean import clean_events
 from clickstar.operators.late import LATE_COLUMNS, late_additions
 from clickstar.plans.incremental import IncrementalWarehouse
 from clickstar.sources.store import new_run_dir
-from clickstar.sources.tables import read_late_events, read_shop_events, table_path
+from clickstar.sources.tables import LATE_EVENT_SCHEMA, RAW_EVENT_SCHEMA, read_late_events, read_shop_events, table_path
 from clickstar.streaming.deliveries import (
     batch_totals_stream,
     delivery_stream,
@@ -51,6 +53,38 @@ def test_additions_skip_redeliveries(tables, expected):
     assert late_additions(log, late).count() == 0
 
 
+def _brute_additions(log_rows, late_rows):
+    """The rule spelled out row by row: a valid late row is added unless an equal row is in the
+    log or in an earlier batch; NULL equals NULL."""
+    valid = [r for r in late_rows if r[2] in ("view", "cart", "purchase", "return") and r[3] is not None and r[8] is not None]
+    first = {}
+    for r in valid:
+        first[r[1:]] = min(first.get(r[1:], r[0]), r[0])
+    known = set(log_rows)
+    return Counter(r for r in valid if r[0] == first[r[1:]] and r[1:] not in known)
+
+
+def test_additions_match_the_rule_on_repeats_and_nulls(spark):
+    t1, t2 = datetime(2020, 1, 1, 9, 0), datetime(2020, 1, 2, 10, 30)
+    # Made-up events for the test.
+    in_log = (t1, "view", 1, 10, None, None, Decimal("1.50"), 7, "s1")
+    hot = (t2, "purchase", 2, None, "a.b", "x", None, 8, None)
+    no_time = (None, "cart", 3, 11, "c", None, Decimal("2.00"), 9, "s2")
+    log_rows = [in_log, in_log, (t2, "view", 5, 10, None, "y", Decimal("3.00"), 7, "s1")]
+    late_rows = (
+        [(1, *in_log), (2, *in_log)]  # already in the log
+        + [(1, *hot)] * 40 + [(2, *hot)] * 5  # repeated in its first batch and delivered again
+        + [(3, *no_time), (3, *no_time), (2, *no_time)]  # no time; first seen in batch 2
+        + [(1, t1, "click", 1, 10, None, None, None, 7, "s1"), (1, t1, "view", None, 10, None, None, None, 7, "s1")]
+        + [(4, t1, "return", 1, 10, None, None, Decimal("1.50"), 7, "s1")]
+    )
+    late = spark.createDataFrame([(b, None, *r) for b, *r in late_rows], LATE_EVENT_SCHEMA).repartition(3)
+    log = spark.createDataFrame(log_rows, RAW_EVENT_SCHEMA)
+    got = _rows(late_additions(log, late))
+    assert got == _brute_additions(log_rows, late_rows)
+    assert got[(1, *hot)] == 40 and got[(2, *no_time)] == 1 and (3, *no_time) not in got
+
+
 def test_grouping_into_runs_does_not_matter(spark, tables, expected):
     _, shop, late = tables
     batches = sorted(r.batch_no for r in late.select("batch_no").distinct().collect())
