@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstar.functions.exprs import day_name, exact_ratio, is_type, percent, top_n
+from clickstar.operators.behavior import _half_up
 from clickstar.operators.clean import CLEAN_SALES_SQL
 from clickstar.operators.revenue import approx_distinct
 
@@ -133,6 +134,57 @@ def approx_daily_active_users(clean: DataFrame, lg_config_k: int = 14) -> DataFr
     )
 
 
+def brand_monthly_revenue(sales: DataFrame) -> DataFrame:
+    """Purchase rows and revenue per brand and month, for a brand trend chart.
+
+    Only (brand, month) pairs with a purchase appear.  Ordered by month, then
+    by revenue, highest first, then by brand.  The groups are brands times
+    months, so partial aggregation leaves few rows per task to shuffle.
+    """
+    per_brand = sales.where(is_type("purchase")).groupBy("brand", *_ym()).agg(
+        F.count(F.lit(1)).alias("purchases"),
+        F.sum("price").cast("decimal(20,2)").alias("revenue"),
+    )
+    return per_brand.select("brand", "year", "month", "purchases", "revenue").orderBy(
+        *_by_month(), F.col("revenue").desc(), F.col("brand").asc()
+    )
+
+
+def repeat_buyer_cohorts(sales: DataFrame) -> DataFrame:
+    """Buyers grouped by the month of their first purchase, and who bought again later.
+
+    Per cohort (year and month of a buyer's first purchase) and per later
+    month, `months_after` months on: the cohort's size, the number of its
+    buyers with a purchase in that month, and their share in percent.  Only
+    later months in which some cohort member bought appear.
+
+    Purchases fold to distinct (buyer, month) pairs first, so map-side
+    aggregation shrinks even a buyer with a third of all purchases to one row
+    per month before the shuffle.  The window that finds each buyer's first
+    month then sees at most one row per calendar month per buyer, and the
+    cohort table is months times months.
+    """
+    month_no = F.year("event_date") * 12 + F.month("event_date") - 1
+    bought = sales.where(is_type("purchase")).select("user_id", month_no.alias("m")).distinct()
+    first = F.min("m").over(Window.partitionBy("user_id"))
+    since = bought.select((F.col("m") - first).alias("months_after"), first.alias("cohort"))
+    counts = since.groupBy("cohort", "months_after").agg(F.count(F.lit(1)).alias("buyers"))
+    size = F.max(F.when(F.col("months_after") == 0, F.col("buyers"))).over(Window.partitionBy("cohort"))
+    table = counts.select("cohort", "months_after", "buyers", size.alias("cohort_buyers"))
+    return (
+        table.where(F.col("months_after") >= 1)
+        .select(
+            F.floor(F.col("cohort") / 12).cast("int").alias("cohort_year"),
+            (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
+            F.col("months_after").cast("int").alias("months_after"),
+            "cohort_buyers",
+            F.col("buyers").alias("repeat_buyers"),
+            percent(F.col("buyers"), F.col("cohort_buyers")).alias("repeat_pct"),
+        )
+        .orderBy("cohort_year", "cohort_month", "months_after")
+    )
+
+
 MONTHLY_SALES_SQL = CLEAN_SALES_SQL + """
 SELECT CAST(year(event_date) AS INT) AS year, CAST(month(event_date) AS INT) AS month,
        CAST(count(*) AS BIGINT) AS n_o_p, CAST(sum(price) AS DECIMAL(20,2)) AS tot_rev
@@ -193,3 +245,26 @@ SELECT CAST(month(event_date) AS INT) AS month, dayname(event_date) AS weekday,
        CAST(count(*) AS BIGINT) AS purchases
 FROM buys GROUP BY 1, 2
 """
+
+BRAND_MONTHLY_REVENUE_SQL = CLEAN_SALES_SQL + """
+SELECT brand, CAST(year(event_date) AS INT) AS year, CAST(month(event_date) AS INT) AS month,
+       CAST(count(*) AS BIGINT) AS purchases, CAST(sum(price) AS DECIMAL(20,2)) AS revenue
+FROM buys GROUP BY 1, 2, 3 ORDER BY year, month, revenue DESC, brand
+"""
+
+REPEAT_BUYER_COHORTS_SQL = CLEAN_SALES_SQL + f"""
+, bought AS (
+  SELECT DISTINCT user_id, year(event_date) * 12 + month(event_date) - 1 AS m FROM buys
+), firsts AS (
+  SELECT user_id, min(m) AS cohort FROM bought GROUP BY user_id
+), counts AS (
+  SELECT cohort, m - cohort AS months_after, count(*) AS buyers
+  FROM bought JOIN firsts USING (user_id) GROUP BY 1, 2
+)
+SELECT CAST(c.cohort // 12 AS INT) AS cohort_year, CAST(c.cohort % 12 + 1 AS INT) AS cohort_month,
+       CAST(c.months_after AS INT) AS months_after, CAST(s.buyers AS BIGINT) AS cohort_buyers,
+       CAST(c.buyers AS BIGINT) AS repeat_buyers, {_half_up("100 * c.buyers", "s.buyers", 2)} AS repeat_pct
+FROM counts c JOIN counts s ON s.cohort = c.cohort AND s.months_after = 0
+WHERE c.months_after >= 1
+ORDER BY 1, 2, 3
+"""

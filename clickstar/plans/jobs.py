@@ -222,6 +222,14 @@ def category_return_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return returns.category_return_share(shop_sales(spark, source_dir))
 
 
+def brand_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.brand_monthly_revenue(shop_sales(spark, source_dir))
+
+
+def repeat_buyer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.repeat_buyer_cohorts(shop_sales(spark, source_dir))
+
+
 def most_returned_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     clean = shop_clean(spark, source_dir)
     return products.most_returned_categories(sales_frame(clean), star.dim_category(clean))

@@ -187,3 +187,33 @@ def test_session_conversion(clean):
 def test_category_return_share(sales):
     got = [(r.category_code, r.purchases, r.returns, r.return_pct) for r in returns.category_return_share(sales).collect()]
     assert got == [("home.lamp", 6, 5, 83.33), ("tech.phone", 3, 1, 33.33), ("home.kitchen.pan", 5, 0, 0.0)]
+
+
+def test_repeat_buyer_cohorts_by_brute_force(sales):
+    months = {}
+    for r in sales.where("event_type = 'purchase'").collect():
+        months.setdefault(r.user_id, set()).add(r.event_date.year * 12 + r.event_date.month - 1)
+    cohorts = {}
+    for ms in months.values():
+        first = min(ms)
+        cohorts.setdefault(first, []).append({m - first for m in ms})
+    want = []
+    for first, members in sorted(cohorts.items()):
+        later = sorted({k for ks in members for k in ks if k >= 1})
+        for k in later:
+            again = sum(k in ks for ks in members)
+            pct = float((Decimal(100 * again) / len(members)).quantize(Decimal("0.01"), "ROUND_HALF_UP"))
+            want.append((first // 12, first % 12 + 1, k, len(members), again, pct))
+    got = [tuple(r) for r in trends.repeat_buyer_cohorts(sales).collect()]
+    assert want and got == want
+
+
+def test_brand_monthly_revenue(sales):
+    totals = {}
+    for r in sales.where("event_type = 'purchase'").collect():
+        key = (r.brand, r.event_date.year, r.event_date.month)
+        n, rev = totals.get(key, (0, Decimal(0)))
+        totals[key] = (n + 1, rev + r.price)
+    want = sorted(((b, y, m, n, rev) for (b, y, m), (n, rev) in totals.items()), key=lambda t: (t[1], t[2], -t[4], t[0]))
+    got = [tuple(r) for r in trends.brand_monthly_revenue(sales).collect()]
+    assert got == want
