@@ -144,25 +144,34 @@ def sessions_per_user(clean: DataFrame) -> DataFrame:
     return clean.groupBy("user_id").agg(F.count_distinct("user_session").alias("sessions"))
 
 
-def session_conversion(clean: DataFrame) -> DataFrame:
-    """Per month: sessions with a view, those of them that also hold a purchase, and the share.
+def per_session(clean: DataFrame) -> DataFrame:
+    """One row per (user, session id) of the clean log with a time: its first event and stage flags.
 
-    A session is a (user, session id) pair of the clean log with a time; its
-    month is that of its first event.  This is the session-level companion to
-    the user-level funnel: a purchase counts only inside a session that
-    viewed.  One row per month in which a session starts; the share is NULL
-    where no session viewed.
+    Grouping on the pair aggregates partially in each task first, so a session
+    with a very large share of the rows adds one row per task to the shuffle.
     """
-    sessions = (
+    return (
         clean.where(F.col("user_session").isNotNull() & F.col("event_time").isNotNull())
         .groupBy("user_id", "user_session")
         .agg(
             F.min("event_time").alias("start"),
             F.bool_or(is_type("view")).alias("viewed"),
+            F.bool_or(is_type("cart")).alias("carted"),
             F.bool_or(is_type("purchase")).alias("bought"),
         )
     )
-    monthly = sessions.groupBy(F.year("start").alias("year"), F.month("start").alias("month")).agg(
+
+
+def session_conversion(clean: DataFrame) -> DataFrame:
+    """Per month: sessions with a view, those of them that also hold a purchase, and the share.
+
+    A session is a (user, session id) pair of the clean log with a time; its
+    month is that of its first event.  This is the session-level companion to
+    the user-level funnel: a purchase counts only inside a session that
+    viewed.  One row per month in which a session starts; the share is NULL
+    where no session viewed.
+    """
+    monthly = per_session(clean).groupBy(F.year("start").alias("year"), F.month("start").alias("month")).agg(
         F.count_if("viewed").alias("viewed_sessions"),
         F.count_if(F.col("viewed") & F.col("bought")).alias("converted_sessions"),
     )
@@ -175,6 +184,34 @@ def session_conversion(clean: DataFrame) -> DataFrame:
     ).orderBy("year", "month")
 
 
+def session_funnel_by_month(clean: DataFrame) -> DataFrame:
+    """Per month of a session's first event: sessions, those that viewed, carted and bought, and stage shares.
+
+    Sessions are as in ``session_conversion``.  Like the user-level funnel, the
+    three stages are independent flags of the session (a session may buy
+    without a cart row), so a share may pass 100; a share is NULL where its
+    base stage has no session.  One row per month in which a session starts.
+    """
+    monthly = per_session(clean).groupBy(F.year("start").alias("year"), F.month("start").alias("month")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if("viewed").alias("viewed_sessions"),
+        F.count_if("carted").alias("carted_sessions"),
+        F.count_if("bought").alias("purchased_sessions"),
+    )
+    v, c, p = F.col("viewed_sessions"), F.col("carted_sessions"), F.col("purchased_sessions")
+    return monthly.select(
+        "year",
+        "month",
+        "sessions",
+        v,
+        c,
+        p,
+        percent(c, v).alias("view_to_cart_pct"),
+        percent(p, c).alias("cart_to_purchase_pct"),
+        percent(p, v).alias("view_to_purchase_pct"),
+    ).orderBy("year", "month")
+
+
 def _half_up(num: str, den: str, scale: int) -> str:
     return f"((2 * ({num}) * {10 ** scale} + ({den})) // NULLIF(2 * ({den}), 0)) / {10 ** scale}::DOUBLE"
 
@@ -260,3 +297,21 @@ FROM (
   GROUP BY user_id, user_session
 ) GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+SESSION_FUNNEL_BY_MONTH_SQL = CLEAN_SALES_SQL + f"""
+SELECT CAST(year(start) AS INT) AS year, CAST(month(start) AS INT) AS month,
+       CAST(count(*) AS BIGINT) AS sessions,
+       CAST(count(*) FILTER (WHERE viewed) AS BIGINT) AS viewed_sessions,
+       CAST(count(*) FILTER (WHERE carted) AS BIGINT) AS carted_sessions,
+       CAST(count(*) FILTER (WHERE bought) AS BIGINT) AS purchased_sessions,
+       {_half_up("100 * count(*) FILTER (WHERE carted)", "count(*) FILTER (WHERE viewed)", 2)} AS view_to_cart_pct,
+       {_half_up("100 * count(*) FILTER (WHERE bought)", "count(*) FILTER (WHERE carted)", 2)} AS cart_to_purchase_pct,
+       {_half_up("100 * count(*) FILTER (WHERE bought)", "count(*) FILTER (WHERE viewed)", 2)} AS view_to_purchase_pct
+FROM (
+  SELECT user_id, user_session, min(event_time) AS start,
+         bool_or(event_type = 'view') AS viewed, bool_or(event_type = 'cart') AS carted,
+         bool_or(event_type = 'purchase') AS bought
+  FROM clean WHERE user_session IS NOT NULL AND event_time IS NOT NULL
+  GROUP BY user_id, user_session
+) GROUP BY 1, 2 ORDER BY 1, 2
+"""

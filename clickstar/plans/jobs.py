@@ -218,6 +218,10 @@ def session_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     return behavior.session_conversion(shop_clean(spark, source_dir))
 
 
+def session_funnel_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return behavior.session_funnel_by_month(shop_clean(spark, source_dir))
+
+
 def category_return_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return returns.category_return_share(shop_sales(spark, source_dir))
 

@@ -184,6 +184,17 @@ def test_session_conversion(clean):
     ]
 
 
+def test_session_funnel_by_month(clean):
+    got = [tuple(r) for r in behavior.session_funnel_by_month(clean).collect()]
+    assert got == [
+        (2023, 12, 1, 1, 1, 1, 100.0, 100.0, 100.0),
+        (2024, 1, 10, 3, 1, 5, 33.33, 500.0, 166.67),
+        (2024, 2, 3, 0, 0, 3, None, None, None),
+        (2024, 3, 1, 0, 0, 0, None, None, None),
+        (2024, 4, 1, 1, 0, 0, 0.0, None, 0.0),
+    ]
+
+
 def test_category_return_share(sales):
     got = [(r.category_code, r.purchases, r.returns, r.return_pct) for r in returns.category_return_share(sales).collect()]
     assert got == [("home.lamp", 6, 5, 83.33), ("tech.phone", 3, 1, 33.33), ("home.kitchen.pan", 5, 0, 0.0)]
