@@ -150,6 +150,36 @@ def brand_monthly_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
+def _monthly_cohorts(active: DataFrame) -> DataFrame:
+    """Cohort table of distinct (user_id, m) pairs, m a month number (year * 12 + month - 1).
+
+    Per cohort (a user's first month) and per month `months_after` months on:
+    the users active then and the cohort's size.  Each user has at most one
+    row per calendar month, so the window that finds a user's first month is
+    bounded by the span of the data, and the result is months times months.
+    """
+    first = F.min("m").over(Window.partitionBy("user_id"))
+    since = active.select((F.col("m") - first).alias("months_after"), first.alias("cohort"))
+    counts = since.groupBy("cohort", "months_after").agg(F.count(F.lit(1)).alias("users"))
+    size = F.max(F.when(F.col("months_after") == 0, F.col("users"))).over(Window.partitionBy("cohort"))
+    return counts.select("cohort", "months_after", "users", size.alias("cohort_users"))
+
+
+def _later_months(table: DataFrame, size_name: str, count_name: str, pct_name: str) -> DataFrame:
+    return (
+        table.where(F.col("months_after") >= 1)
+        .select(
+            F.floor(F.col("cohort") / 12).cast("int").alias("cohort_year"),
+            (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
+            F.col("months_after").cast("int").alias("months_after"),
+            F.col("cohort_users").alias(size_name),
+            F.col("users").alias(count_name),
+            percent(F.col("users"), F.col("cohort_users")).alias(pct_name),
+        )
+        .orderBy("cohort_year", "cohort_month", "months_after")
+    )
+
+
 def repeat_buyer_cohorts(sales: DataFrame) -> DataFrame:
     """Buyers grouped by the month of their first purchase, and who bought again later.
 
@@ -160,29 +190,26 @@ def repeat_buyer_cohorts(sales: DataFrame) -> DataFrame:
 
     Purchases fold to distinct (buyer, month) pairs first, so map-side
     aggregation shrinks even a buyer with a third of all purchases to one row
-    per month before the shuffle.  The window that finds each buyer's first
-    month then sees at most one row per calendar month per buyer, and the
-    cohort table is months times months.
+    per month before the shuffle.
     """
     month_no = F.year("event_date") * 12 + F.month("event_date") - 1
     bought = sales.where(is_type("purchase")).select("user_id", month_no.alias("m")).distinct()
-    first = F.min("m").over(Window.partitionBy("user_id"))
-    since = bought.select((F.col("m") - first).alias("months_after"), first.alias("cohort"))
-    counts = since.groupBy("cohort", "months_after").agg(F.count(F.lit(1)).alias("buyers"))
-    size = F.max(F.when(F.col("months_after") == 0, F.col("buyers"))).over(Window.partitionBy("cohort"))
-    table = counts.select("cohort", "months_after", "buyers", size.alias("cohort_buyers"))
-    return (
-        table.where(F.col("months_after") >= 1)
-        .select(
-            F.floor(F.col("cohort") / 12).cast("int").alias("cohort_year"),
-            (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
-            F.col("months_after").cast("int").alias("months_after"),
-            "cohort_buyers",
-            F.col("buyers").alias("repeat_buyers"),
-            percent(F.col("buyers"), F.col("cohort_buyers")).alias("repeat_pct"),
-        )
-        .orderBy("cohort_year", "cohort_month", "months_after")
-    )
+    return _later_months(_monthly_cohorts(bought), "cohort_buyers", "repeat_buyers", "repeat_pct")
+
+
+def user_retention_by_month(clean: DataFrame) -> DataFrame:
+    """Users grouped by the month of their first clean event, and who came back in later months.
+
+    Any clean event with a time counts as activity (a view is enough), so this
+    is retention of all visitors, where `repeat_buyer_cohorts` follows buyers
+    only.  Per cohort and later month: the cohort's size, its users with any
+    event in that month, and their share in percent.  Later months in which
+    no cohort member was active are absent.  Events fold to distinct (user,
+    month) pairs with map-side aggregation before any shuffle.
+    """
+    month_no = F.year("event_time") * 12 + F.month("event_time") - 1
+    active = clean.where(F.col("event_time").isNotNull()).select("user_id", month_no.alias("m")).distinct()
+    return _later_months(_monthly_cohorts(active), "cohort_users", "retained_users", "retention_pct")
 
 
 MONTHLY_SALES_SQL = CLEAN_SALES_SQL + """
@@ -268,3 +295,21 @@ FROM counts c JOIN counts s ON s.cohort = c.cohort AND s.months_after = 0
 WHERE c.months_after >= 1
 ORDER BY 1, 2, 3
 """
+
+USER_RETENTION_BY_MONTH_SQL = CLEAN_SALES_SQL + f"""
+, active AS (
+  SELECT DISTINCT user_id, year(event_time) * 12 + month(event_time) - 1 AS m
+  FROM clean WHERE event_time IS NOT NULL
+), firsts AS (
+  SELECT user_id, min(m) AS cohort FROM active GROUP BY user_id
+), counts AS (
+  SELECT cohort, m - cohort AS months_after, count(*) AS users
+  FROM active JOIN firsts USING (user_id) GROUP BY 1, 2
+)
+SELECT CAST(c.cohort // 12 AS INT) AS cohort_year, CAST(c.cohort % 12 + 1 AS INT) AS cohort_month,
+       CAST(c.months_after AS INT) AS months_after, CAST(s.users AS BIGINT) AS cohort_users,
+       CAST(c.users AS BIGINT) AS retained_users, {_half_up("100 * c.users", "s.users", 2)} AS retention_pct
+FROM counts c JOIN counts s ON s.cohort = c.cohort AND s.months_after = 0
+WHERE c.months_after >= 1
+ORDER BY 1, 2, 3
+"""

@@ -234,6 +234,10 @@ def repeat_buyer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.repeat_buyer_cohorts(shop_sales(spark, source_dir))
 
 
+def user_retention_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.user_retention_by_month(shop_clean(spark, source_dir))
+
+
 def most_returned_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     clean = shop_clean(spark, source_dir)
     return products.most_returned_categories(sales_frame(clean), star.dim_category(clean))

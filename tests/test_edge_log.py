@@ -219,6 +219,27 @@ def test_repeat_buyer_cohorts_by_brute_force(sales):
     assert want and got == want
 
 
+def test_user_retention_by_month_by_brute_force(clean):
+    months = {}
+    for r in clean.where("event_time IS NOT NULL").collect():
+        months.setdefault(r.user_id, set()).add(r.event_time.year * 12 + r.event_time.month - 1)
+    cohorts = {}
+    for ms in months.values():
+        first = min(ms)
+        cohorts.setdefault(first, []).append({m - first for m in ms})
+    want = []
+    for first, members in sorted(cohorts.items()):
+        later = sorted({k for ks in members for k in ks if k >= 1})
+        for k in later:
+            back = sum(k in ks for ks in members)
+            pct = float((Decimal(100 * back) / len(members)).quantize(Decimal("0.01"), "ROUND_HALF_UP"))
+            want.append((first // 12, first % 12 + 1, k, len(members), back, pct))
+    got = [tuple(r) for r in trends.user_retention_by_month(clean).collect()]
+    assert want and got == want
+    # User 1 starts in December 2023 and comes back in January; users 3 and 7 span several months.
+    assert (2023, 12, 1, 1, 1, 100.0) in got
+
+
 def test_brand_monthly_revenue(sales):
     totals = {}
     for r in sales.where("event_type = 'purchase'").collect():
