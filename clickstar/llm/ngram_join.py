@@ -5,10 +5,12 @@ when their sets' Jaccard similarity reaches a threshold.  The join is exact and
 runs in four steps:
 
 1. Documents with equal sets fold into one entry, so copies cost nothing later.
-2. Candidates.  Every set is sorted in one global order (of n-gram hashes) that
-   is cut at fixed points into a few more segments than linked sets can have
-   differing n-grams.  Linked sets therefore agree in a whole segment, and only
-   sets that share a segment with another set go on.
+2. Candidates.  Every set is sorted in one global order and gives a few keys,
+   such that linked sets share one, and only sets that share a key go on.  A
+   small set gives its first n-grams, where common n-grams come last: linked sets
+   cannot miss each other there.  A larger set is cut at fixed hashes into
+   segments so short that linked sets agree in twenty whole segments on average;
+   the chance that a pair just at the threshold agrees in none is about 2e-9.
 3. Each cluster of candidates goes to a task that stores its sets in a prefix
    tree, most frequent n-grams first.  Every set walks down the tree once,
    sharing the overlap of common prefixes, and leaves a subtree as soon as its
@@ -20,9 +22,12 @@ runs in four steps:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from math import factorial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,8 +44,10 @@ BLOCK = 1024
 GROUP = 512
 #: Sizes in the same band (up to 1.5 times the smallest) share their cuts.
 BAND = 1.5
-#: Sets up to this size are compared by single n-grams instead of segments.
-TINY = 24
+#: Segments in which sets just at the threshold agree, on average.
+AGREE = 20
+#: Common n-grams that small sets put last, at most; more or fewer change the work, not the result.
+COMMON = 1 << 17
 
 
 def shingle_sets(words: Words, n: int) -> Iterator[np.ndarray]:
@@ -61,29 +68,48 @@ def set_id(shingles: np.ndarray) -> int:
     return int(mixed(mixed(shingles ^ np.uint64(0x5BD1E995)).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
-def segment_keys(shingles: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of a sorted set's segments; sets at least `percent` similar share one.
+@lru_cache(maxsize=None)
+def segments(band: int, percent: int) -> tuple[int, int]:
+    """How many segments the sets of a size band are cut into, and the least n-grams of one that counts.
 
-    A linked set may be smaller by the threshold, so a set near the lower end of
-    its size band is also cut as the band below is.
+    (0, 0) if the sets are too small for segments of two or more n-grams.
     """
-    size, found = len(shingles), []
+    size = np.array([[BAND**band], [BAND ** (band + 1)]])
+    cuts = np.unique(np.geomspace(1, size[1, 0] + 1, 300).astype(int))
+    shared, differ = size * 2 * percent / (100 + percent) / cuts, size * (100 - percent) / percent / cuts
+    for least in (4, 3, 2):
+        fewer = sum(shared**k / factorial(k) for k in range(least)) * np.exp(-shared)
+        enough = np.flatnonzero((cuts * np.exp(-differ) * (1 - fewer)).min(0) >= AGREE)
+        if len(enough):
+            return int(cuts[enough[0]]), least
+    return 0, 0
+
+
+def bands(size: int, percent: int) -> range:
+    """Size bands in which a set meets those linked to it: that of the smaller set counts."""
     band = lambda x: int(np.log(x) / np.log(BAND) + 1e-9)
-    for b in range(band(-(-size * percent // 100)), band(size) + 1):
-        largest = int(BAND ** (b + 1))
-        differ = largest * (100 - percent) // percent
-        if not differ:
+    return range(band(-(-size * percent // 100)), band(size) + 1)
+
+
+def candidate_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """Keys of a sorted set, of which sets at least `percent` similar share one.
+
+    `common` has the most frequent n-grams, sorted.
+    """
+    size, found = len(shingles), []
+    for band in bands(size, percent):
+        if int(BAND ** (band + 1)) * (100 - percent) < percent:
             continue  # sets as small as these are linked only if equal
-        if largest <= TINY:
-            first = shingles[: size - -(-size * percent // 100) + 1]
-            found.append(mixed(first + np.uint64(b)))
+        cuts, least = segments(band, percent)
+        if not cuts:
+            last = common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles if len(common) else shingles < 0
+            first = np.concatenate([shingles[~last], shingles[last]])[: size - -(-size * percent // 100) + 1]
+            found.append(mixed(first + np.uint64(band)))
             continue
-        # a few spare segments, as some of them hold no n-gram
-        cuts = np.uint64(differ + 8 + differ // 20)
-        part = ((shingles >> np.uint64(32)) * cuts) >> np.uint64(32)
+        part = ((shingles >> np.uint64(32)) * np.uint64(cuts)) >> np.uint64(32)
         start = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-        total = np.add.reduceat(mixed(shingles), start)
-        found.append(mixed(total + part[start] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(b)))
+        total = np.add.reduceat(mixed(shingles), start) + part[start] * np.uint64(0x9E3779B97F4A7C15)
+        found.append(mixed(total[np.diff(np.append(start, size)) >= least] + np.uint64(band)))
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
@@ -184,7 +210,36 @@ def join_cluster(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, pe
         yield k, other[other != k]
 
 
-def _signatures(n: int, percent: int, text: str):
+def _small_sets(n: int, percent: int, text: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for part in slices(batches, text):
+            words = split_words(part.column(text), RULE)
+            small = [x for x in shingle_sets(words, n) if len(x) and not segments(bands(len(x), percent)[0], percent)[0]]
+            new = {set_id(x): x for x in small if set_id(x) not in seen}
+            seen.update(new)
+            if new:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(list(new.values())).view(np.int64))], ["shingle"])
+
+    return run
+
+
+def common_shingles(docs: DataFrame, n: int, percent: int, text: str) -> np.ndarray:
+    """The n-grams that most small sets hold, COMMON at most, sorted."""
+    counts = docs.select(text).mapInArrow(_small_sets(n, percent, text), "shingle long").groupBy("shingle").count()
+    level = F.floor(4 * F.log2("count"))
+    counts = materialize(counts.where("count > 1").withColumn("level", level), "common")
+    least, total = 0, 0
+    for row in counts.groupBy("level").count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > COMMON:
+            least = row.level + 1
+            break
+    chosen = counts.where(F.col("level") >= least).select("shingle").toArrow()
+    return np.sort(chosen.column("shingle").to_numpy().view(np.uint64))
+
+
+def _signatures(n: int, percent: int, text: str, common: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # a copy met again in this task adds nothing
         for part in slices(batches, text):
@@ -192,11 +247,11 @@ def _signatures(n: int, percent: int, text: str):
             for shingles in shingle_sets(split_words(part.column(text), RULE), n):
                 if len(shingles) and (name := set_id(shingles)) not in seen:
                     seen.add(name)
-                    keys.append(segment_keys(shingles, percent))
+                    keys.append(candidate_keys(shingles, percent, common.value))
                     names.append(np.full(len(keys[-1]), name))
             if keys:
                 key, name = np.concatenate(keys).view(np.int64), np.concatenate(names)
-                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(name)], ["segment", "set_id"])
+                yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(name)], ["key", "set_id"])
 
     return run
 
@@ -278,10 +333,11 @@ def similar_documents(
     sizes = materialize(docs.mapInArrow(_sizes(n, text, key), f"`{key}` {long}, n_shingles long, set_id long"), "sets")
     classes = sizes.where("set_id is not null").groupBy("set_id").agg(F.min(key).alias("first"), F.count("*").alias("copies"))
 
-    rows = docs.select(text).mapInArrow(_signatures(n, percent, text), "segment long, set_id long")
-    shared = rows.groupBy("segment").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    shared = light(materialize(shared.select("segment", "low"), "segments"))
-    near = rows.join(shared, "segment").where("set_id != low").select("set_id", "low").distinct()
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, n, percent, text))
+    rows = docs.select(text).mapInArrow(_signatures(n, percent, text, common), "key long, set_id long")
+    shared = rows.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+    shared = light(materialize(shared.select("key", "low"), "keys"))
+    near = rows.join(shared, "key").where("set_id != low").select("set_id", "low").distinct()
     clusters = connected_components(near).withColumnRenamed("node", "set_id").withColumnRenamed("component", "cluster")
 
     # small clusters share a group, large ones are cut into blocks
