@@ -17,14 +17,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.llm.tables import light
+from clickstar.llm.tables import key_filter, light, may_hold
 from clickstar.llm.words import NOT_ALPHANUMERIC, WordRule, Words, grams, grams_at, sequence_key, slices, split_words
 from clickstar.sources.store import materialize
 
 RULE = WordRule(NOT_ALPHANUMERIC, lower=True)
 
-#: The lookup filter has 2**26 bits (8 MB), whatever the benchmark's size.
-FILTER_BITS = 26
 #: Words in the runs that are hashed; shorter than any window.
 RUN = 5
 
@@ -63,22 +61,18 @@ def _items(window: int, key: str, text: str):
     return run
 
 
-def _documents(window: int, short: list[int], bits: Broadcast, key: str, text: str):
+def _documents(window: int, short: list[int], known: Broadcast, key: str, text: str):
     kind = pa.list_(pa.struct([("fingerprint", pa.int64()), ("passage", pa.int64()), ("start", pa.int32()), ("length", pa.int32())]))
 
-    def known(prints: np.ndarray) -> np.ndarray:
-        bit = prints >> np.uint64(64 - FILTER_BITS)
-        return (bits.value[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) != 0
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):
             words = split_words(part.column(text), RULE)
             prints, at = _smallest(words, window)
-            hit = known(prints)
+            hit = may_hold(known.value, prints)
             found = [(prints[hit], grams_at(words, at[hit], window), at[hit], window)]
             for n in short:
                 keys, at = grams(words, n)
-                hit = known(keys)
+                hit = may_hold(known.value, keys)
                 found.append((keys[hit], keys[hit], at[hit], n))
             at = np.concatenate([x[2] for x in found])
             order = np.argsort(at, kind="stable")
@@ -117,7 +111,6 @@ def benchmark_overlap(
     Null and empty texts have no words.  An item without an id marks words but is
     not listed.
     """
-    spark = docs.sparkSession
     id_type = items.schema[item_key].dataType.simpleString()
     passages = materialize(
         items.select(item_key, "text").mapInArrow(
@@ -125,16 +118,11 @@ def benchmark_overlap(
         ).distinct(),
         "passages",
     )
-    bit = F.shiftrightunsigned("fingerprint", 64 - FILTER_BITS)
-    filled = passages.groupBy(F.shiftrightunsigned(bit, 6).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(shiftrightunsigned(fingerprint, %d) & 63 as int))" % (64 - FILTER_BITS))).alias("bits")
-    ).toArrow()
-    bits = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
-    bits[filled.column("at").to_numpy()] = filled.column("bits").to_numpy().view(np.uint64)
+    known = key_filter(passages.select("fingerprint"))
     short = [r.length for r in passages.where(F.col("length") < window).select("length").distinct().collect()]
 
     found = docs.select(key, text).mapInArrow(
-        _documents(window, short, spark.sparkContext.broadcast(bits), key, text),
+        _documents(window, short, known, key, text),
         f"`{key}` {docs.schema[key].dataType.simpleString()}, n_words long, "
         "found array<struct<fingerprint:long,passage:long,start:int,length:int>>",
     )

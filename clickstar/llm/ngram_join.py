@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.llm.components import connected_components
-from clickstar.llm.tables import light
+from clickstar.llm.tables import key_filter, light, may_hold
 from clickstar.llm.words import WHITESPACE, WordRule, Words, grams, mixed, sequence_key, slices, split_words
 from clickstar.sources.store import materialize
 
@@ -239,7 +239,7 @@ def common_shingles(docs: DataFrame, n: int, percent: int, text: str) -> np.ndar
     return np.sort(chosen.column("shingle").to_numpy().view(np.uint64))
 
 
-def _signatures(n: int, percent: int, text: str, common: Broadcast):
+def _keys(n: int, percent: int, text: str, common: Broadcast, shared: Broadcast | None = None):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()  # a copy met again in this task adds nothing
         for part in slices(batches, text):
@@ -247,7 +247,8 @@ def _signatures(n: int, percent: int, text: str, common: Broadcast):
             for shingles in shingle_sets(split_words(part.column(text), RULE), n):
                 if len(shingles) and (name := set_id(shingles)) not in seen:
                     seen.add(name)
-                    keys.append(candidate_keys(shingles, percent, common.value))
+                    own = candidate_keys(shingles, percent, common.value)
+                    keys.append(own if shared is None else own[may_hold(shared.value, own)])
                     names.append(np.full(len(keys[-1]), name))
             if keys:
                 key, name = np.concatenate(keys).view(np.int64), np.concatenate(names)
@@ -334,10 +335,10 @@ def similar_documents(
     classes = sizes.where("set_id is not null").groupBy("set_id").agg(F.min(key).alias("first"), F.count("*").alias("copies"))
 
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, n, percent, text))
-    rows = docs.select(text).mapInArrow(_signatures(n, percent, text, common), "key long, set_id long")
-    shared = rows.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
-    shared = light(materialize(shared.select("key", "low"), "keys"))
-    near = rows.join(shared, "key").where("set_id != low").select("set_id", "low").distinct()
+    keys = lambda *shared: docs.select(text).mapInArrow(_keys(n, percent, text, common, *shared), "key long, set_id long")
+    shared = keys().groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
+    rows = materialize(keys(key_filter(shared.select("key"))), "keys")
+    near = rows.join(rows.groupBy("key").agg(F.min("set_id").alias("low")), "key").where("set_id != low").select("set_id", "low")
     clusters = connected_components(near).withColumnRenamed("node", "set_id").withColumnRenamed("component", "cluster")
 
     # small clusters share a group, large ones are cut into blocks

@@ -14,11 +14,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstar.llm.tables import light
-from clickstar.llm.words import WHITESPACE, WordRule, slices, span_keys, span_sums, split_words
+from clickstar.llm.tables import key_filter, light, may_hold
+from clickstar.llm.words import WHITESPACE, WordRule, Words, slices, span_keys, span_sums, split_words
 from clickstar.sources.store import materialize
 
 RULE = WordRule(WHITESPACE, lower=False)
@@ -44,22 +45,39 @@ def chunk_ends(data: np.ndarray, offset: np.ndarray, spaces: np.ndarray) -> np.n
     return np.unique(np.concatenate([at[chosen] + 1, offset[1:]]))
 
 
-def _chunks(text: str, key: str):
+def split_chunks(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Digest, start, end and number of words of every chunk that holds a word."""
+    end = chunk_ends(words.data, words.offset, ~RULE.inside[words.data])
+    start = np.concatenate([[0], end[:-1]])[: len(end)]
+    first, last = np.searchsorted(words.start, start), np.searchsorted(words.start, end)
+    full = last > first
+    first, last = first[full], last[full]
+    # white space around the words doesn't tell chunks apart
+    digest = span_keys(words.data, words.start[first], words.end[last - 1], RULE)
+    return digest, start[full], end[full], last - first
+
+
+def _digests(text: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text):
+            digest = split_chunks(split_words(part.column(text), RULE))[0]
+            yield pa.RecordBatch.from_arrays([pa.array(digest.view(np.int64))], ["chunk"])
+
+    return run
+
+
+def _chunks(text: str, key: str, repeated: Broadcast):
     opens = (np.arange(256) & 0xC0) != 0x80
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):
             words = split_words(part.column(text), RULE)
-            end = chunk_ends(words.data, words.offset, ~RULE.inside[words.data])
-            start = np.concatenate([[0], end[:-1]])[: len(end)]
-            count = np.searchsorted(words.start, end) - np.searchsorted(words.start, start)
-            start, end, count = start[count > 0], end[count > 0], count[count > 0]
+            digest, start, end, count = split_chunks(words)
+            again = may_hold(repeated.value, digest)
+            digest, start, end, count = digest[again], start[again], end[again], count[again]
             owner = np.searchsorted(words.offset, start, "right") - 1
             chars = opens[words.data]
             place = span_sums(chars, words.offset[owner], start)
-            # white space behind the last word doesn't tell chunks apart
-            last = words.end[np.searchsorted(words.start, end) - 1]
-            digest = span_keys(words.data, words.start[np.searchsorted(words.start, start)], last, RULE)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(digest.view(np.int64)),
@@ -90,12 +108,14 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = 12, key: str = "doc_
     """
     kind = docs.schema[key].dataType.simpleString()
     source = docs.select(key, text, F.xxhash64(text).alias("version"))  # rows that repeat a key may differ in text
+    repeated = source.mapInArrow(_digests(text), "chunk long").groupBy("chunk").count().where("count > 1")
     chunks = source.mapInArrow(
-        _chunks(text, key), f"chunk long, `{key}` {kind}, version long, start int, end int, words int"
+        _chunks(text, key, key_filter(repeated.select("chunk"))),
+        f"chunk long, `{key}` {kind}, version long, start int, end int, words int",
     )
+    chunks = materialize(chunks, "chunks")
     place = F.struct(F.col(key).alias("id"), "start")
-    first = chunks.groupBy("chunk").agg(F.min(place).alias("first"), F.count("*").alias("times"))
-    first = light(materialize(first.where("times > 1").select("chunk", "first"), "chunks"))
+    first = chunks.groupBy("chunk").agg(F.min(place).alias("first"))
     again = chunks.join(first, "chunk").where(~place.eqNullSafe(F.col("first")))
 
     # chunks that follow each other form a passage

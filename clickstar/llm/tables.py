@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,3 +14,29 @@ BROADCAST_ROWS = 500_000
 def light(stored: DataFrame) -> DataFrame:
     """A stored table of narrow rows, marked for broadcast if a count shows that it is small."""
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
+
+
+#: A key filter has 2**27 bits (16 MB), whatever the number of keys.
+FILTER_BITS = 27
+
+
+def key_filter(keys: DataFrame) -> Broadcast:
+    """A bitmap of a table's one column of evenly spread 64-bit keys, for `may_hold` in tasks.
+
+    Tasks that look for the keys can drop nearly all other rows before a shuffle.
+    The more keys, the more other rows pass; a later join or grouping sorts those
+    out.
+    """
+    key = F.col(keys.columns[0])
+    bit = F.shiftrightunsigned(key, 64 - FILTER_BITS).bitwiseAND(F.lit(63)).cast("int")
+    words = keys.groupBy(F.shiftrightunsigned(key, 64 - FILTER_BITS + 6).alias("at"))
+    words = words.agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits")).toArrow()
+    bitmap = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    bitmap[words.column("at").to_numpy()] = words.column("bits").to_numpy().view(np.uint64)
+    return keys.sparkSession.sparkContext.broadcast(bitmap)
+
+
+def may_hold(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each key may be in the filter; False is certain."""
+    bit = keys >> np.uint64(64 - FILTER_BITS)
+    return (bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) != 0
