@@ -24,6 +24,7 @@ SENTENCES = {
     "gpl3-notice": "this work is licensed under the gnu general public license version 3",
     "gpl-free": "this program is free software",
     "gpl-redistribute": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation",
+    "gpl3-redistribute": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl-either-3": "either version 3 of the license or at your option any later version",
     "gpl-either-2": "either version 2 of the license or at your option any later version",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
@@ -42,6 +43,7 @@ RULES = [
     ("MIT", ["mit-licensed"]),
     ("MIT", ["mit-grant", "mit-keep"]),
     ("GPL-3.0-only", ["gpl3-notice"]),
+    ("GPL-3.0-or-later", ["gpl-free", "gpl3-redistribute"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl-redistribute", "gpl-either-3"]),
     ("GPL-2.0-or-later", ["gpl-free", "gpl-redistribute", "gpl-either-2"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),

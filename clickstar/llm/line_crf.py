@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.llm.tables import light
 from clickstar.llm.words import (
     WHITESPACE,
     Lines,
@@ -115,9 +114,13 @@ class LineField:
 
 
 def train_field(features: np.ndarray, text: np.ndarray, label: np.ndarray, rounds: int = 400, decay: float = 1e-3) -> LineField:
-    """Maximise the likelihood of the lines' labels, every document weighing the same."""
+    """Maximise the likelihood of the lines' labels, every document weighing the same.
+
+    Without lines nothing is known, and the field gives every line a half.
+    """
     if not len(features):
-        raise ValueError("no labelled document with words to train on")
+        width = features.shape[1]
+        return LineField(np.zeros(width), np.ones(width), np.zeros(width + 1), np.zeros(2))
     mean, scale = features.mean(0), features.std(0) + 1e-6
     x = np.hstack([(features - mean) / scale, np.ones((len(features), 1))])
     chains = Chains(text)
@@ -163,17 +166,28 @@ def _features(text: str):
     return run
 
 
-def _scores(field: LineField, text: str):
+def text_scores(field: LineField, texts: pa.Array) -> np.ndarray:
+    """The length-weighted mean of each text's lines' probability of being good; 0 without words."""
+    words = split_words(texts, RULE)
+    lines = split_lines(words)
+    good = field.good(line_features(words, lines), lines.text)
+    size = (lines.end - lines.start).astype(float)
+    total = np.bincount(lines.text, size, len(texts))
+    return np.clip(np.bincount(lines.text, size * good, len(texts)) / np.maximum(total, 1), 0, 1)
+
+
+def _scores(field: LineField, key: str, text: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):
-            words = split_words(part.column(text), RULE)
-            lines = split_lines(words)
-            good = field.good(line_features(words, lines), lines.text)
-            size = (lines.end - lines.start).astype(float)
-            total = np.bincount(lines.text, size, part.num_rows)
-            score = np.bincount(lines.text, size * good, part.num_rows) / np.maximum(total, 1)
-            rest = [c for c in part.schema.names if c != text]
-            yield pa.RecordBatch.from_arrays([*map(part.column, rest), pa.array(np.clip(score, 0, 1))], [*rest, "score"])
+            yield pa.RecordBatch.from_arrays([part.column(key), pa.array(text_scores(field, part.column(text)))], [key, "score"])
+
+    return run
+
+
+def _good(field: LineField, text: str, least: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text):
+            yield part.filter(pa.array(text_scores(field, part.column(text)) >= least))
 
     return run
 
@@ -183,7 +197,7 @@ def fit_line_field(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
 
     Each line takes its document's label.  At most TRAINING_DOCUMENTS documents
     are used; null labels and documents without words or with more than
-    TRAINING_LINES lines are not.
+    TRAINING_LINES lines are not.  With none left, every text scores a half.
     """
     chosen = labels.where(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(key, F.col(label).cast("int").alias("good"))
     chosen = materialize(chosen.orderBy(F.xxhash64(key), key).limit(TRAINING_DOCUMENTS), "labels")
@@ -206,10 +220,9 @@ def score_quality(docs: DataFrame, field: LineField, key: str = "doc_id", text:
     Null and empty texts, and those of white space alone, have no good line and score 0.
     """
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(_scores(field, text), f"`{key}` {kind}, score double")
+    return docs.select(key, text).mapInArrow(_scores(field, key, text), f"`{key}` {kind}, score double")
 
 
-def drop_low_quality(docs: DataFrame, field: LineField, least: float = 0.3) -> DataFrame:
-    """Documents that score at least `least`; columns stay as they are, and so do rows without a doc_id."""
-    low = score_quality(docs, field).where(F.col("score") < least).select("doc_id").distinct()
-    return docs.join(light(materialize(low, "low-quality")), "doc_id", "left_anti")
+def drop_low_quality(docs: DataFrame, field: LineField, least: float = 0.3, text: str = "text") -> DataFrame:
+    """Rows whose text scores at least `least`, columns as they are; texts without words go."""
+    return docs.mapInArrow(_good(field, text, least), docs.schema)

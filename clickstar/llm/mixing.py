@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstar.llm.tables import light
+from clickstar.llm.tables import light, numbered, own_columns
 from clickstar.sources.store import materialize
 
 #: The documents of a source are summed up in so many parts for each class of sizes.
@@ -49,23 +49,8 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], most: float, sour
     )
 
 
-def mix_sources(
-    docs: DataFrame,
-    weights: Sequence[float],
-    most: float = 3,
-    seed: int = 0,
-    key: str = "doc_id",
-    text: str = "text",
-    source: str = "source",
-) -> DataFrame:
-    """`docs` with size, source_size and target (in words) and `copies`, how often the mix takes the row.
-
-    No row is taken more than `most` times, rounded up.  Documents are summed up
-    by size, so that every source yields long and short ones in proportion.  The
-    same rows and seed give the same mix.  Null texts have size 0; null sources
-    form a source of their own.
-    """
-    sized = docs.withColumn("size", word_count(text))
+def _with_copies(docs: DataFrame, weights: Sequence[float], most: float, seed: int, key: str, text: str, source: str) -> DataFrame:
+    sized = numbered(docs, key, text, source).withColumn("size", word_count(text))
     sizes = materialize(sized.groupBy(source).agg(F.sum("size").alias("source_size")), "source-sizes")
     targets = materialize(source_targets(sizes, weights, most, source), "targets").withColumnRenamed(source, "of_source")
 
@@ -91,10 +76,40 @@ def mix_sources(
         .join(F.broadcast(targets) if targets.count() <= 100_000 else targets, F.col(source).eqNullSafe(F.col("of_source")))
         .withColumns({"share": share, "offset": offset, "place": F.col("place") + F.col("before")})
         .withColumn("copies", upto(F.col("place")) - upto(F.col("place") - 1))
-        .select(*(F.col(f"`{c}`") for c in docs.columns), "size", "source_size", "target", "copies")
     )
 
 
-def repeat_documents(mixed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each row as often as the mix takes it."""
-    return mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*columns)
+def mix_sources(
+    docs: DataFrame,
+    weights: Sequence[float],
+    most: float = 3,
+    seed: int = 0,
+    key: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+) -> DataFrame:
+    """`docs` with size, source_size and target (in words) and `copies`, how often the mix takes the row.
+
+    No row is taken more than `most` times, rounded up.  Documents are summed up
+    by size, so that every source yields long and short ones in proportion.  The
+    same rows and seed give the same mix.  Null texts have size 0; null sources
+    form a source of their own, and so do empty ones.  The four new columns
+    replace those of the same names; others stay, whatever their names.
+    """
+    found = _with_copies(docs, weights, most, seed, key, text, source)
+    return found.select(*own_columns(docs, key, text, source, added=("size", "source_size", "target", "copies")))
+
+
+def sample_mix(
+    docs: DataFrame,
+    weights: Sequence[float],
+    most: float = 3,
+    seed: int = 0,
+    key: str = "doc_id",
+    text: str = "text",
+    source: str = "source",
+) -> DataFrame:
+    """The rows of `docs`, columns as they are, each as often as `mix_sources` takes it."""
+    taken = _with_copies(docs, weights, most, seed, key, text, source).where("copies > 0")
+    taken = taken.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return taken.select(*own_columns(docs, key, text, source))

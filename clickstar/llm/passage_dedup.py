@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstar.llm.tables import key_filter, light, may_hold
+from clickstar.llm.tables import key_filter, light, may_hold, numbered, own_columns
 from clickstar.llm.words import WHITESPACE, WordRule, Words, slices, span_keys, span_sums, split_words
 from clickstar.sources.store import materialize
 
@@ -96,7 +96,7 @@ def _chunks(text: str, key: str, repeated: Broadcast):
 def cut_repeated_passages(docs: DataFrame, min_words: int = 12, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` with repeated passages cut from all but the first document that holds them.
 
-    All columns stay, with `text` shortened, and two follow: n_cut_words, and
+    All columns stay, with `text` shortened, and two follow, which replace those of the same names: n_cut_words, and
     `cuts`, the passages that were cut as an array of (start, end, first_doc),
     in characters of the old text, with the document that keeps the passage.  A
     passage is a run of chunks that an earlier document, or an earlier part of
@@ -133,9 +133,10 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = 12, key: str = "doc_
     cut = lambda name: F.transform("cuts", lambda x: x[name])
     begins, ends = F.concat(F.array(F.lit(0)), cut("end")), F.concat(cut("start"), F.array(F.length(text)))
     kept = F.array_join(F.zip_with(begins, ends, lambda a, b: F.substring(F.col(text), a + 1, b - a)), "")
-    columns = [F.when(F.col("cuts").isNull(), F.col(text)).otherwise(kept).alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns]
     return (
-        docs.withColumn("version", F.xxhash64(text))
+        numbered(docs, key, text)
+        .withColumn("version", F.xxhash64(text))
         .join(cuts, [key, "version"], "left")
-        .select(*columns, F.coalesce("n_cut_words", F.lit(0).cast("long")).alias("n_cut_words"), "cuts")
+        .withColumns({text: F.when(F.col("cuts").isNull(), F.col(text)).otherwise(kept), "n_cut_words": F.coalesce("n_cut_words", F.lit(0).cast("long"))})
+        .select(*own_columns(docs, key, text, added=("n_cut_words", "cuts")))
     )

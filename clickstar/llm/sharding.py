@@ -15,6 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickstar.llm.tables import numbered, own_columns
 from clickstar.sources.store import materialize
 
 #: Small groups are tied into so many bundles.
@@ -39,9 +40,11 @@ def assign_shards(docs: DataFrame, shards: int, text: str = "text") -> DataFrame
     """`docs` with size (UTF-8 bytes of the text and 16 for the row), text_crc32 and shard, from 0.
 
     Rows with equal texts share a shard, and a null text counts as an empty one.
+    The three new columns replace those of the same names; others stay, whatever
+    their names.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    sized = docs.withColumns(
+    sized = numbered(docs, text).withColumns(
         {"size": (F.octet_length(content) + 16).cast("long"), "text_crc32": F.crc32(content.cast("binary")), "text_hash": F.xxhash64(content)}
     )
     same = ["text_hash", "text_crc32", "size"]
@@ -61,13 +64,18 @@ def assign_shards(docs: DataFrame, shards: int, text: str = "text") -> DataFrame
         sized.join(F.broadcast(alone), same, "left")
         .withColumn("bundle", bundle)
         .join(F.broadcast(tied), "bundle", "left")
-        .select(*(F.col(f"`{c}`") for c in docs.columns), "size", "text_crc32", F.coalesce("own_shard", "bundle_shard").alias("shard"))
+        .withColumn("shard", F.coalesce("own_shard", "bundle_shard"))
+        .select(*own_columns(docs, text, added=("size", "text_crc32", "shard")))
     )
 
 
 def number_slots(sharded: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Rows of each shard numbered from 0 without gaps, as `slot`; `sharded` should hold few and narrow columns."""
-    stored = materialize(sharded.withColumn("part", F.pmod(F.xxhash64(key), F.lit(PARTS))), "shards")
+    """Rows of each shard numbered from 0 without gaps, as `slot`, in an order that depends on `key`.
+
+    `sharded` should hold few and narrow columns, as all of them are sorted.  A
+    column named slot is replaced.
+    """
+    stored = materialize(numbered(sharded, key, "shard").withColumn("part", F.pmod(F.xxhash64(key), F.lit(PARTS))), "shards")
     before = Window.partitionBy("shard").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = stored.groupBy("shard", "part").agg(F.count("*").alias("rows"))
     starts = starts.select("shard", "part", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("before"))
@@ -75,5 +83,6 @@ def number_slots(sharded: DataFrame, key: str = "doc_id") -> DataFrame:
     return (
         stored.withColumn("place", place)
         .join(F.broadcast(starts), ["shard", "part"])
-        .select(*(F.col(f"`{c}`") for c in sharded.columns), (F.col("place") + F.col("before")).alias("slot"))
+        .withColumn("slot", F.col("place") + F.col("before"))
+        .select(*own_columns(sharded, key, "shard", added=("slot",)))
     )

@@ -1,10 +1,10 @@
-"""Joins with tables that are usually small but need not be."""
+"""Joins with tables that are usually small but need not be, and tables with columns of any name."""
 
 from __future__ import annotations
 
 import numpy as np
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: A table of at most so many narrow rows is broadcast; a larger one is shuffled.
@@ -16,6 +16,21 @@ def light(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def numbered(docs: DataFrame, *used: str) -> DataFrame:
+    """`docs` with its columns renamed by position, except `used`, so that none clashes with what an operator adds."""
+    return docs.toDF(*(c if c in used else f"column {k}" for k, c in enumerate(docs.columns)))
+
+
+def own_columns(docs: DataFrame, *used: str, added: tuple[str, ...] = ()) -> list[Column | str]:
+    """What to select from a table made of `numbered` rows: the columns of `docs` under their own names, then `added`.
+
+    An added column replaces one of the same name.
+    """
+    replaced = {c.lower() for c in added}
+    names = [(c, f"`{c if c in used else f'column {k}'}`") for k, c in enumerate(docs.columns)]
+    return [*(F.col(now).alias(c) for c, now in names if c.lower() not in replaced), *added]
+
+
 #: A key filter has 2**27 bits (16 MB), whatever the number of keys.
 FILTER_BITS = 27
 
