@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickstar.llm.decontamination import drop_contaminated
 from clickstar.llm.line_crf import drop_low_quality, fit_line_field
-from clickstar.llm.mixing import mix_sources, repeat_documents
+from clickstar.llm.mixing import sample_mix
 from clickstar.llm.ngram_join import drop_near_duplicates
 from clickstar.llm.queries import GOOD, SHARDS, WEIGHTS
 from clickstar.llm.sharding import assign_shards
@@ -36,7 +36,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 def mix(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents as often as their source's weight asks for."""
-    return repeat_documents(mix_sources(docs, WEIGHTS), docs.columns)
+    return sample_mix(docs, WEIGHTS)
 
 
 def shard(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
