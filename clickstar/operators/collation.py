@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.operators.keys import with_surrogate_key
+from clickstar.sources.store import materialize
 
 INSENSITIVE = "UNICODE_CI_AI"
 
@@ -24,9 +25,10 @@ def folded_dimension(clean: DataFrame, column: str, key_name: str, collation: st
     (the smallest spelling in binary order, as representative) and the number
     of distinct exact spellings folded into it.
     """
-    # Exact spellings are few next to rows: take them first (a cheap binary
-    # distinct, partially aggregated per task), then fold only those.
-    spellings = clean.select(F.col(column).alias("_raw")).distinct()
+    # Exact spellings are few next to rows: store them first (a cheap binary
+    # distinct, partially aggregated per task), then fold only those.  Unless
+    # they are stored, Spark drops the distinct below the grouping.
+    spellings = materialize(clean.select(F.col(column).alias("_raw")).distinct(), f"spellings-{column}")
     folded = spellings.select(F.collate(F.col("_raw"), collation).alias("_folded"), "_raw")
     groups = folded.groupBy("_folded").agg(
         F.min("_raw").alias(column), F.count_distinct("_raw").alias("variants")

@@ -13,12 +13,9 @@ keys consistent.
 Range partitioning splits on the whole ordering key, so one hot value of the
 first column (a crawler account, say) still spreads over several tasks.
 
-Inputs that a count shows to be small (at most `single_task_rows`, a few
-hundred thousand rows: calendars, category vocabularies, small product
-lists) take a single-task `row_number` instead, which skips the sampling
-job, the write and the offset join.  Its keys are the same: ties are only
-between identical rows, which are interchangeable, so even a recomputation
-gives the same rows.
+Tables that are small by nature, such as a calendar or a category
+vocabulary, can ask for a single-task `row_number` instead, which skips the
+sampling job, the write and the offset join.  Its keys are the same.
 """
 
 from __future__ import annotations
@@ -35,27 +32,23 @@ _POS = "_key_pos"
 _OFFSET = "_key_offset"
 
 
-# Largest input numbered in a single task; a checked bound, so that task's memory is bounded too.
-SINGLE_TASK_ROWS = 200_000
-
-
 def with_surrogate_key(
     df: DataFrame,
     order: Sequence[Column | str],
     key_name: str,
     label: str | None = None,
-    single_task_rows: int | None = None,
+    single_task: bool = False,
 ) -> DataFrame:
     """`df` with a first column `key_name` numbering its rows 1 to N under `order`.
 
     `order` columns sort ascending with NULLs first and strings in binary
     order, unless given as explicit sort expressions.  Rows equal in every
     ordering column take consecutive keys in an unspecified order.
+    `single_task` is for tables whose size the growth of the data does not
+    change.
     """
     sort = [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
-    if single_task_rows is None:
-        single_task_rows = SINGLE_TASK_ROWS
-    if single_task_rows > 0 and df.limit(single_task_rows + 1).count() <= single_task_rows:
+    if single_task:
         return df.select(F.row_number().over(Window.orderBy(*sort)).cast("long").alias(key_name), *df.columns)
     part = F.spark_partition_id()
     tagged = (

@@ -10,15 +10,15 @@ groupings on the struct are the null-safe comparison the rule needs, and all
 of them hash-partition on the same single column, so one exchange serves
 several steps:
 
-1. a grouped minimum gives each distinct row its first batch; map-side
-   partial aggregation folds repeated copies before the shuffle, so a row
-   repeated in a third of a delivery never lands whole in one task;
+1. copies are counted per row and batch, and a grouped minimum gives each
+   distinct row its first batch; map-side partial aggregation folds repeated
+   copies before the shuffle, so a row repeated in a third of a delivery
+   never lands whole in one task;
 2. the log is cut to the event dates the late rows touch (a semi join on a
    small set of dates, at most one row per calendar day) and folded to
    distinct rows the same way; an anti join on the struct then drops rows the
    log already holds;
-3. a semi join keeps every late copy whose batch is its row's first batch
-   and whose row survived step 2.
+3. the rows left are written out as often as their first batch held them.
 
 None of this depends on how batches are grouped into runs, so loading
 batches one at a time or all at once adds the same rows, and loading a batch
@@ -49,11 +49,11 @@ def on_event_dates(log: DataFrame, rows: DataFrame) -> DataFrame:
     """The rows of `log` on an event date (NULL included) that some row of `rows` has.
 
     Only those log rows can equal a row of `rows`, as equal rows share their
-    event time.  The set of dates holds at most one row per calendar day, so
-    the semi join is a broadcast lookup once Spark measures it.
+    event time.  The set of dates holds at most one row per calendar day, so it
+    is broadcast and the log stays where it is.
     """
     dates = rows.select(F.to_date("event_time").alias("_date")).distinct()
-    return log.join(dates, F.to_date(log["event_time"]).eqNullSafe(dates["_date"]), "left_semi")
+    return log.join(F.broadcast(dates), F.to_date(log["event_time"]).eqNullSafe(dates["_date"]), "left_semi")
 
 
 def late_additions(log: DataFrame, late: DataFrame) -> DataFrame:
@@ -63,12 +63,12 @@ def late_additions(log: DataFrame, late: DataFrame) -> DataFrame:
     `log` holds the nine columns of rows already loaded.
     """
     rows = clean_late(late)
-    firsts = rows.groupBy(_row_key()).agg(F.min("batch_no").alias("_first"))
+    copies = rows.groupBy(_row_key(), "batch_no").agg(F.count(F.lit(1)).alias("_copies"))
+    firsts = copies.groupBy("_row").agg(F.min(F.struct("batch_no", "_copies")).alias("_first"))
     known = on_event_dates(log, rows).select(_row_key()).distinct()
     new = firsts.join(known, "_row", "left_anti")
-    keyed = rows.select("batch_no", _row_key())
-    kept = keyed.join(new, (keyed["_row"] == new["_row"]) & (keyed["batch_no"] == new["_first"]), "left_semi")
-    return kept.select("batch_no", *[F.col("_row")[c].alias(c) for c in RAW_EVENT_COLUMNS])
+    each = new.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_first._copies"))))
+    return each.select("_first.batch_no", *[F.col("_row")[c].alias(c) for c in RAW_EVENT_COLUMNS])
 
 
 _NINE = ", ".join(RAW_EVENT_COLUMNS)

@@ -55,7 +55,7 @@ def dim_category(clean: DataFrame) -> DataFrame:
     The log's own category_id is not used.
     """
     codes = clean.select("category_code").distinct()
-    return with_surrogate_key(codes, ["category_code"], "category_id", "dim_category")
+    return with_surrogate_key(codes, ["category_code"], "category_id", single_task=True)
 
 
 def dim_sessions(clean: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def dim_date(clean: DataFrame) -> DataFrame:
     53); weekday is the English day name; Saturday and Sunday are the weekend.
     """
     dates = clean.select(F.to_date("event_time").alias("full_date")).distinct()
-    keyed = with_surrogate_key(dates, ["full_date"], "date_id", "dim_date")
+    keyed = with_surrogate_key(dates, ["full_date"], "date_id", single_task=True)
     d = F.col("full_date")
     return keyed.select(
         "date_id",

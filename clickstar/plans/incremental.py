@@ -1,12 +1,12 @@
 """A warehouse that grows by late delivery batches.
 
 Layout under `location`: each table is a folder of loads
-(`<table>/load=<n>/`), and `_loads/` is the commit log, one row per
-finished load (load_id, first_batch, last_batch).  Readers see only
-committed loads.  A load writes its new rows into its own folders with
-overwrite and commits last, so a run stopped half way leaves nothing
-visible, and the next run redoes the same load id from the next
-uncommitted batch.
+(`<table>/load=<n>-<run>/`), and `_loads/` is the commit log, one row per
+finished load (load_id, run, first_batch, last_batch).  Readers see only
+committed loads.  A load writes its new rows into folders of its own and
+commits last, so a run stopped half way leaves nothing visible, and the next
+run starts again from the next uncommitted batch.  A load that adds no row is
+committed like any other.
 
 A load:
 
@@ -23,6 +23,7 @@ A load:
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,34 +35,45 @@ from clickstar.operators.late import LATE_COLUMNS, late_additions
 from clickstar.operators.keys import with_surrogate_key
 from clickstar.plans.warehouse import build_warehouse
 from clickstar.sources.store import TableStore
-from clickstar.sources.tables import RAW_EVENT_COLUMNS
+from clickstar.sources.tables import RAW_EVENT_COLUMNS, RAW_EVENT_SCHEMA
 
 _LOG_SCHEMA = T.StructType(
     [
         T.StructField("load_id", T.LongType()),
+        T.StructField("run", T.StringType()),
         T.StructField("first_batch", T.LongType()),
         T.StructField("last_batch", T.LongType()),
     ]
 )
 
-# Dimension, natural columns, key column.
+# The log as stored: a load without new rows has no file to take the columns from.
+_DATED_LOG_SCHEMA = T.StructType([*RAW_EVENT_SCHEMA.fields, T.StructField("event_date", T.DateType())])
+
+_LATE_SCHEMA = T.StructType([T.StructField("batch_no", T.LongType()), *RAW_EVENT_SCHEMA.fields])
+
+# Dimension, natural columns, key column, and whether growth leaves it small.
 _KEYED_DIMENSIONS = (
-    ("dim_users", ("user_id",), "user_key"),
-    ("dim_products", st.PRODUCT_COLUMNS, "product_key"),
-    ("dim_category", ("category_code",), "category_id"),
+    ("dim_users", ("user_id",), "user_key", False),
+    ("dim_products", st.PRODUCT_COLUMNS, "product_key", False),
+    ("dim_category", ("category_code",), "category_id", True),
 )
 
 
 class _LoadStore(TableStore):
     """The tables of one load, as a table store."""
 
-    def __init__(self, warehouse: "IncrementalWarehouse", load_id: int):
+    def __init__(self, warehouse: "IncrementalWarehouse", load: str):
         super().__init__(warehouse.spark, warehouse.location)
-        self.load_id = load_id
+        self.load = load
         self._warehouse = warehouse
 
     def path(self, name: str) -> str:
-        return self._warehouse._load_path(name, self.load_id)
+        return self._warehouse._load_path(name, self.load)
+
+    def read(self, name: str) -> DataFrame:
+        if name != "clean_events":
+            return super().read(name)
+        return self.spark.read.schema(_DATED_LOG_SCHEMA).parquet(self.path(name))
 
     def write(self, df: DataFrame, name: str) -> DataFrame:
         if name != "clean_events":
@@ -108,29 +120,34 @@ class IncrementalWarehouse:
         rows = self._committed()
         return rows[-1]["last_batch"] if rows else None
 
-    def _commit(self, load_id: int, first_batch: int, last_batch: int) -> None:
-        row = self.spark.createDataFrame([(load_id, first_batch, last_batch)], _LOG_SCHEMA)
+    def _commit(self, load: str, first_batch: int, last_batch: int) -> None:
+        load_id, run = load.split("-")
+        row = self.spark.createDataFrame([(int(load_id), run, first_batch, last_batch)], _LOG_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(self._log_path())
         self._commits = None
 
     # Tables ------------------------------------------------------------------
 
-    def _load_path(self, table: str, load_id: int) -> str:
-        return f"{self.location}/{table}/load={load_id}"
+    def _load_path(self, table: str, load: str) -> str:
+        return f"{self.location}/{table}/load={load}"
 
     def table(self, name: str) -> DataFrame:
         """A table as of the last committed load."""
-        paths = [self._load_path(name, r["load_id"]) for r in self._committed()]
+        paths = [self._load_path(name, f"{r['load_id']}-{r['run']}") for r in self._committed()]
         if not paths:
             raise RuntimeError(f"no committed load in {self.location}; run initialize first")
+        if name == "late_rows":
+            paths = paths[1:]  # the main export has none
+            if not paths:
+                return self.spark.createDataFrame([], _LATE_SCHEMA)
         if name == "clean_events":
-            # load=<n>/event_date=<d>/ under one base, so partitions are discovered alike.
-            reader = self.spark.read.option("basePath", f"{self.location}/{name}")
+            # load=<n>-<run>/event_date=<d>/ under one base, so partitions are discovered alike.
+            reader = self.spark.read.schema(_DATED_LOG_SCHEMA).option("basePath", f"{self.location}/{name}")
             return reader.parquet(*paths).drop("load")
         return self.spark.read.parquet(*paths)
 
-    def _write(self, df: DataFrame, name: str, load_id: int) -> DataFrame:
-        return _LoadStore(self, load_id).write(df, name)
+    def _write(self, df: DataFrame, name: str, load: str) -> DataFrame:
+        return _LoadStore(self, load).write(df, name)
 
     def log_for(self, late: DataFrame) -> DataFrame:
         """The clean log rows that could equal a row of `late`: those on the same event dates.
@@ -151,8 +168,9 @@ class IncrementalWarehouse:
         """Build the star from the main export's clean log as load 0."""
         if self._committed():
             return
-        build_warehouse(clean, _LoadStore(self, 0))
-        self._commit(0, base_batch, base_batch)
+        load = f"0-{uuid.uuid4().hex[:12]}"
+        build_warehouse(clean, _LoadStore(self, load))
+        self._commit(load, base_batch, base_batch)
 
     def load_late(self, late: DataFrame, through_batch: int | None = None) -> DataFrame:
         """Load the batches after the last committed one (up to `through_batch`); returns the added rows."""
@@ -160,27 +178,27 @@ class IncrementalWarehouse:
         if not committed:
             raise RuntimeError("initialize the warehouse before loading late batches")
         last = committed[-1]["last_batch"]
-        load_id = committed[-1]["load_id"] + 1
+        load = f"{committed[-1]['load_id'] + 1}-{uuid.uuid4().hex[:12]}"
         pending = late.where(F.col("batch_no") > F.lit(last))
         if through_batch is not None:
             pending = pending.where(F.col("batch_no") <= F.lit(through_batch))
         bounds = pending.agg(F.min("batch_no").alias("lo"), F.max("batch_no").alias("hi")).first()
         if bounds["hi"] is None:
-            return self.spark.createDataFrame([], late.select(*LATE_COLUMNS).schema)
+            return self.spark.createDataFrame([], _LATE_SCHEMA)
 
-        added = self._write(late_additions(self.log_for(pending), pending), "late_rows", load_id)
-        new_clean = self._write(added.select(*RAW_EVENT_COLUMNS), "clean_events", load_id)
+        added = self._write(late_additions(self.log_for(pending), pending), "late_rows", load)
+        new_clean = self._write(added.select(*RAW_EVENT_COLUMNS), "clean_events", load)
 
         extended = {}
-        for name, cols, key in _KEYED_DIMENSIONS:
+        for name, cols, key, small in _KEYED_DIMENSIONS:
             old = self.table(name)
             fresh = new_clean.select(*cols).distinct()
             same = reduce(lambda a, b: a & b, [fresh[c].eqNullSafe(old[c]) for c in cols])
             fresh = fresh.join(old, same, "left_anti")
             top = old.agg(F.coalesce(F.max(key), F.lit(0)).alias("m")).scalar()
-            keyed = with_surrogate_key(fresh, list(cols), key, f"{name}-{load_id}")
+            keyed = with_surrogate_key(fresh, list(cols), key, name, single_task=small)
             keyed = keyed.select((F.col(key) + top).alias(key), *cols)
-            extended[name] = old.unionByName(self._write(keyed, name, load_id))
+            extended[name] = old.unionByName(self._write(keyed, name, load))
 
         old_dates = self.table("dim_date")
         times = new_clean.select("event_time")
@@ -189,19 +207,19 @@ class IncrementalWarehouse:
         )
         top_date = old_dates.agg(F.coalesce(F.max("date_id"), F.lit(0))).scalar()
         new_dates = st.dim_date(unseen).withColumn("date_id", F.col("date_id") + top_date)
-        extended["dim_date"] = old_dates.unionByName(self._write(new_dates, "dim_date", load_id))
+        extended["dim_date"] = old_dates.unionByName(self._write(new_dates, "dim_date", load))
 
         old_sessions = self.table("dim_sessions")
         sessions = st.dim_sessions(new_clean).join(old_sessions, "session_id", "left_anti")
-        self._write(sessions, "dim_sessions", load_id)
+        self._write(sessions, "dim_sessions", load)
 
         old_fact = self.table("fact_sales")
         top_sale = old_fact.agg(F.coalesce(F.max("sales_id"), F.lit(0))).scalar()
         resolved = st.resolve_sales(
             new_clean, extended["dim_products"], extended["dim_category"], extended["dim_date"]
         )
-        sales = st.fact_table(resolved, f"fact_sales-{load_id}")
-        self._write(sales.withColumn("sales_id", F.col("sales_id") + top_sale), "fact_sales", load_id)
+        sales = st.fact_table(resolved, "fact_sales")
+        self._write(sales.withColumn("sales_id", F.col("sales_id") + top_sale), "fact_sales", load)
 
-        self._commit(load_id, bounds["lo"], bounds["hi"])
+        self._commit(load, bounds["lo"], bounds["hi"])
         return added

@@ -24,12 +24,13 @@ from clickstar.plans import dashboard as dashboards
 from clickstar.plans import warehouse
 from clickstar.plans.incremental import IncrementalWarehouse
 from clickstar.sources.csv_lines import parse_csv_lines
-from clickstar.sources.store import TableStore, materialize, new_run_dir
+from clickstar.sources.store import TableStore, input_version, materialize, new_run_dir, shared_dir
 from clickstar.sources.tables import read_csv_lines, read_late_events, read_shop_events, table_path
 from clickstar.streaming.deliveries import (
     batch_totals_stream,
     delivery_stream,
     ingest_late_stream,
+    ingested_rows,
     monthly_sales_stream,
     running_totals,
 )
@@ -325,10 +326,10 @@ def star_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def built_star(spark: SparkSession, source_dir: str) -> Star:
-    """The stored star of `source_dir`, built once per application."""
+    """The stored star of `source_dir`, built once per application and again when the log changes."""
     return warehouse.shared_star(
         spark,
-        source_dir,
+        table_path(source_dir, "shop_events"),
         shop_clean(spark, source_dir),
         lambda: TableStore(spark, new_run_dir(spark, "star")),
     )
@@ -406,18 +407,27 @@ def csv_warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
 # Late deliveries ------------------------------------------------------------
 
 
+def _lasting_dir(spark: SparkSession, source_dir: str, label: str) -> str:
+    """A folder that later runs over the same main export find again."""
+    version = input_version(spark, table_path(source_dir, "shop_events"))
+    return f"{shared_dir(spark)}/clickstar/{label}-{version}"
+
+
 def late_delivery_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = IncrementalWarehouse(spark, new_run_dir(spark, "incremental"))
+    """Load the batches that no earlier run has loaded; returns what all loads have added."""
+    wh = IncrementalWarehouse(spark, _lasting_dir(spark, source_dir, "incremental"))
     wh.initialize(shop_clean(spark, source_dir))
-    return wh.load_late(read_late_events(spark, table_path(source_dir, "late_events")))
+    wh.load_late(read_late_events(spark, table_path(source_dir, "late_events")))
+    return wh.table("late_rows")
 
 
 def stream_event_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "stream-ingest")
+    """Take up the deliveries that no earlier run has seen; returns what all runs have added."""
+    run = _lasting_dir(spark, source_dir, "stream-ingest")
     stream = delivery_stream(spark, source_dir, "late_events.parquet")
     query = ingest_late_stream(stream, shop_clean(spark, source_dir), f"{run}/log", f"{run}/checkpoint")
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/log").select(*LATE_COLUMNS)
+    return ingested_rows(spark, f"{run}/log").select(*LATE_COLUMNS)
 
 
 def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from clickstar.operators.star import (
     fact_table,
     resolve_sales,
 )
-from clickstar.sources.store import TableStore, spread
+from clickstar.sources.store import TableStore, input_version, spread
 
 
 def build_warehouse(clean: DataFrame, store: TableStore) -> Star:
@@ -74,9 +74,14 @@ def same_rows(written: DataFrame, read: DataFrame) -> DataFrame:
     (Parquet reads every column back as nullable, so nullability is not compared).
     """
     cols = written.columns
+    if cols != read.columns:
+        count = lambda df: df.agg(F.count(F.lit(1))).scalar()
+        return written.sparkSession.range(1).select(
+            count(written).alias("rows_written"), count(read).alias("rows_read"), F.lit(False).alias("same")
+        )
     same_schema = [(f.name, f.dataType) for f in written.schema] == [(f.name, f.dataType) for f in read.schema]
     tagged = written.select(*cols, F.lit(1).alias("_w"), F.lit(0).alias("_r")).unionByName(
-        read.select(*cols, F.lit(0).alias("_w"), F.lit(1).alias("_r")), allowMissingColumns=not same_schema
+        read.select(*cols, F.lit(0).alias("_w"), F.lit(1).alias("_r"))
     )
     groups = tagged.groupBy(*cols).agg(F.sum("_w").alias("w"), F.sum("_r").alias("r"))
     return groups.agg(
@@ -115,13 +120,13 @@ def run_audit(star: Star, store: TableStore, strict: bool = False) -> DataFrame:
 _STARS: dict[tuple[str, str], Star] = {}
 
 
-def shared_star(spark: SparkSession, source_dir: str, clean: DataFrame, store_for) -> Star:
-    """The star for one input folder, built once per Spark application and reused.
+def shared_star(spark: SparkSession, log_path: str, clean: DataFrame, store_for) -> Star:
+    """The star of the log at `log_path`, built once per Spark application and reused until the log changes.
 
     Audits and other star readers in one application share the stored build
     instead of rebuilding it each time.
     """
-    key = (spark.sparkContext.applicationId, source_dir)
+    key = (spark.sparkContext.applicationId, input_version(spark, log_path))
     if key not in _STARS:
         _STARS[key] = build_warehouse(clean, store_for())
     return _STARS[key]

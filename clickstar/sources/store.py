@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -28,6 +29,14 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/clickstar/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def input_version(spark: SparkSession, path: str) -> str:
+    """A name for the files at `path` as they are now: it follows their names, sizes and times."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    total = files.agg(F.sum(each)).first()[0] or 0
+    return f"{int(total) % 2**64:016x}"
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Write `df` once to the shared folder and read it back.
 

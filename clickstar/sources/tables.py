@@ -1,7 +1,7 @@
 """Explicit schemas and readers for the shop's raw tables.
 
-Schemas are declared, never inferred, so a reader fails fast on a changed
-export instead of silently retyping a column.
+Schemas are declared, never inferred, so no column is silently retyped, and a
+reader raises an error if a file lacks a declared column.
 """
 
 from __future__ import annotations
@@ -50,16 +50,23 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    found = set(spark.read.parquet(path).columns)
+    if missing := [name for name in schema.names if name not in found]:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_shop_events(spark: SparkSession, path: str) -> DataFrame:
     """The main event log."""
-    return spark.read.schema(RAW_EVENT_SCHEMA).parquet(path)
+    return _read(spark, path, RAW_EVENT_SCHEMA)
 
 
 def read_late_events(spark: SparkSession, path: str) -> DataFrame:
     """Rows delivered after the main export, with their delivery batch."""
-    return spark.read.schema(LATE_EVENT_SCHEMA).parquet(path)
+    return _read(spark, path, LATE_EVENT_SCHEMA)
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of exported CSV files."""
-    return spark.read.schema(CSV_LINE_SCHEMA).parquet(path)
+    return _read(spark, path, CSV_LINE_SCHEMA)

@@ -19,13 +19,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from clickstar.functions.exprs import is_type
 from clickstar.operators.clean import is_sale, sales_events, valid_event
 from clickstar.operators.late import LATE_COLUMNS, late_additions
-from clickstar.sources.tables import LATE_EVENT_SCHEMA, RAW_EVENT_COLUMNS
+from clickstar.sources.tables import LATE_EVENT_SCHEMA, RAW_EVENT_COLUMNS, RAW_EVENT_SCHEMA
 
 
 def delivery_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
@@ -38,12 +39,18 @@ def delivery_stream(spark: SparkSession, folder: str, file_glob: str = "*.parque
     )
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+_INGESTED_SCHEMA = T.StructType(
+    [T.StructField("batch_no", T.LongType()), *RAW_EVENT_SCHEMA.fields, T.StructField("epoch", T.LongType())]
+)
+
+
+def ingested_rows(spark: SparkSession, sink: str) -> DataFrame:
+    """What `ingest_late_stream` has added to the table at `sink`; no rows if it has added none."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(_INGESTED_SCHEMA).parquet(sink)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], _INGESTED_SCHEMA)
         raise
 
 
@@ -56,10 +63,8 @@ def ingest_late_stream(stream: DataFrame, log: DataFrame, sink: str, checkpoint:
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        known = log
-        earlier = _read_or_none(spark, sink)
-        if earlier is not None:
-            known = known.unionByName(earlier.where(F.col("epoch") < epoch_id).select(*RAW_EVENT_COLUMNS))
+        earlier = ingested_rows(spark, sink).where(F.col("epoch") < epoch_id)
+        known = log.unionByName(earlier.select(*RAW_EVENT_COLUMNS))
         added = late_additions(known, batch).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
         (
             added.write.mode("overwrite")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickstar.operators.clean import clean_events
 from clickstar.operators.late import LATE_COLUMNS, late_additions
+from clickstar.plans import jobs
 from clickstar.plans.incremental import IncrementalWarehouse
 from clickstar.sources.store import new_run_dir
 from clickstar.sources.tables import LATE_EVENT_SCHEMA, RAW_EVENT_SCHEMA, read_late_events, read_shop_events, table_path
@@ -19,6 +20,7 @@ from clickstar.streaming.deliveries import (
     batch_totals_stream,
     delivery_stream,
     ingest_late_stream,
+    ingested_rows,
     monthly_sales_stream,
     running_totals,
 )
@@ -105,7 +107,7 @@ def test_incremental_warehouse(spark, tables, expected):
     batches = sorted(r.batch_no for r in late.select("batch_no").distinct().collect())
     cut = batches[len(batches) // 3]
     # A stopped run: its load folder was written but never committed.
-    wh._write(late.limit(5).select(*LATE_COLUMNS), "late_rows", 1)
+    wh._write(late.limit(5).select(*LATE_COLUMNS), "late_rows", "1-stopped")
     added = _rows(wh.load_late(late, through_batch=cut)) + _rows(wh.load_late(late))
     assert added == expected
     assert wh.last_batch() == batches[-1]
@@ -122,6 +124,34 @@ def test_incremental_warehouse(spark, tables, expected):
     assert ids == list(range(1, len(ids) + 1)) and len(ids) >= fact_before
 
 
+def test_loads_that_add_nothing_are_committed(spark, tables):
+    """Some batches hold re-deliveries alone; the warehouse and the stream take them like any other."""
+    _, shop, late = tables
+    again = shop.where("event_time is not null").limit(20).select(F.lit(3).cast("long").alias("batch_no"), F.lit(None).cast("timestamp_ntz").alias("received_at"), "*")
+    wh = IncrementalWarehouse(spark, new_run_dir(spark, "test-redelivered"))
+    wh.initialize(shop)
+    assert wh.table("late_rows").count() == 0
+    assert wh.load_late(again).count() == 0
+    assert wh.last_batch() == 3
+    later = late.where(F.col("batch_no") > 3)
+    added = _rows(wh.load_late(later))
+    assert added == _rows(wh.table("late_rows")) == _rows(late_additions(shop, later))
+    assert wh.table("clean_events").count() == shop.count() + sum(added.values())
+
+    run = new_run_dir(spark, "test-redelivered-stream")
+    again.write.parquet(f"{run}/landing")
+    ingest_late_stream(delivery_stream(spark, f"{run}/landing"), shop, f"{run}/log", f"{run}/checkpoint").awaitTermination()
+    assert ingested_rows(spark, f"{run}/log").count() == 0
+
+
+def test_registered_load_resumes(spark, tables, expected):
+    source, *_ = tables
+    assert _rows(jobs.late_delivery_merge(spark, source)) == expected
+    assert _rows(jobs.late_delivery_merge(spark, source)) == expected
+    assert _rows(jobs.stream_event_ingest(spark, source)) == expected
+    assert _rows(jobs.stream_event_ingest(spark, source)) == expected
+
+
 def _deliveries(folder, source, bounds):
     """Write late rows into delivery files, one per range of batches (files made for the test)."""
     con = duckdb.connect()
