@@ -85,16 +85,29 @@ def dq_unique_keys(star: Star) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def unmatched(fact: DataFrame, dim: DataFrame, column: str) -> DataFrame:
+    """One row: `orphans`, fact rows whose key is in no dimension row, and `missing`, those of them that have a key.
+
+    Rows are counted per key before the join, so a key that very many rows
+    share is one row there, and both figures come from a single join.
+    """
+    counts = fact.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    lost = counts.join(dim.select(column), column, "left_anti")
+    total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("bigint")
+    return lost.agg(
+        total(F.col("n")).alias("orphans"), total(F.when(F.col(column).isNotNull(), F.col("n"))).alias("missing")
+    )
+
+
 def dq_foreign_keys(star: Star) -> DataFrame:
     """Five rows (constraint_name, violations): non-NULL fact keys missing from their dimension."""
     tables = star.tables()
-    parts = []
-    for name, fact_col, dim, dim_col in FOREIGN_KEYS:
-        keys = tables[dim].select(F.col(dim_col).alias(fact_col))
-        missing = star.fact_sales.where(F.col(fact_col).isNotNull()).join(keys, fact_col, "left_anti")
-        parts.append(missing.agg(F.count(F.lit(1)).alias("violations")).select(
-            F.lit(name).alias("constraint_name"), "violations"
-        ))
+    parts = [
+        unmatched(star.fact_sales, tables[dim], column).select(
+            F.lit(name).alias("constraint_name"), F.col("missing").alias("violations")
+        )
+        for name, column, dim, _ in FOREIGN_KEYS
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -108,8 +121,7 @@ def dq_null_counts(fact: DataFrame) -> DataFrame:
 
 def dq_orphans(fact: DataFrame, dim: DataFrame, column: str) -> DataFrame:
     """One row, `orphans`: fact rows whose key matches no dimension row; a NULL key is an orphan."""
-    keys = dim.select(column)
-    return fact.select(column).join(keys, column, "left_anti").agg(F.count(F.lit(1)).alias("orphans"))
+    return unmatched(fact, dim, column).select("orphans")
 
 
 def dq_orphan(star: Star, which: str) -> DataFrame:
@@ -129,7 +141,6 @@ def warehouse_audit(star: Star) -> DataFrame:
         F.concat(F.lit("unique:"), F.col("table_name"), F.lit(":"), F.col("key_name")).alias("check_name"),
         "violations",
     )
-    foreign = dq_foreign_keys(star).select(F.col("constraint_name").alias("check_name"), "violations")
     counts = dq_null_counts(star.fact_sales)
     nulls = counts.select(
         F.inline(
@@ -141,14 +152,21 @@ def warehouse_audit(star: Star) -> DataFrame:
             )
         )
     )
-    orphans = [
-        dq_orphan(star, which).select(F.lit(f"orphan:{which}").alias("check_name"), F.col("orphans").alias("violations"))
-        for which in ORPHAN_CHECKS
+    keys = [
+        unmatched(star.fact_sales, star.tables()[dim], column).select(
+            F.inline(
+                F.array(
+                    F.struct(F.lit(constraint).alias("check_name"), F.col("missing").alias("violations")),
+                    F.struct(F.lit(f"orphan:{which}").alias("check_name"), F.col("orphans").alias("violations")),
+                )
+            )
+        )
+        for (constraint, *_), (which, (column, dim)) in zip(FOREIGN_KEYS, ORPHAN_CHECKS.items(), strict=True)
     ]
     null_rows = dq_null_key_rows(star.fact_sales).agg(
         F.lit("null_key_rows").alias("check_name"), F.count(F.lit(1)).alias("violations")
     )
-    return reduce(DataFrame.unionByName, [unique, foreign, nulls, *orphans, null_rows])
+    return reduce(DataFrame.unionByName, [unique, nulls, *keys, null_rows])
 
 
 def audit_passed(report: DataFrame) -> DataFrame:

@@ -1,17 +1,16 @@
 """The dashboard refresh: every figure and table from one shared star.
 
-The star is built once; its fact is joined back to the date, product and
-category dimensions once, and that denormalized sales view is stored, so
-all sixteen dashboard jobs read one stored table (plus the clean log for
-view-based rates) instead of each re-running the joins.
+The star is built once, and the sales rows of its clean log, which are those of
+its fact with natural columns, are stored.  All sixteen dashboard jobs read
+that table, or the clean log for rates that count views.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from clickstar.operators import behavior, dashboard, products, revenue, trends
+from clickstar.operators.clean import sales_frame
 from clickstar.operators.star import Star
 from clickstar.plans.warehouse import row_counts
 from clickstar.sources.store import TableStore
@@ -36,26 +35,6 @@ DASHBOARD_TABLES = (
 )
 
 
-def sales_from_star(star: Star) -> DataFrame:
-    """The fact's rows with natural columns back: the sales frame the questions read."""
-    fact = star.fact_sales
-    return (
-        fact.join(star.dim_date.select("date_id", F.col("full_date").alias("event_date")), "date_id")
-        .join(star.dim_products.select("product_key", "product_id", "brand"), "product_key")
-        .join(star.dim_category.select("category_id", "category_code"), "category_id")
-        .select(
-            "user_id",
-            "product_id",
-            "brand",
-            "price",
-            "category_code",
-            "session_id",
-            "event_date",
-            "event_type",
-        )
-    )
-
-
 def dashboard_tables(clean: DataFrame, sales: DataFrame, categories: DataFrame) -> dict[str, DataFrame]:
     """Every dashboard job over one clean log and its sales frame."""
     counts = revenue.sales_counts(sales)
@@ -81,7 +60,7 @@ def dashboard_tables(clean: DataFrame, sales: DataFrame, categories: DataFrame)
 
 def refresh_dashboard(star: Star, store: TableStore) -> DataFrame:
     """Compute and store every dashboard table; returns (table_name, row_count)."""
-    sales = store.write(sales_from_star(star), "dashboard_sales")
+    sales = store.write(sales_frame(star.clean_events), "dashboard_sales")
     tables = dashboard_tables(star.clean_events, sales, star.dim_category)
     for name in DASHBOARD_TABLES:
         store.write(tables[name], name)

@@ -3,7 +3,9 @@
 `source_dir` holds the shop's tables as Parquet files named after them
 (shop_events.parquet, late_events.parquet, event_csv_lines.parquet).  Jobs
 that store tables write them under a fresh folder in the cluster's shared
-folder (`spark.checkpoint.dir`) and return what they stored, read back.
+folder (`spark.checkpoint.dir`) and return what they stored, read back.  The
+warehouse and dashboard builds then publish that folder, and later jobs find
+the last build by `published(spark, "warehouse")` or `"dashboard"`.
 
 Questions read the clean log's natural columns directly: the sales rows are
 exactly the rows the sales fact keeps, so only questions that print a
@@ -24,7 +26,7 @@ from clickstar.plans import dashboard as dashboards
 from clickstar.plans import warehouse
 from clickstar.plans.incremental import IncrementalWarehouse
 from clickstar.sources.csv_lines import parse_csv_lines
-from clickstar.sources.store import TableStore, input_version, materialize, new_run_dir, shared_dir
+from clickstar.sources.store import TableStore, input_version, materialize, new_run_dir, publish, shared_dir
 from clickstar.sources.tables import read_csv_lines, read_late_events, read_shop_events, table_path
 from clickstar.streaming.deliveries import (
     batch_totals_stream,
@@ -304,7 +306,9 @@ def kpi_cards(spark: SparkSession, source_dir: str) -> DataFrame:
 def dashboard_build(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore(spark, new_run_dir(spark, "dashboard"))
     built = warehouse.build_warehouse(shop_clean(spark, source_dir), store)
-    return dashboards.refresh_dashboard(built, store)
+    counts = dashboards.refresh_dashboard(built, store)
+    publish(store, "dashboard")
+    return counts
 
 
 def dimensions_case_insensitive(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -317,6 +321,7 @@ def dimensions_case_insensitive(spark: SparkSession, source_dir: str) -> DataFra
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     store = TableStore(spark, new_run_dir(spark, "warehouse"))
     warehouse.build_warehouse(shop_clean(spark, source_dir), store)
+    publish(store, "warehouse")
     return warehouse.row_counts(store, Star.TABLES)
 
 

@@ -7,6 +7,7 @@ table or a lineage cut survives the loss of any executor.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +68,24 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+_PUBLISHED_SCHEMA = "published_at long, location string"
+
+
+def publish(store: "TableStore", name: str) -> None:
+    """Let `published(spark, name)` find the tables of `store` from now on, in place of an earlier build's.
+
+    The earlier tables are not touched, so whoever is reading them can finish.
+    """
+    row = store.spark.createDataFrame([(time.time_ns(), store.location)], _PUBLISHED_SCHEMA)
+    row.coalesce(1).write.mode("append").parquet(f"{shared_dir(store.spark)}/clickstar/published/{name}")
+
+
+def published(spark: SparkSession, name: str) -> "TableStore":
+    """The tables last published under `name`."""
+    builds = spark.read.schema(_PUBLISHED_SCHEMA).parquet(f"{shared_dir(spark)}/clickstar/published/{name}")
+    return TableStore(spark, builds.agg(F.max_by("location", "published_at")).first()[0])
+
+
 class TableStore:
     """A folder of named Parquet tables.
 

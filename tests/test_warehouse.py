@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import dataclasses
 from collections import Counter
 
+import pytest
+
 from clickstar.operators.clean import clean_events
 from clickstar.operators.collation import dimensions_case_insensitive
 from clickstar.operators import revenue, trends
 from clickstar.operators.clean import sales_frame
 from clickstar.operators.star import Star
-from clickstar.plans import warehouse
+from clickstar.plans import jobs, warehouse
+from clickstar.plans.dashboard import DASHBOARD_TABLES
 from clickstar.plans.jobs import shop_clean
-from clickstar.sources.store import TableStore, new_run_dir
+from clickstar.sources.store import TableStore, new_run_dir, published
 from tests.conftest import data_dir
 from tests.edge_log import edge_log
 
@@ -86,3 +90,60 @@ def test_case_insensitive_dimensions(spark):
     assert brands == [(1, None, 0), (2, " cafe", 1), (3, "Bolt", 1), (4, "CAFÉ", 4)]
     codes = [(r.key, r.value, r.variants) for r in dims if r.dimension == "category"]
     assert codes == [(1, "A.B", 2)]
+
+
+def test_same_rows_with_another_column_name(spark):
+    a = spark.createDataFrame([(1,), (2,)], "k int")
+    r = warehouse.same_rows(a, a.toDF("other")).first()
+    assert (r.rows_written, r.rows_read, r.same) == (2, 2, False)
+
+
+def test_a_later_build_takes_the_place_of_the_first(spark):
+    for sf in ("sf0.001", "odd"):
+        counts = {r.table_name: r.row_count for r in jobs.warehouse_build(spark, data_dir(sf)).collect()}
+        assert published(spark, "warehouse").read("fact_sales").count() == counts["fact_sales"]
+
+
+def test_dashboard_tables_equal_the_questions(spark):
+    source = data_dir("sf0.001")
+    counts = {r.table_name: r.row_count for r in jobs.dashboard_build(spark, source).collect()}
+    assert set(counts) == set(DASHBOARD_TABLES)
+    stored = published(spark, "dashboard")
+    for name in DASHBOARD_TABLES:
+        assert _multiset(stored.read(name)) == _multiset(getattr(jobs, name)(spark, source)), name
+
+
+def test_csv_warehouse_holds_the_parsed_events(spark):
+    source = data_dir("sf0.001")
+    counts = {r.table_name: r.row_count for r in jobs.csv_warehouse_build(spark, source).collect()}
+    events = jobs.csv_ingest(spark, source)
+    assert counts["raw_events"] == events.count() and counts["rejected_lines"] > 0
+    assert counts["clean_events"] == clean_events(events).count()
+
+
+def test_audits_follow_a_changed_log(spark, tmp_path):
+    log = spark.read.parquet(f"{data_dir('sf0.001')}/shop_events.parquet")
+    for k, rows in enumerate((log, log.where("user_id % 2 = 0"))):
+        (tmp_path / "shop_events.parquet").mkdir(exist_ok=True)
+        rows.write.mode("append" if k == 0 else "overwrite").parquet(str(tmp_path / "shop_events.parquet"))
+        spark.catalog.refreshByPath(str(tmp_path / "shop_events.parquet"))
+        total = jobs.dq_null_counts(spark, str(tmp_path)).first().total_rows
+        assert total == jobs.shop_sales(spark, str(tmp_path)).count()
+
+
+def test_a_missing_column_is_named(spark, tmp_path):
+    spark.read.parquet(f"{data_dir('sf0.001')}/shop_events.parquet").withColumnRenamed("user_id", "uid").write.parquet(str(tmp_path / "shop_events.parquet"))
+    with pytest.raises(ValueError, match="user_id"):
+        jobs.clean_events(spark, str(tmp_path))
+
+
+def test_audit_report_and_flag_are_stored(spark):
+    built = jobs.built_star(spark, data_dir("sf0.001"))
+    store = TableStore(spark, new_run_dir(spark, "test-audit"))
+    warehouse.run_audit(built, store, strict=True)
+    assert store.read("audit_status").first().passed
+    damaged = dataclasses.replace(built, dim_users=built.dim_users.limit(3))
+    with pytest.raises(warehouse.AuditFailed):
+        warehouse.run_audit(damaged, store, strict=True)
+    assert not store.read("audit_status").first().passed
+    assert store.read("audit_report").where("violations > 0").count() == 2
