@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickstar.operators import behavior, collation, dashboard, products, quality, returns, revenue, star, trends
+from clickstar.operators import behavior, collation, customers, dashboard, products, quality, returns, revenue, star, trends
 from clickstar.operators.clean import clean_events as clean_rule
 from clickstar.operators.clean import clean_events_strict as strict_rule
 from clickstar.operators.clean import sales_frame
@@ -217,6 +217,14 @@ def sessions_per_user(spark: SparkSession, source_dir: str) -> DataFrame:
     return behavior.sessions_per_user(shop_clean(spark, source_dir))
 
 
+def abandoned_carts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.abandoned_carts(shop_clean(spark, source_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers.customer_rfm_scores(shop_sales(spark, source_dir))
+
+
 def session_conversion(spark: SparkSession, source_dir: str) -> DataFrame:
     return behavior.session_conversion(shop_clean(spark, source_dir))
 
