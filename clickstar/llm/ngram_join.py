@@ -1,8 +1,9 @@
 """N-gram Jaccard join: which documents share nearly all of their word n-grams.
 
 A document's set holds its distinct word n-grams.  Two documents are linked
-when their sets' Jaccard similarity reaches a threshold.  The join is exact and
-runs in four steps:
+when their sets' Jaccard similarity reaches a threshold.  Every link is checked
+exactly, and the chance to miss one is negligible (see 2).  The join runs in
+four steps:
 
 1. Documents with equal sets fold into one entry, so copies cost nothing later.
 2. Candidates.  Every set is sorted in one global order and gives a few keys,
