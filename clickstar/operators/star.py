@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from clickstar.functions.exprs import SALE_TYPES, day_name, sunday_week
 from clickstar.operators.clean import sales_events
 from clickstar.operators.keys import with_surrogate_key
+from clickstar.sources.store import materialize
 
 PRODUCT_COLUMNS = ("product_id", "brand", "price")
 FACT_COLUMNS = (
@@ -52,10 +53,11 @@ def dim_products(clean: DataFrame) -> DataFrame:
 def dim_category(clean: DataFrame) -> DataFrame:
     """One row per distinct category code, NULL included; a new surrogate category_id.
 
-    The log's own category_id is not used.
+    The log's own category_id is not used.  The table is stored, so that Spark
+    knows its size and can broadcast it to the log instead of shuffling the log.
     """
     codes = clean.select("category_code").distinct()
-    return with_surrogate_key(codes, ["category_code"], "category_id", single_task=True)
+    return materialize(with_surrogate_key(codes, ["category_code"], "category_id", single_task=True), "dim_category")
 
 
 def dim_sessions(clean: DataFrame) -> DataFrame:
@@ -95,7 +97,10 @@ def resolve_sales(
     dates: DataFrame,
     event_types: tuple[str, ...] = SALE_TYPES,
 ) -> DataFrame:
-    """Sales rows of `event_types` resolved to dimension keys, before sales_id."""
+    """Sales rows of `event_types` resolved to dimension keys, before sales_id.
+
+    Dates are broadcast: they are at most one row per calendar day.
+    """
     sales = sales_events(clean, event_types).select(
         "user_id",
         *PRODUCT_COLUMNS,
@@ -107,7 +112,7 @@ def resolve_sales(
     return (
         sales.join(products.select("product_key", *PRODUCT_COLUMNS), list(PRODUCT_COLUMNS))
         .join(categories.select("category_id", "category_code"), "category_code")
-        .join(dates.select("date_id", "full_date"), "full_date")
+        .join(F.broadcast(dates.select("date_id", "full_date")), "full_date")
         .select(*FACT_ORDER)
     )
 

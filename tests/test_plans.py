@@ -7,6 +7,7 @@ import io
 
 import pytest
 
+from clickstar.operators import star
 from clickstar.plans import jobs
 from tests.conftest import data_dir
 
@@ -61,3 +62,12 @@ def test_gap_mean_needs_no_window(spark):
 def test_top_n_avoids_a_full_sort(spark):
     text = plan(jobs.top_spenders(spark, data_dir("sf0.001")))
     assert "TakeOrderedAndProject" in text
+
+
+def test_the_log_is_not_shuffled_by_date_or_category(spark):
+    clean = jobs.shop_clean(spark, data_dir("sf0.001"))
+    sales = star.resolve_sales(clean, star.dim_products(clean), star.dim_category(clean), star.dim_date(clean))
+    text = plan(sales)
+    joins = text[text.index("(1)") :].split("\n\n")
+    shuffled = [x for x in joins if "SortMergeJoin" in x and ("category_code" in x or "full_date" in x)]
+    assert "BroadcastHashJoin" in text and not shuffled
