@@ -42,6 +42,11 @@ def percent(num: Column | str, den: Column | str, scale: int = 2) -> Column:
     return exact_ratio(F.lit(100) * _col(num), den, scale)
 
 
+def money_percent(part: Column | str, whole: Column | str, scale: int = 2) -> Column:
+    """100 * part / whole for amounts of money, exact and rounded half up; NULL where `whole` is 0 or NULL."""
+    return exact_ratio(F.lit(10_000) * _col(part), F.lit(100) * _col(whole), scale)
+
+
 def is_type(*types: str) -> Column:
     """True where event_type is exactly one of `types`."""
     if len(types) == 1:

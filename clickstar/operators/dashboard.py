@@ -5,30 +5,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.functions.exprs import is_type, top_n
-from clickstar.operators import behavior, products, revenue
+from clickstar.functions.exprs import exact_ratio, is_type, percent, top_n
+from clickstar.operators import products
 from clickstar.operators.behavior import _half_up
-from clickstar.operators.clean import CLEAN_SALES_SQL
+from clickstar.operators.clean import CLEAN_SALES_SQL, is_sale
 
 
 def kpi_cards(clean: DataFrame, sales: DataFrame) -> DataFrame:
     """One row: revenue, conversion, return rate, order value, top brand and top category.
 
-    Each figure is an aggregate of its own, attached as a scalar subquery, so
-    the row needs no join at all; the top brand and category come from
-    top-1 rankings (ties by binary order) and are NULL without purchases.
+    One pass over the log gives all counts and the revenue; the top brand and
+    category come from top-1 rankings (ties by binary order), attached as scalar
+    subqueries, and are NULL without purchases.
     """
-    buys = sales.where(is_type("purchase"))
+    bought = is_sale(("purchase",))
+    figures = clean.agg(
+        F.sum(F.when(bought, F.col("price"))).cast("decimal(20,2)").alias("total_revenue"),
+        F.count_distinct(F.when(bought, F.col("user_id"))).alias("buyers"),
+        *[F.count_if(is_type(t)).alias(t) for t in ("view", "purchase", "return")],
+    )
     top_category = top_n(
-        buys.groupBy("category_code").agg(F.sum("price").alias("rev")),
+        sales.where(is_type("purchase")).groupBy("category_code").agg(F.sum("price").alias("rev")),
         1,
         [F.col("rev").desc(), F.col("category_code").asc()],
     ).select("category_code")
-    return clean.sparkSession.range(1).select(
-        revenue.total_revenue(sales).scalar().alias("total_revenue"),
-        behavior.conversion_rate(clean).scalar().alias("conversion_rate"),
-        behavior.return_rate(clean).scalar().alias("return_rate"),
-        revenue.revenue_per_buyer(sales, scale=2).scalar().alias("avg_order_value"),
+    return figures.select(
+        "total_revenue",
+        percent("purchase", "view").alias("conversion_rate"),
+        percent("return", "purchase").alias("return_rate"),
+        exact_ratio("total_revenue", "buyers", 2).alias("avg_order_value"),
         products.top_brands(sales, 1).select("brand").scalar().alias("top_brand"),
         top_category.scalar().alias("top_category"),
     )

@@ -30,7 +30,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.operators.clean import valid_event
+from clickstar.functions.exprs import money_percent
+from clickstar.operators.behavior import _half_up
+from clickstar.operators.clean import sales_events, valid_event
 from clickstar.sources.tables import RAW_EVENT_COLUMNS
 
 LATE_COLUMNS = ("batch_no", *RAW_EVENT_COLUMNS)
@@ -71,6 +73,40 @@ def late_additions(log: DataFrame, late: DataFrame) -> DataFrame:
     return each.select("_first.batch_no", *[F.col("_row")[c].alias(c) for c in RAW_EVENT_COLUMNS])
 
 
+def late_revenue_restatement(log: DataFrame, late: DataFrame) -> DataFrame:
+    """Each month's purchase revenue as first reported from `log`, and after all deliveries of `late`.
+
+    Late purchases are those that `late_additions` would add; only purchases are
+    compared, as equal rows share their type.  last_batch is the last delivery
+    that changed the month.
+    """
+    reported = sales_events(log, ("purchase",))
+    added = late_additions(reported, sales_events(late, ("purchase",)))
+    both = reported.select("event_time", "price", F.lit(None).cast("long").alias("batch_no")).unionByName(
+        added.select("event_time", "price", "batch_no")
+    )
+    is_late = F.col("batch_no").isNotNull()
+    amount = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("price"))), F.lit(0)).cast("decimal(20,2)")
+    monthly = both.groupBy(F.year("event_time").alias("year"), F.month("event_time").alias("month")).agg(
+        F.count_if(~is_late).alias("reported_purchases"),
+        amount(~is_late).alias("reported_revenue"),
+        F.count_if(is_late).alias("late_purchases"),
+        amount(is_late).alias("late_revenue"),
+        F.max("batch_no").alias("last_batch"),
+    )
+    return monthly.select(
+        "year",
+        "month",
+        "reported_purchases",
+        "reported_revenue",
+        "late_purchases",
+        "late_revenue",
+        (F.col("reported_revenue") + F.col("late_revenue")).cast("decimal(20,2)").alias("restated_revenue"),
+        money_percent("late_revenue", "reported_revenue").alias("change_pct"),
+        "last_batch",
+    )
+
+
 _NINE = ", ".join(RAW_EVENT_COLUMNS)
 _SAME = " AND ".join(f"c.{c} IS NOT DISTINCT FROM f.{c}" for c in RAW_EVENT_COLUMNS)
 
@@ -90,3 +126,25 @@ WITH valid AS (
 SELECT batch_no, {_NINE} FROM firsts f
 WHERE batch_no = first_batch AND NOT EXISTS (SELECT 1 FROM clean c WHERE {_SAME})
 """
+
+LATE_REVENUE_RESTATEMENT_SQL = f"""
+WITH added AS ({LATE_DELIVERY_MERGE_SQL}), both_logs AS (
+  SELECT NULL AS batch_no, {_NINE} FROM shop_events UNION ALL SELECT batch_no, {_NINE} FROM added
+), monthly AS (
+  SELECT CAST(year(event_time) AS INT) AS year, CAST(month(event_time) AS INT) AS month,
+         count(*) FILTER (WHERE batch_no IS NULL) AS reported_purchases,
+         coalesce(sum(CAST(price * 100 AS BIGINT)) FILTER (WHERE batch_no IS NULL), 0) AS reported,
+         count(batch_no) AS late_purchases,
+         coalesce(sum(CAST(price * 100 AS BIGINT)) FILTER (WHERE batch_no IS NOT NULL), 0) AS late,
+         max(batch_no) AS last_batch
+  FROM both_logs
+  WHERE event_type = 'purchase' AND user_id IS NOT NULL AND product_id IS NOT NULL AND event_time IS NOT NULL
+    AND price IS NOT NULL AND brand IS NOT NULL AND category_code IS NOT NULL AND user_session IS NOT NULL
+  GROUP BY ALL
+)
+SELECT year, month, reported_purchases, CAST(reported / 100 AS DECIMAL(20,2)) AS reported_revenue,
+       late_purchases, CAST(late / 100 AS DECIMAL(20,2)) AS late_revenue,
+       CAST((reported + late) / 100 AS DECIMAL(20,2)) AS restated_revenue,
+       {_half_up("100 * late", "reported", 2)} AS change_pct, last_batch
+FROM monthly
+"""

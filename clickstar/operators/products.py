@@ -80,11 +80,18 @@ def top_products_by_avg_price(
     """Products (product, brand, price triples) with the highest mean purchase price.
 
     Only products with at least `min_purchases` purchase rows qualify; ties
-    break by product_key, the natural order of the triple.
+    break by product_key, the natural order of the triple.  `products` holds each
+    triple once: a winner's key is the number of triples up to its own, so no
+    other product needs to be numbered.
     """
     winners = top_n(_per_product(sales, min_purchases), n, [F.col("avg_sp").desc(), *_by_product_key()])
-    keyed = products.join(F.broadcast(winners), list(PRODUCT_COLUMNS))
-    return keyed.select("product_key", "brand", "nop", "avg_sp").orderBy(
+    triple = lambda row: F.struct(*[row[c] for c in PRODUCT_COLUMNS])  # NULLs compare as smallest
+    best = winners.agg(F.collect_list(F.struct(*winners.columns))).scalar()
+    upto = products.select(F.struct(*PRODUCT_COLUMNS).alias("product"), best.alias("best")).select(
+        F.explode(F.filter("best", lambda w: F.col("product") <= triple(w))).alias("winner")
+    )
+    keyed = upto.groupBy("winner").agg(F.count(F.lit(1)).alias("product_key"))
+    return keyed.select("product_key", "winner.brand", "winner.nop", "winner.avg_sp").orderBy(
         F.col("avg_sp").desc(), "product_key"
     )
 

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickstar.operators.clean import CLEAN_SALES_SQL
+from clickstar.functions.exprs import SALE_TYPES, is_type, money_percent
+from clickstar.operators.behavior import _half_up
+from clickstar.operators.clean import CLEAN_SALES_SQL, SALE_REQUIRED
 from clickstar.operators.star import Star
 
 # (table, key columns, primary?) for the six primary and four unique keys.
@@ -135,6 +137,21 @@ def dq_null_key_rows(fact: DataFrame) -> DataFrame:
     return fact.where(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in KEY_COLUMNS]))
 
 
+def sales_lost_to_nulls(clean: DataFrame) -> DataFrame:
+    """Purchases and returns by the attributes they lack, with the money they carry.
+
+    The sales fact keeps the rows that lack nothing (`missing` is empty) and
+    drops all others.  amount_pct is the share of the event type's money.
+    """
+    missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in SALE_REQUIRED])
+    lost = clean.where(is_type(*SALE_TYPES)).groupBy("event_type", missing.alias("missing")).agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.coalesce(F.sum("price"), F.lit(0)).cast("decimal(20,2)").alias("amount"),
+    )
+    total = F.sum("amount").over(Window.partitionBy("event_type"))
+    return lost.withColumn("amount_pct", money_percent(F.col("amount"), total))
+
+
 def warehouse_audit(star: Star) -> DataFrame:
     """Every check in one report: (check_name, violations); all 0 for a correct build."""
     unique = dq_unique_keys(star).select(
@@ -176,6 +193,19 @@ def audit_passed(report: DataFrame) -> DataFrame:
     )
 
 
+_MISSING = ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in SALE_REQUIRED)
+
+SALES_LOST_TO_NULLS_SQL = CLEAN_SALES_SQL + f"""
+, lost AS (
+  SELECT event_type, concat_ws(',', {_MISSING}) AS missing, count(*) AS row_count,
+         coalesce(sum(CAST(price * 100 AS BIGINT)), 0) AS cents
+  FROM clean WHERE event_type IN ('purchase', 'return') GROUP BY ALL
+)
+SELECT event_type, missing, row_count, CAST(cents / 100 AS DECIMAL(20,2)) AS amount,
+       {_half_up("100 * cents", "sum(cents) OVER (PARTITION BY event_type)", 2)} AS amount_pct
+FROM lost
+"""
+
 # What the audits return on a correct build, in SQL over the raw log: the
 # counts are zero by construction, and the fact holds exactly the sales rows.
 DQ_UNIQUE_KEYS_SQL = """

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstar.functions.exprs import is_type, percent, top_n
 from clickstar.operators.behavior import _half_up
-from clickstar.operators.clean import CLEAN_SALES_SQL
+from clickstar.operators.clean import CLEAN_SALES_SQL, sales_events
 from clickstar.operators.star import PRODUCT_COLUMNS
 
 
@@ -59,6 +59,32 @@ def high_value_low_return(
     return top_n(ranked, n, [F.col("purchase_total").desc(), F.col("user_id").asc()])
 
 
+def returns_traced_to_purchases(clean: DataFrame) -> DataFrame:
+    """Every return with the purchase it most likely reverses: the user's latest of that product until then.
+
+    paid_price is that purchase's price (the highest, if several share the
+    time), and days_kept counts calendar days.  Both and bought_at are NULL for
+    a return without an earlier purchase.  Repeated returns keep their rows.
+
+    Equal rows are counted before the window and written out after it, so that
+    repeats of one sale take no room in its task.
+    """
+    item = ["user_id", "product_id"]
+    sales = sales_events(clean).groupBy(*item, "event_time", "event_type", "price").agg(F.count(F.lit(1)).alias("copies"))
+    # In the order of types a purchase comes before a return of the same time.
+    until = Window.partitionBy(*item).orderBy("event_time", "event_type").rowsBetween(Window.unboundedPreceding, 0)
+    bought = F.max(F.when(is_type("purchase"), F.struct("event_time", "price"))).over(until)
+    traced = sales.withColumn("bought", bought).where(is_type("return"))
+    return traced.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(
+        *item,
+        F.col("event_time").alias("returned_at"),
+        F.col("price").alias("return_price"),
+        F.col("bought.event_time").alias("bought_at"),
+        F.col("bought.price").alias("paid_price"),
+        F.date_diff(F.to_date("event_time"), F.to_date("bought.event_time")).alias("days_kept"),
+    )
+
+
 def category_return_share(sales: DataFrame) -> DataFrame:
     """Per category code: purchase rows, return rows, and returns per hundred purchases.
 
@@ -101,6 +127,21 @@ WHERE purchase_total > 1000 AND (return_count = 0 OR 10 * return_count < purchas
 ORDER BY purchase_total DESC, user_id LIMIT 10
 """
 
+RETURNS_TRACED_TO_PURCHASES_SQL = CLEAN_SALES_SQL + """
+, timed AS (
+  SELECT * FROM clean
+  WHERE event_time IS NOT NULL AND price IS NOT NULL AND brand IS NOT NULL
+    AND category_code IS NOT NULL AND user_session IS NOT NULL
+), bought AS (
+  SELECT user_id, product_id, event_time, max(price) AS price FROM timed WHERE event_type = 'purchase' GROUP BY ALL
+)
+SELECT r.user_id, r.product_id, r.event_time AS returned_at, r.price AS return_price,
+       b.event_time AS bought_at, b.price AS paid_price,
+       CAST(CAST(r.event_time AS DATE) - CAST(b.event_time AS DATE) AS INT) AS days_kept
+FROM (SELECT * FROM timed WHERE event_type = 'return') r
+ASOF LEFT JOIN bought b ON r.user_id = b.user_id AND r.product_id = b.product_id AND r.event_time >= b.event_time
+"""
+
 CATEGORY_RETURN_SHARE_SQL = CLEAN_SALES_SQL + f"""
 SELECT category_code, CAST(p AS BIGINT) AS purchases, CAST(r AS BIGINT) AS returns,
        {_half_up("100 * r", "p", 2)} AS return_pct

@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickstar.operators import behavior, collation, customers, dashboard, products, quality, returns, revenue, star, trends
+from clickstar.operators import behavior, catalog, collation, customers, dashboard, products, quality, returns, revenue, star, trends
 from clickstar.operators.clean import clean_events as clean_rule
 from clickstar.operators.clean import clean_events_strict as strict_rule
 from clickstar.operators.clean import sales_frame
 from clickstar.operators.late import LATE_COLUMNS
+from clickstar.operators.late import late_revenue_restatement as restate_revenue
 from clickstar.operators.star import Star
 from clickstar.plans import dashboard as dashboards
 from clickstar.plans import warehouse
@@ -141,7 +142,7 @@ def top_brands(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def top_products_by_avg_price(spark: SparkSession, source_dir: str) -> DataFrame:
     clean = shop_clean(spark, source_dir)
-    return products.top_products_by_avg_price(sales_frame(clean), star.dim_products(clean))
+    return products.top_products_by_avg_price(sales_frame(clean), clean.select(*star.PRODUCT_COLUMNS).distinct())
 
 
 def top_products_by_unit_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -323,6 +324,26 @@ def dimensions_case_insensitive(spark: SparkSession, source_dir: str) -> DataFra
     return collation.dimensions_case_insensitive(shop_clean(spark, source_dir))
 
 
+def product_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.product_price_history(shop_clean(spark, source_dir))
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.products_bought_together(shop_clean(spark, source_dir))
+
+
+def category_tree_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalog.category_tree_sales(shop_clean(spark, source_dir))
+
+
+def returns_traced_to_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    return returns.returns_traced_to_purchases(shop_clean(spark, source_dir))
+
+
+def sales_lost_to_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.sales_lost_to_nulls(shop_clean(spark, source_dir))
+
+
 # Whole builds and audits ----------------------------------------------------
 
 
@@ -434,6 +455,10 @@ def late_delivery_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.table("late_rows")
 
 
+def late_revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    return restate_revenue(shop_clean(spark, source_dir), read_late_events(spark, table_path(source_dir, "late_events")))
+
+
 def stream_event_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Take up the deliveries that no earlier run has seen; returns what all runs have added."""
     run = _lasting_dir(spark, source_dir, "stream-ingest")
