@@ -148,3 +148,39 @@ SELECT year, month, reported_purchases, CAST(reported / 100 AS DECIMAL(20,2)) AS
        {_half_up("100 * late", "reported", 2)} AS change_pct, last_batch
 FROM monthly
 """
+
+_KNOWN = {
+    "new_users": ("user_id",),
+    "new_products": ("product_id", "brand", "price"),
+    "new_categories": ("category_code",),
+    "new_sessions": ("user_session",),
+    "new_dates": ("CAST(event_time AS DATE)",),
+}
+_FIRST_BATCHES = ", ".join(
+    f"{name} AS (SELECT batch_no, count(*) AS n FROM (SELECT min(batch_no) AS batch_no FROM everything "
+    f"{'WHERE user_session IS NOT NULL ' if name == 'new_sessions' else ''}GROUP BY {', '.join(cols)}) GROUP BY batch_no)"
+    for name, cols in _KNOWN.items()
+)
+
+# What each late batch brings when the log (batch -1 here) is loaded first.
+WAREHOUSE_BATCH_LOADS_SQL = f"""
+WITH added AS ({LATE_DELIVERY_MERGE_SQL}), everything AS (
+  SELECT -1 AS batch_no, {_NINE} FROM shop_events
+  WHERE event_type IN ('view', 'cart', 'purchase', 'return') AND user_id IS NOT NULL AND product_id IS NOT NULL
+  UNION ALL SELECT * FROM added
+), {_FIRST_BATCHES}, received AS (
+  SELECT batch_no, count(*) AS received_rows,
+         count(*) FILTER (WHERE event_type IN ('view', 'cart', 'purchase', 'return')
+                          AND user_id IS NOT NULL AND product_id IS NOT NULL) AS clean_rows
+  FROM late_events GROUP BY batch_no
+), kept AS (
+  SELECT batch_no, count(*) AS added_rows,
+         count(*) FILTER (WHERE event_type IN ('purchase', 'return') AND event_time IS NOT NULL AND price IS NOT NULL
+                          AND brand IS NOT NULL AND category_code IS NOT NULL AND user_session IS NOT NULL) AS new_sales
+  FROM added GROUP BY batch_no
+)
+SELECT batch_no, received_rows, received_rows - clean_rows AS rejected_rows,
+       clean_rows - coalesce(added_rows, 0) AS redelivered_rows, coalesce(added_rows, 0) AS added_rows,
+       {", ".join(f"coalesce({name}.n, 0) AS {name}" for name in _KNOWN)}, coalesce(new_sales, 0) AS new_sales
+FROM received LEFT JOIN kept USING (batch_no) {" ".join(f"LEFT JOIN {name} USING (batch_no)" for name in _KNOWN)}
+"""

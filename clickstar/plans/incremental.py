@@ -18,12 +18,14 @@ A load:
    key; adds new sessions;
 4. resolves the new sales against the extended dimensions and numbers them
    after the existing maximum sales_id;
-5. commits, recording the last loaded batch.
+5. records what each of its batches brought (`batch_loads`);
+6. commits, recording the last loaded batch.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,10 +33,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickstar.operators import star as st
+from clickstar.operators.clean import is_sale, valid_event
 from clickstar.operators.late import LATE_COLUMNS, late_additions
 from clickstar.operators.keys import with_surrogate_key
 from clickstar.plans.warehouse import build_warehouse
-from clickstar.sources.store import TableStore
+from clickstar.sources.store import TableStore, materialize
 from clickstar.sources.tables import RAW_EVENT_COLUMNS, RAW_EVENT_SCHEMA
 
 _LOG_SCHEMA = T.StructType(
@@ -58,6 +61,47 @@ _KEYED_DIMENSIONS = (
     ("dim_category", ("category_code",), "category_id", True),
 )
 
+# Dimension and the figure of a batch that counts its new members.
+_NEW_MEMBERS = {
+    "dim_users": "new_users",
+    "dim_products": "new_products",
+    "dim_category": "new_categories",
+    "dim_sessions": "new_sessions",
+    "dim_date": "new_dates",
+}
+
+_BATCH_COLUMNS = (
+    *("batch_no", "received_rows", "rejected_rows", "redelivered_rows", "added_rows"),
+    *_NEW_MEMBERS.values(),
+    "new_sales",
+)
+_BATCH_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in _BATCH_COLUMNS])
+
+# Tables that the main export leaves without rows.
+_LATE_ONLY = {"late_rows": _LATE_SCHEMA, "batch_loads": _BATCH_SCHEMA}
+
+
+def _first_seen(added: DataFrame, old: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Members (`cols`) of the added rows that `old` lacks, each with the first batch that has it."""
+    fresh = added.groupBy(*cols).agg(F.min("batch_no").alias("batch_no"))
+    same = reduce(lambda a, b: a & b, [fresh[c].eqNullSafe(old[c]) for c in cols])
+    return materialize(fresh.join(old, same, "left_anti"), "first-seen")
+
+
+def _per_batch(members: DataFrame, name: str) -> DataFrame:
+    return members.groupBy("batch_no").agg(F.count(F.lit(1)).alias(name))
+
+
+def _batch_figures(late: DataFrame, news: list[DataFrame]) -> DataFrame:
+    """One row per batch of `late`: what it delivered, and the figures of `news` (0 where they lack the batch)."""
+    valid = F.coalesce(valid_event(), F.lit(False))
+    received = late.groupBy("batch_no").agg(F.count(F.lit(1)).alias("received_rows"), F.count_if(~valid).alias("rejected_rows"))
+    parts = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [received, *news])
+    figures = [c for c in _BATCH_COLUMNS if c not in ("batch_no", "redelivered_rows")]
+    totals = parts.groupBy("batch_no").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in figures])
+    redelivered = F.col("received_rows") - F.col("rejected_rows") - F.col("added_rows")
+    return totals.withColumn("redelivered_rows", redelivered).select(*_BATCH_COLUMNS)
+
 
 class _LoadStore(TableStore):
     """The tables of one load, as a table store."""
@@ -136,10 +180,10 @@ class IncrementalWarehouse:
         paths = [self._load_path(name, f"{r['load_id']}-{r['run']}") for r in self._committed()]
         if not paths:
             raise RuntimeError(f"no committed load in {self.location}; run initialize first")
-        if name == "late_rows":
-            paths = paths[1:]  # the main export has none
+        if name in _LATE_ONLY:
+            paths = paths[1:]
             if not paths:
-                return self.spark.createDataFrame([], _LATE_SCHEMA)
+                return self.spark.createDataFrame([], _LATE_ONLY[name])
         if name == "clean_events":
             # load=<n>-<run>/event_date=<d>/ under one base, so partitions are discovered alike.
             reader = self.spark.read.schema(_DATED_LOG_SCHEMA).option("basePath", f"{self.location}/{name}")
@@ -189,29 +233,30 @@ class IncrementalWarehouse:
         added = self._write(late_additions(self.log_for(pending), pending), "late_rows", load)
         new_clean = self._write(added.select(*RAW_EVENT_COLUMNS), "clean_events", load)
 
+        news = [added.groupBy("batch_no").agg(F.count(F.lit(1)).alias("added_rows"), F.count_if(is_sale()).alias("new_sales"))]
         extended = {}
         for name, cols, key, small in _KEYED_DIMENSIONS:
             old = self.table(name)
-            fresh = new_clean.select(*cols).distinct()
-            same = reduce(lambda a, b: a & b, [fresh[c].eqNullSafe(old[c]) for c in cols])
-            fresh = fresh.join(old, same, "left_anti")
+            fresh = _first_seen(added.select("batch_no", *cols), old, cols)
             top = old.agg(F.coalesce(F.max(key), F.lit(0)).alias("m")).scalar()
-            keyed = with_surrogate_key(fresh, list(cols), key, name, single_task=small)
+            keyed = with_surrogate_key(fresh.select(*cols), list(cols), key, name, single_task=small)
             keyed = keyed.select((F.col(key) + top).alias(key), *cols)
             extended[name] = old.unionByName(self._write(keyed, name, load))
+            news.append(_per_batch(fresh, _NEW_MEMBERS[name]))
 
         old_dates = self.table("dim_date")
-        times = new_clean.select("event_time")
-        unseen = times.join(
-            old_dates, F.to_date(times["event_time"]).eqNullSafe(old_dates["full_date"]), "left_anti"
-        )
+        days = added.select("batch_no", F.to_date("event_time").alias("full_date"))
+        unseen = _first_seen(days, old_dates, ["full_date"])
         top_date = old_dates.agg(F.coalesce(F.max("date_id"), F.lit(0))).scalar()
-        new_dates = st.dim_date(unseen).withColumn("date_id", F.col("date_id") + top_date)
+        new_dates = st.dim_date(unseen.select(F.col("full_date").cast("timestamp_ntz").alias("event_time")))
+        new_dates = new_dates.withColumn("date_id", F.col("date_id") + top_date)
         extended["dim_date"] = old_dates.unionByName(self._write(new_dates, "dim_date", load))
 
-        old_sessions = self.table("dim_sessions")
-        sessions = st.dim_sessions(new_clean).join(old_sessions, "session_id", "left_anti")
-        self._write(sessions, "dim_sessions", load)
+        named = added.where(F.col("user_session").isNotNull()).select("batch_no", F.col("user_session").alias("session_id"))
+        sessions = _first_seen(named, self.table("dim_sessions"), ["session_id"])
+        self._write(sessions.select("session_id"), "dim_sessions", load)
+        news += [_per_batch(unseen, _NEW_MEMBERS["dim_date"]), _per_batch(sessions, _NEW_MEMBERS["dim_sessions"])]
+        self._write(_batch_figures(pending, news), "batch_loads", load)
 
         old_fact = self.table("fact_sales")
         top_sale = old_fact.agg(F.coalesce(F.max("sales_id"), F.lit(0))).scalar()

@@ -447,12 +447,22 @@ def _lasting_dir(spark: SparkSession, source_dir: str, label: str) -> str:
     return f"{shared_dir(spark)}/clickstar/{label}-{version}"
 
 
-def late_delivery_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the batches that no earlier run has loaded; returns what all loads have added."""
+def lasting_warehouse(spark: SparkSession, source_dir: str) -> IncrementalWarehouse:
+    """The warehouse of the main export, with the batches loaded that no earlier run has loaded."""
     wh = IncrementalWarehouse(spark, _lasting_dir(spark, source_dir, "incremental"))
     wh.initialize(shop_clean(spark, source_dir))
     wh.load_late(read_late_events(spark, table_path(source_dir, "late_events")))
-    return wh.table("late_rows")
+    return wh
+
+
+def late_delivery_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the late batches have added to the log."""
+    return lasting_warehouse(spark, source_dir).table("late_rows")
+
+
+def warehouse_batch_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each late batch brought to the log, the dimensions and the fact."""
+    return lasting_warehouse(spark, source_dir).table("batch_loads")
 
 
 def late_revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -98,7 +98,7 @@ def test_grouping_into_runs_does_not_matter(spark, tables, expected):
 
 
 def test_incremental_warehouse(spark, tables, expected):
-    _, shop, late = tables
+    source, shop, late = tables
     wh = IncrementalWarehouse(spark, new_run_dir(spark, "test-incremental"))
     wh.initialize(shop)
     before = {name: {tuple(r) for r in wh.table(name).collect()} for name in ("dim_users", "dim_products", "dim_category", "dim_date")}
@@ -109,6 +109,8 @@ def test_incremental_warehouse(spark, tables, expected):
     # A stopped run: its load folder was written but never committed.
     wh._write(late.limit(5).select(*LATE_COLUMNS), "late_rows", "1-stopped")
     added = _rows(wh.load_late(late, through_batch=cut)) + _rows(wh.load_late(late))
+    # However the batches are grouped into runs, the record of them is the same.
+    assert sorted(wh.table("batch_loads").collect()) == sorted(jobs.warehouse_batch_loads(spark, source).collect())
     assert added == expected
     assert wh.last_batch() == batches[-1]
     assert wh.load_late(late).count() == 0  # nothing new the second time
