@@ -58,6 +58,18 @@ def on_event_dates(log: DataFrame, rows: DataFrame) -> DataFrame:
     return log.join(F.broadcast(dates), F.to_date(log["event_time"]).eqNullSafe(dates["_date"]), "left_semi")
 
 
+def stored_on_dates(log: DataFrame, late: DataFrame) -> DataFrame:
+    """The rows of a stored `log`, partitioned by event_date, that could equal a clean row of `late`.
+
+    A semi join on the partition column lets Spark skip every date that `late`
+    does not touch, so a few days of the log are read instead of all of it.  Rows
+    without a time sit in a partition of their own, which is always read.
+    """
+    dates = clean_late(late).select(F.to_date("event_time").alias("event_date")).where(F.col("event_date").isNotNull())
+    on_dates = log.join(F.broadcast(dates.distinct()), "event_date", "left_semi")
+    return on_dates.unionByName(log.where(F.col("event_date").isNull())).select(*RAW_EVENT_COLUMNS)
+
+
 def late_additions(log: DataFrame, late: DataFrame) -> DataFrame:
     """Rows of `late` to add to the clean `log`: batch_no and the nine columns.
 

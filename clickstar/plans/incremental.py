@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from clickstar.operators import star as st
 from clickstar.operators.clean import is_sale, valid_event
-from clickstar.operators.late import LATE_COLUMNS, late_additions
+from clickstar.operators.late import late_additions, stored_on_dates
 from clickstar.operators.keys import with_surrogate_key
 from clickstar.plans.warehouse import build_warehouse
 from clickstar.sources.store import TableStore, materialize
@@ -193,19 +193,6 @@ class IncrementalWarehouse:
     def _write(self, df: DataFrame, name: str, load: str) -> DataFrame:
         return _LoadStore(self, load).write(df, name)
 
-    def log_for(self, late: DataFrame) -> DataFrame:
-        """The clean log rows that could equal a row of `late`: those on the same event dates.
-
-        A semi join on the log's date partitions lets dynamic partition
-        pruning skip every date the batch does not touch, so a load reads a
-        few days of the log instead of all of it.  Rows without a time sit in
-        their own partition, which is always read.
-        """
-        log = self.table("clean_events")
-        dates = late.select(F.to_date("event_time").alias("event_date")).where(F.col("event_date").isNotNull())
-        on_dates = log.join(dates.distinct(), "event_date", "left_semi")
-        return on_dates.unionByName(log.where(F.col("event_date").isNull())).select(*RAW_EVENT_COLUMNS)
-
     # Loads -------------------------------------------------------------------
 
     def initialize(self, clean: DataFrame, base_batch: int = -1) -> None:
@@ -230,7 +217,7 @@ class IncrementalWarehouse:
         if bounds["hi"] is None:
             return self.spark.createDataFrame([], _LATE_SCHEMA)
 
-        added = self._write(late_additions(self.log_for(pending), pending), "late_rows", load)
+        added = self._write(late_additions(stored_on_dates(self.table("clean_events"), pending), pending), "late_rows", load)
         new_clean = self._write(added.select(*RAW_EVENT_COLUMNS), "clean_events", load)
 
         news = [added.groupBy("batch_no").agg(F.count(F.lit(1)).alias("added_rows"), F.count_if(is_sale()).alias("new_sales"))]

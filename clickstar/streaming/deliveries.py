@@ -4,11 +4,12 @@ Deliveries land as Parquet files in a folder; the file source picks each new
 file up once, and the query's checkpoint (in the shared folder) records what
 was consumed, so a restarted query neither loses nor repeats a file.
 
-* `ingest_late_stream` appends each micro-batch's new events to a log table
-  through `foreachBatch`.  Each micro-batch writes only its own partition
-  (epoch=<id>) with dynamic overwrite and compares against the earlier
-  epochs only, so a micro-batch that is run again after a failure writes the
-  same rows again instead of adding them twice.
+* `ingest_late_stream` appends each micro-batch's new events to the clean log
+  through `foreachBatch`.  The log is partitioned by epoch and event date.  Each
+  micro-batch writes only partitions of its own epoch, with dynamic overwrite,
+  and compares its rows with the earlier epochs on the dates it touches, so a
+  micro-batch that is run again after a failure writes the same rows again
+  instead of adding them twice.
 * `monthly_sales_stream` and `batch_totals_stream` are streaming aggregates.
   Without a watermark, rows however late still update their month or batch;
   their state holds one row per month or per delivery batch, which the fixed
@@ -25,8 +26,8 @@ from pyspark.sql.utils import AnalysisException
 
 from clickstar.functions.exprs import is_type
 from clickstar.operators.clean import is_sale, sales_events, valid_event
-from clickstar.operators.late import LATE_COLUMNS, late_additions
-from clickstar.sources.tables import LATE_EVENT_SCHEMA, RAW_EVENT_COLUMNS, RAW_EVENT_SCHEMA
+from clickstar.operators.late import LATE_COLUMNS, late_additions, stored_on_dates
+from clickstar.sources.tables import LATE_EVENT_SCHEMA, RAW_EVENT_SCHEMA
 
 
 def delivery_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
@@ -39,39 +40,54 @@ def delivery_stream(spark: SparkSession, folder: str, file_glob: str = "*.parque
     )
 
 
-_INGESTED_SCHEMA = T.StructType(
-    [T.StructField("batch_no", T.LongType()), *RAW_EVENT_SCHEMA.fields, T.StructField("epoch", T.LongType())]
+_LOG_SCHEMA = T.StructType(
+    [
+        T.StructField("batch_no", T.LongType()),
+        *RAW_EVENT_SCHEMA.fields,
+        T.StructField("epoch", T.LongType()),
+        T.StructField("event_date", T.DateType()),
+    ]
 )
 
+#: The epoch of the main export's rows, which come before any delivery.
+_EXPORT = -1
 
-def ingested_rows(spark: SparkSession, sink: str) -> DataFrame:
-    """What `ingest_late_stream` has added to the table at `sink`; no rows if it has added none."""
+
+def streamed_log(spark: SparkSession, location: str) -> DataFrame:
+    """The clean log that `ingest_late_stream` keeps at `location`; no rows before the first delivery."""
     try:
-        return spark.read.schema(_INGESTED_SCHEMA).parquet(sink)
+        return spark.read.schema(_LOG_SCHEMA).parquet(location)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], _INGESTED_SCHEMA)
+            return spark.createDataFrame([], _LOG_SCHEMA)
         raise
 
 
-def ingest_late_stream(stream: DataFrame, log: DataFrame, sink: str, checkpoint: str, **trigger) -> StreamingQuery:
-    """Append the new events of each arriving delivery to the table at `sink`.
+def ingested_rows(spark: SparkSession, location: str) -> DataFrame:
+    """The rows that deliveries have added to the log at `location`."""
+    return streamed_log(spark, location).where(F.col("epoch") > _EXPORT)
+
+
+def _append(rows: DataFrame, epoch: int, location: str) -> None:
+    dated = rows.withColumns({"epoch": F.lit(epoch).cast("bigint"), "event_date": F.to_date("event_time")})
+    # Few files a date, while a busy date still splits over several tasks.
+    writer = dated.hint("rebalance", F.col("event_date")).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("epoch", "event_date").parquet(location)
+
+
+def ingest_late_stream(stream: DataFrame, export: DataFrame, location: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Append the new events of each arriving delivery to the clean log at `location`.
 
-    `log` is the clean log already loaded (the nine columns).  Rows written
-    carry batch_no, the nine columns and the micro-batch's epoch.
+    `export` is the clean log of the main export (the nine columns), which the
+    first micro-batch stores.  Rows of deliveries carry their batch_no.  The
+    checkpoint belongs to the log: keep or drop both together.
     """
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        earlier = ingested_rows(spark, sink).where(F.col("epoch") < epoch_id)
-        known = log.unionByName(earlier.select(*RAW_EVENT_COLUMNS))
-        added = late_additions(known, batch).withColumn("epoch", F.lit(epoch_id).cast("bigint"))
-        (
-            added.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch")
-            .parquet(sink)
-        )
+        if epoch_id == 0:
+            _append(export.withColumn("batch_no", F.lit(None).cast("bigint")), _EXPORT, location)
+        earlier = streamed_log(batch.sparkSession, location).where(F.col("epoch") < epoch_id)
+        _append(late_additions(stored_on_dates(earlier, batch), batch), epoch_id, location)
 
     writer = stream.select(*LATE_COLUMNS).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickstar.operators.clean import clean_events
-from clickstar.operators.late import LATE_COLUMNS, late_additions
+from clickstar.operators.late import LATE_COLUMNS, late_additions, stored_on_dates
 from clickstar.plans import jobs
 from clickstar.plans.incremental import IncrementalWarehouse
 from clickstar.sources.store import new_run_dir
@@ -23,8 +23,10 @@ from clickstar.streaming.deliveries import (
     ingested_rows,
     monthly_sales_stream,
     running_totals,
+    streamed_log,
 )
 from tests.conftest import data_dir
+from tests.test_plans import plan
 
 
 def _rows(df):
@@ -181,7 +183,20 @@ def test_stream_restart_neither_loses_nor_repeats(spark, tables, expected, tmp_p
     ingest_late_stream(delivery_stream(spark, str(landing)), shop, sink, checkpoint).awaitTermination()
     ingest_late_stream(delivery_stream(spark, str(landing)), shop, sink, checkpoint).awaitTermination()
 
-    assert _rows(spark.read.parquet(sink)) == expected
+    assert _rows(ingested_rows(spark, sink)) == expected
+    assert streamed_log(spark, sink).count() == shop.count() + sum(expected.values())
+
+
+def test_a_delivery_reads_only_the_dates_it_touches(spark, tables):
+    _, shop, late = tables
+    stored = f"{new_run_dir(spark, 'test-dated')}/log"
+    shop.withColumn("event_date", F.to_date("event_time")).write.partitionBy("event_date").parquet(stored)
+    batch = late.where(F.col("batch_no") == late.agg(F.min("batch_no")).first()[0])
+    log = stored_on_dates(spark.read.parquet(stored), batch)
+    assert "dynamicpruning" in plan(log)
+    dates = {r[0] for r in batch.select(F.to_date("event_time")).distinct().collect()} | {None}
+    assert {r[0] for r in log.select(F.to_date("event_time")).distinct().collect()} <= dates
+    assert _rows(late_additions(log, batch)) == _rows(late_additions(shop, batch))
 
 
 def test_streaming_aggregates(spark, tables):
