@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 from clickstar.llm.license_rules import find_licenses
 from tests.llm.plain import ODD_TEXTS
 
@@ -16,6 +18,76 @@ TEXTS = {
     "We talked about the MIT license and apache helicopters.": [],
 }
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE.
+"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+ENDORSE = """
+{}. Neither the name of {} nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
+ADVERTISING = """
+3. All advertising materials mentioning features or use of this software must
+   display the following acknowledgement:
+   This product includes software developed by Example Inc.
+"""
+#: The holders are made up.
+OWNER = "Copyright (c) 2020, Example Inc. All rights reserved.\n\n"
+FULL_TEXTS = {
+    f"MIT License\n\nCopyright (c) 2020 Jane Example\n\n{MIT}": ["MIT"],
+    OWNER + "\n".join(textwrap.fill(x, 50) for x in MIT.split("\n\n")): ["MIT"],
+    "/*\n" + textwrap.indent(OWNER + MIT, " * ", lambda _: True) + " */\nint main() {}": ["MIT"],
+    OWNER + BSD.format(""): ["BSD-2-Clause"],
+    OWNER + BSD.format(ENDORSE.format(3, "the copyright holder")): ["BSD-3-Clause"],
+    BSD.format(ENDORSE.format(3, "Example Inc.")): ["BSD-3-Clause"],
+    OWNER + BSD.format(ADVERTISING + ENDORSE.format(4, "the University")): ["BSD-4-Clause"],
+    f"{MIT}\n{BSD.format('')}\n{BSD.format(ENDORSE.format(3, 'the copyright holder'))}": ["BSD-2-Clause", "BSD-3-Clause", "MIT"],
+    "Some words.\nAll rights reserved.\nMore words.": ["LicenseRef-All-Rights-Reserved"],
+    f"{MIT}\nThe manual is not free. All rights reserved.": ["LicenseRef-All-Rights-Reserved", "MIT"],
+}
+
+
+def test_complete_texts(spark):
+    docs = spark.createDataFrame(list(enumerate(FULL_TEXTS)), "doc_id long, text string")
+    found = {x.doc_id: x.licenses for x in find_licenses(docs).collect()}
+    assert found == dict(enumerate(FULL_TEXTS.values()))
+
 
 def test_licenses(spark):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
