@@ -2,9 +2,10 @@
 
 Lines that many documents of one host share are menus, notices and other
 boilerplate.  Each document's normalised lines are hashed, the documents that
-hold a line are counted per host, lines above the limit are taken out, and a
-document that loses most of its words is rejected.  Rules that look at a single
-document come first.
+hold a line are counted per host, lines in too large a share of them are taken
+out, and a document that loses most of its words is rejected.  Copies of a text
+count as one document, so a text is no boilerplate for being copied.  Rules that
+look at a single document come first.
 """
 
 from __future__ import annotations
@@ -86,7 +87,8 @@ def _measures(text: str, host: str):
 
 def judge_documents(
     docs: DataFrame,
-    max_documents: int = 100,
+    max_share: float = 0.1,
+    max_documents: int = 5,
     max_removed: float = 0.5,
     min_words: int = 10,
     max_repeated: float = 0.2,
@@ -100,20 +102,29 @@ def judge_documents(
     (characters of `#*$%&|<>`), n_dup_lines (lines equal to an earlier one),
     n_repeat_words (words in five-word runs that the text repeats), base_failed
     (fewer than `min_words` words, or more than `max_repeated` of them repeated),
-    n_removed_words (words on lines that more than `max_documents` documents of
-    the host hold) and kept: not base_failed, and at most `max_removed` of the
-    words removed.  Lines compare by their words, A-Z as a-z.  Null and empty
-    texts have no words and fail.  Documents with a null host share one host.
+    n_removed_words (words on lines common to the host) and kept: not
+    base_failed, and at most `max_removed` of the words removed.  A line is
+    common if more than `max_share` of the host's different texts hold it, and
+    more than `max_documents` of them.  Lines compare by their words, A-Z as a-z.
+    Null and empty texts have no words and fail.  Documents with a null host
+    share one host.
     """
     kinds = {f.name: f.dataType.simpleString() for f in docs.schema}
-    measured = docs.select(key, host, text).mapInArrow(
+    measured = docs.select(key, host, F.xxhash64(text).alias("version"), text).mapInArrow(
         _measures(text, host),
-        f"`{key}` {kinds[key]}, `{host}` {kinds[host]}, {', '.join(c + ' long' for c in BASE)}, lines array<struct<line:long,words:int>>",
+        f"`{key}` {kinds[key]}, `{host}` {kinds[host]}, version long, {', '.join(c + ' long' for c in BASE)}, lines array<struct<line:long,words:int>>",
     )
     measured = materialize(measured.withColumn("row", F.monotonically_increasing_id()), "lines")
-    lines = measured.select("row", F.col(host).alias("host"), F.inline("lines"))
-    common = lines.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents)
-    common = light(materialize(common, "common-lines")).toDF("of_host", "of_line", "documents")
+    texts = measured.groupBy(F.col(host).alias("of_host"), "version").agg(F.min("row").alias("row"))
+    texts = materialize(texts, "texts")
+    sizes = light(materialize(texts.groupBy("of_host").agg(F.count("*").alias("size")), "hosts"))
+    listed = lambda rows: rows.select("row", F.col(host).alias("host"), F.inline("lines"))
+    common = listed(measured.join(light(texts.select("row")), "row", "left_semi")).groupBy("host", "line")
+    common = common.agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents)
+    common = common.join(sizes, F.col("host").eqNullSafe(F.col("of_host")))
+    common = common.where(F.col("documents") > F.lit(max_share).cast("decimal(9,6)") * F.col("size"))
+    common = light(materialize(common.select(F.col("host").alias("of_host"), F.col("line").alias("of_line")), "common-lines"))
+    lines = listed(measured)
     removed = lines.join(common, F.col("host").eqNullSafe(F.col("of_host")) & (F.col("line") == F.col("of_line")))
     removed = removed.groupBy("row").agg(F.sum("words").alias("n_removed_words"))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > F.lit(max_repeated).cast("decimal(9,6)") * F.col("n_words"))

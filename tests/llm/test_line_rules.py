@@ -39,5 +39,18 @@ def test_lines_common_to_a_host_are_taken_out(spark):
     assert removed[6] == (0, True)
 
 
+def test_the_limit_follows_the_number_of_different_texts(spark):
+    menu = "home news about us contact imprint privacy terms and conditions apply"  # made up
+    texts = made_up_texts(7, [15] * 240, 5000)
+    rows = [(f"{menu}\n{x}", "small") for x in texts[:20]]
+    rows += [(f"{menu}\n{x}" if k < 20 else x, "large") for k, x in enumerate(texts[20:])]
+    rows += [(texts[0], "copies")] * 150 + [(x, "copies") for x in texts[1:20]]
+    docs = spark.createDataFrame([(k, *x) for k, x in enumerate(rows)], "doc_id long, text string, source string")
+    found = [x.n_removed_words for x in judge_documents(docs).orderBy("doc_id").collect()]
+    assert found[:20] == [11] * 20  # on every page
+    assert found[20:240] == [0] * 220  # on one page in eleven
+    assert found[240:] == [0] * 169  # one text, however often it was copied
+
+
 def test_empty_table(spark):
     assert judge_documents(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
