@@ -91,7 +91,7 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def document_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rule measures of each document and whether it is kept, lines common to its source taken out."""
-    return judge_documents(_table(spark, source_dir, "documents"))
+    return judge_documents(_table(spark, source_dir, "documents")).drop("text")
 
 
 def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -39,6 +39,15 @@ def test_lines_common_to_a_host_are_taken_out(spark):
     assert removed[6] == (0, True)
 
 
+def test_texts_come_without_common_lines(spark):
+    menu = "home news about us contact"  # made up
+    own = made_up_texts(8, [12] * 12, 2000)
+    rows = [f"{menu}\n\n {a}\r\n{menu.upper()}  \n{b}\n" for a, b in zip(own[:6], own[6:], strict=True)] + [menu, f"{menu}\n{menu}", None, "", "\n\n"]
+    docs = spark.createDataFrame([(k, x, "a") for k, x in enumerate(rows)], "doc_id long, text string, source string")
+    found = [x.text for x in judge_documents(docs).orderBy("doc_id").collect()]
+    assert found == [f"\n {a}\r\n{b}\n" for a, b in zip(own[:6], own[6:], strict=True)] + ["", "", None, "", "\n\n"]
+
+
 def test_the_limit_follows_the_number_of_different_texts(spark):
     menu = "home news about us contact imprint privacy terms and conditions apply"  # made up
     texts = made_up_texts(7, [15] * 240, 5000)
