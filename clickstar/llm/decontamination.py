@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickstar.llm.tables import key_filter, light, may_hold
+from clickstar.llm.tables import key_filter, light, may_hold, own_columns, stored_rows
 from clickstar.llm.words import NOT_ALPHANUMERIC, WordRule, Words, grams, grams_at, sequence_key, slices, split_words
 from clickstar.sources.store import materialize
 
@@ -151,9 +151,10 @@ def benchmark_overlap(
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """Documents that share no window with a benchmark item; columns stay as they are.
+    """Rows whose text shares no window with a benchmark item; columns stay as they are.
 
-    Documents without words or without a doc_id stay.
+    Rows without words stay.  Each row is judged by its own text, whatever its doc_id.
     """
-    hit = benchmark_overlap(docs, items, window).where("n_hit > 0").select("doc_id").distinct()
-    return docs.join(light(materialize(hit, "contaminated")), "doc_id", "left_anti")
+    rows = stored_rows(docs, "text")
+    hit = benchmark_overlap(rows, items, window, key="id").where("n_hit > 0").select("id")
+    return rows.join(light(materialize(hit, "contaminated")), "id", "left_anti").select(*own_columns(docs, "text"))

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.llm.components import connected_components
-from clickstar.llm.tables import key_filter, light, may_hold
+from clickstar.llm.tables import key_filter, light, may_hold, own_columns, stored_rows
 from clickstar.llm.words import WHITESPACE, WordRule, Words, grams, mixed, sequence_key, slices, split_words
 from clickstar.sources.store import materialize
 
@@ -376,11 +376,13 @@ def similar_documents(
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one document of each component, the one with the smallest doc_id; columns stay as they are.
+    """Keep one row of each component, the one with the smallest doc_id; columns stay as they are.
 
-    Rows without a doc_id stay, as do documents without words.  Rows that repeat
-    a kept doc_id stay too.
+    A row without a doc_id is kept only if no row of its component has one.  Of
+    rows that repeat the smallest doc_id, one is kept.  Rows without words stay.
     """
-    found = similar_documents(docs, n, percent)
-    others = materialize(found.where("doc_id != component_id").select("doc_id").distinct(), "copies")
-    return docs.join(light(others), "doc_id", "left_anti")
+    rows = stored_rows(docs, "doc_id", "text")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id").alias("place")
+    found = similar_documents(rows.select(place, "text"), n, percent, key="place")
+    others = materialize(found.where("place != component_id").select("place.id"), "copies")
+    return rows.join(light(others), "id", "left_anti").select(*own_columns(docs, "doc_id", "text"))

@@ -7,6 +7,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickstar.sources.store import materialize
+
 #: A table of at most so many narrow rows is broadcast; a larger one is shuffled.
 BROADCAST_ROWS = 500_000
 
@@ -31,6 +33,11 @@ def own_columns(docs: DataFrame, *used: str, added: tuple[str, ...] = ()) -> lis
     return [*(F.col(now).alias(c) for c, now in names if c.lower() not in replaced), *added]
 
 
+def stored_rows(docs: DataFrame, *used: str) -> DataFrame:
+    """`numbered` rows, stored with an id of each row's own as `id`, so that an operator can drop single rows."""
+    return materialize(numbered(docs, *used).withColumn("id", F.monotonically_increasing_id()), "rows")
+
+
 #: A key filter has 2**27 bits (16 MB), whatever the number of keys.
 FILTER_BITS = 27
 

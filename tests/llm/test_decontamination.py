@@ -35,11 +35,11 @@ def test_generated_tables(spark, sf):
 
 def test_only_documents_with_passages_go(spark):
     item, clean = made_up_texts(4, [30, 50])
-    rows = [(1, f"{clean} {item}", 1), (2, clean, 2), (3, None, 3), (None, item, 4), (5, "", None)]
+    rows = [(1, f"{clean} {item}", 1), (None, item, 4), (1, clean, 6), (2, clean, 2), (3, None, 3), (None, clean, 7), (5, "", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_hit int")
     kept = drop_contaminated(docs, table(spark, [(1, item)], "item_id"))
     assert kept.columns == docs.columns
-    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[1:], key=str)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[2:], key=str)
 
 
 def test_empty_tables(spark):

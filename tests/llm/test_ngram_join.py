@@ -49,12 +49,14 @@ def test_blocks_of_a_large_cluster_find_the_same_links():
 
 
 def test_one_of_each_group_stays_with_all_columns(spark):
-    text, other = made_up_texts(5, [40, 40])
-    rows = [(2, text, "x", 1), (1, text.replace(" ", "  "), "y", 2), (3, other, "z", 3), (4, None, None, None), (5, None, "", 5), (None, text, "n", 6)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, component string, set_id int")
+    text, other, rest, last = made_up_texts(5, [40, 40, 40, 40])
+    rows = [(2, text, "x", 1), (1, text.replace(" ", "  "), "y", 2), (3, other, "z", 3), (4, None, None, None), (5, None, "", 5)]
+    copies = [(None, text, "n", 6), (1, text, "repeated", 7)]
+    alone = [(None, rest, "m", 8), (2, last, "other text, same doc_id", 9)]
+    docs = spark.createDataFrame(rows + copies + alone, "doc_id long, text string, component string, set_id int")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[1:], key=str)
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted(rows[1:] + alone, key=str)
 
 
 def test_empty_table(spark):
