@@ -18,8 +18,10 @@ from clickstar.llm.line_rules import judge_documents
 from clickstar.llm.mixing import mix_sources
 from clickstar.llm.ngram_join import similar_documents
 from clickstar.llm.passage_dedup import cut_repeated_passages
+from clickstar.llm.resampling import score_resemblance
 from clickstar.llm.sharding import assign_shards, number_slots
 from clickstar.llm.token_counts import count_section_tokens
+from clickstar.llm.word_runs import collapse_runs
 
 #: Words of the mix per source, in code-point order of the sources, repeating.
 WEIGHTS = (5, 2, 1)
@@ -97,3 +99,29 @@ def document_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """Licences that each document names."""
     return find_licenses(_table(spark, source_dir, "documents"))
+
+
+def benchmark_resemblance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much each document reads like the benchmark, and the twentieth of them that is drawn for it."""
+    found = score_resemblance(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document: how many, the one that repeats most often, and digests of all and of the rest.
+
+    Of runs that repeat equally often, the first counts.
+    """
+    found = collapse_runs(docs.select("doc_id", "text"))
+    oftener = lambda x, best: best.isNull() | (x.length * best.period > best.length * x.period)
+    none = F.lit(None).cast("struct<start:long,length:long,period:long>")
+    best = F.aggregate("runs", none, lambda best, x: F.when(oftener(x, best), x).otherwise(best))
+    lines = F.transform("runs", lambda x: F.concat_ws(",", x.start, x.length, x.period))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.floor(1000 * F.col("best.length") / F.col("best.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("collapsed_sha256"),
+    )
