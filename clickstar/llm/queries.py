@@ -18,6 +18,7 @@ from clickstar.llm.line_rules import judge_documents
 from clickstar.llm.mixing import mix_sources
 from clickstar.llm.ngram_join import similar_documents
 from clickstar.llm.passage_dedup import cut_repeated_passages
+from clickstar.llm.personal_data import KINDS, fit_tags, redact_personal_data
 from clickstar.llm.resampling import score_resemblance
 from clickstar.llm.sharding import assign_shards, number_slots
 from clickstar.llm.token_counts import count_section_tokens
@@ -125,3 +126,12 @@ def summarize_runs(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
         F.sha2(F.coalesce("text", F.lit("")), 256).alias("collapsed_sha256"),
     )
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data of each document: counts and a digest of its regular forms, and the places of all that was found."""
+    found = redact_personal_data(_table(spark, source_dir, "documents").select("doc_id", "text"), fit_tags())
+    regular = F.filter("found", lambda x: x.regular)
+    count = lambda kind: F.size(F.filter(regular, lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+    places = lambda spans: F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+    return found.select("doc_id", *map(count, KINDS), F.sha2(places(regular), 256).alias("base_sha256"), places("found").alias("spans"))
