@@ -74,6 +74,8 @@ el número {phone:(93) 555 01 22} no contesta
 {phone:(017) 555-7713} {phone:(212) 555-0100} are both busy
 On 2024-05-17 the shop was closed.
 am 17.05.2024 um 12:30 Uhr
+bis 2031-11-02 gültig und dann nicht mehr
+la date 2019-08-23 est passée
 from 1998 to 2004 he lived there
 between 12-15 people came
 It costs 1,299.00 dollars today.
