@@ -32,6 +32,18 @@ SENTENCES = {
     "gpl3-redistribute": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl-either-3": "either version 3 of the license or at your option any later version",
     "gpl-either-2": "either version 2 of the license or at your option any later version",
+    "lgpl-free": "this library is free software",
+    "lgpl-redistribute": "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation",
+    "gpl-either-2.1": "either version 2 1 of the license or at your option any later version",
+    "agpl3-redistribute": "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3 of the license or at your option any later version",
+    "mpl-notice": "this source code form is subject to the terms of the mozilla public license v",
+    "mpl-copy": "if a copy of the mpl was not distributed with this file you can obtain one at http mozilla org mpl 2 0",
+    "mpl-copy-https": "if a copy of the mpl was not distributed with this file you can obtain one at https mozilla org mpl 2 0",
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-and": "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "cc0-waiver": "to the extent possible under law ... has waived all copyright and related or neighboring rights to ...",
+    "cc0-notice": "licensed under cc0 1 0",
+    "unlicense": "this is free and unencumbered software released into the public domain",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
@@ -56,6 +68,16 @@ GRANTS = [
     ("GPL-3.0-or-later", ["gpl-free", "gpl3-redistribute"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl-redistribute", "gpl-either-3"]),
     ("GPL-2.0-or-later", ["gpl-free", "gpl-redistribute", "gpl-either-2"]),
+    ("LGPL-2.1-or-later", ["lgpl-free", "lgpl-redistribute", "gpl-either-2.1"]),
+    ("LGPL-3.0-or-later", ["lgpl-free", "lgpl-redistribute", "gpl-either-3"]),
+    ("AGPL-3.0-or-later", ["gpl-free", "agpl3-redistribute"]),
+    ("MPL-2.0", ["mpl-notice", "mpl-copy"]),
+    ("MPL-2.0", ["mpl-notice", "mpl-copy-https"]),
+    ("ISC", ["isc-grant"]),
+    ("ISC", ["isc-grant-and"]),
+    ("CC0-1.0", ["cc0-waiver"]),
+    ("CC0-1.0", ["cc0-notice"]),
+    ("Unlicense", ["unlicense"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse-author"]),
@@ -81,8 +103,8 @@ def marked(text: Column) -> Column:
     (U+0002) at a line feed that an empty line or a capital follows, but a
     licence's lines may be wrapped there too.
     """
-    ended = F.regexp_replace(text, r"[.;:!?]+[\x22')]*(?=\s|$)", "\u0001")
-    ended = F.regexp_replace(ended, r"\n(?=[^\p{L}\p{N}\n]*(?:\n|\p{Lu}))", "\u0002")
+    ended = F.regexp_replace(text, r"(?<![.;:!?])[.;:!?]++[\x22')]*+(?=\s|$)", "\u0001")
+    ended = F.regexp_replace(ended, r"\n(?=[^\p{L}\p{N}\n]*+(?:\n|\p{Lu}))", "\u0002")
     plain = F.regexp_replace(F.lower(ended), r"[\x00\x03-\x2F\x3A-\x60\x7B-\x7F]+", " ")
     return F.concat(F.lit("\u0001"), plain, F.lit("\u0001"))
 

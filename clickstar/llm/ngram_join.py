@@ -264,7 +264,7 @@ def _sizes(n: int, text: str, key: str):
             sets = list(shingle_sets(split_words(part.column(text), RULE), n))
             names = pa.array([set_id(x) if len(x) else None for x in sets], pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [part.column(key), pa.array(list(map(len, sets)), pa.int64()), names], [key, "n_shingles", "set_id"]
+                [*part.select([key, "version"]).columns, pa.array(list(map(len, sets)), pa.int64()), names], [key, "version", "n_shingles", "set_id"]
             )
 
     return run
@@ -328,12 +328,15 @@ def similar_documents(
     linked when 100 * intersection >= percent * union.  Words are split at ASCII
     white space and A-Z count as a-z.  A text of fewer than n words is a single
     shingle.  A text without words, or a null one, is linked with nothing.
-    Rows that repeat a key count as documents of their own.
+    Rows that repeat a key count as documents of their own.  Rows without a key
+    link others like any row; a component without any key has none either.
     """
-    docs = docs.select(key, text)
-    long = docs.schema[key].dataType.simpleString()
-    sizes = materialize(docs.mapInArrow(_sizes(n, text, key), f"`{key}` {long}, n_shingles long, set_id long"), "sets")
-    classes = sizes.where("set_id is not null").groupBy("set_id").agg(F.min(key).alias("first"), F.count("*").alias("copies"))
+    docs = docs.select(key, text, F.xxhash64(text).alias("version"))
+    kind = docs.schema[key].dataType.simpleString()
+    sizes = materialize(docs.mapInArrow(_sizes(n, text, key), f"`{key}` {kind}, version long, n_shingles long, set_id long"), "sets")
+    place = F.struct(F.col(key).alias("id"), "version").alias("place")  # finds a text again, with or without a key
+    classes = sizes.where("set_id is not null").groupBy("set_id")
+    classes = classes.agg(F.min(key).alias("first"), F.min(place).alias("place"), F.count("*").alias("copies"))
 
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, n, percent, text))
     keys = lambda *shared: docs.select(text).mapInArrow(_keys(n, percent, text, common, *shared), "key long, set_id long")
@@ -352,8 +355,8 @@ def similar_documents(
         F.when(F.col("members") > GROUP, F.col("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(groups))).alias("bucket"),
     )
     chosen = clusters.join(members, "cluster").join(classes, "set_id")
-    chosen = light(materialize(chosen.withColumnRenamed("first", key), "candidates"))
-    sets = docs.join(chosen, key).mapInArrow(
+    chosen = light(materialize(chosen.drop("first"), "candidates"))
+    sets = docs.select(text, place).join(chosen, "place").mapInArrow(
         _payload(n, text), "set_id long, copies long, cluster long, blocks int, bucket long, shingles binary"
     )
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")

@@ -1,11 +1,12 @@
 """Removal of passages that repeat, by content-defined chunking.
 
 A gear hash rolls over each text's bytes and cuts it after a word wherever the
-hash of the last sixteen bytes has certain bits clear.  The cuts depend on the
+hash of the last sixteen bytes has a certain form.  The cuts depend on the
 content alone, so a passage falls into the same chunks wherever it stands, and
-an insertion shifts nothing beyond its own chunk.  Equal chunks are found by
-digest, and runs of repeated chunks are cut from all but the first document that
-holds them.
+an insertion shifts nothing beyond its own chunk.  Chunks that follow each other
+are looked up together, as many as hold a dozen words, so that two texts match
+only if they share that many in a row.  Matches that continue each other form a
+passage, which is then extended word by word into the chunks around it.
 """
 
 from __future__ import annotations
@@ -19,15 +20,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstar.llm.tables import key_filter, light, may_hold, numbered, own_columns
-from clickstar.llm.words import WHITESPACE, WordRule, Words, slices, span_keys, span_sums, split_words
+from clickstar.llm.words import WHITESPACE, WordRule, Words, run_keys, slices, split_words
 from clickstar.sources.store import materialize
 
 RULE = WordRule(WHITESPACE, lower=False)
 GEAR = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
+GEAR[list(WHITESPACE)] = GEAR[32]
 #: Bytes that the rolling hash covers.
 REACH = 16
-#: One word in six ends a chunk, on average.
-CUT_BELOW = np.uint32(2**32 // 6)
+#: One word in four ends a chunk, on average.
+CUT_BELOW = np.uint32(2**32 // 4)
 
 
 def chunk_ends(data: np.ndarray, offset: np.ndarray, spaces: np.ndarray) -> np.ndarray:
@@ -45,89 +47,205 @@ def chunk_ends(data: np.ndarray, offset: np.ndarray, spaces: np.ndarray) -> np.n
     return np.unique(np.concatenate([at[chosen] + 1, offset[1:]]))
 
 
-def split_chunks(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Digest, start, end and number of words of every chunk that holds a word."""
-    end = chunk_ends(words.data, words.offset, ~RULE.inside[words.data])
-    start = np.concatenate([[0], end[:-1]])[: len(end)]
-    first, last = np.searchsorted(words.start, start), np.searchsorted(words.start, end)
-    full = last > first
-    first, last = first[full], last[full]
-    # white space around the words doesn't tell chunks apart
-    digest = span_keys(words.data, words.start[first], words.end[last - 1], RULE)
-    return digest, start[full], end[full], last - first
+def chunk_bounds(words: Words) -> np.ndarray:
+    """The first word of every chunk, and the number of words at the end; no chunk crosses texts."""
+    ends = chunk_ends(words.data, words.offset, ~RULE.inside[words.data])
+    return np.unique(np.concatenate([words.first, np.searchsorted(words.start, ends)]))
 
 
-def _digests(text: str):
+def chunk_runs(words: Words, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Digest, first word and end of runs of chunks that hold `least` words or just over.
+
+    One run starts with each chunk, and one ends with each text.
+    """
+    bounds = chunk_bounds(words)
+    if not len(words.key):
+        return words.key, bounds[:0], bounds[:0]
+    start = bounds[:-1]
+    end = bounds[np.minimum(np.searchsorted(bounds, start + least), len(bounds) - 1)]
+    long = np.unique(words.first[1:][words.count >= least])
+    start = np.concatenate([start, bounds[np.searchsorted(bounds, long - least, "right") - 1]])
+    end = np.concatenate([end, long])
+    whole = (end <= words.first[words.text[start] + 1]) & (end - start >= least)
+    start, end = np.unique(np.column_stack([start[whole], end[whole]]), axis=0).T
+    return run_keys(words.key, start, end), start, end
+
+
+def _digests(text: str, least: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):
-            digest = split_chunks(split_words(part.column(text), RULE))[0]
-            yield pa.RecordBatch.from_arrays([pa.array(digest.view(np.int64))], ["chunk"])
+            digest = chunk_runs(split_words(part.column(text), RULE), least)[0]
+            yield pa.RecordBatch.from_arrays([pa.array(digest.view(np.int64))], ["digest"])
 
     return run
 
 
-def _chunks(text: str, key: str, repeated: Broadcast):
-    opens = (np.arange(256) & 0xC0) != 0x80
+class _Places:
+    """Where words stand in their texts, in characters; white space belongs to the word before it, at a text's start to the first."""
+
+    _OPENS = ((np.arange(256) & 0xC0) != 0x80).astype(np.int64)
+
+    def __init__(self, words: Words):
+        self.words = words
+        self.chars = np.append(0, np.cumsum(self._OPENS[words.data]))
+
+    def __call__(self, word: np.ndarray, text: np.ndarray) -> np.ndarray:
+        w = self.words
+        at = np.append(w.start, len(w.data))[word]
+        at = np.where(word == w.first[text], w.offset[text], np.where(word == w.first[text + 1], w.offset[text + 1], at))
+        return self.chars[at] - self.chars[w.offset[text]]
 
+
+def _runs(text: str, key: str, least: int, repeated: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):
             words = split_words(part.column(text), RULE)
-            digest, start, end, count = split_chunks(words)
+            digest, start, end = chunk_runs(words, least)
             again = may_hold(repeated.value, digest)
-            digest, start, end, count = digest[again], start[again], end[again], count[again]
-            owner = np.searchsorted(words.offset, start, "right") - 1
-            chars = opens[words.data]
-            place = span_sums(chars, words.offset[owner], start)
+            digest, start, end = digest[again], start[again], end[again]
+            owner, place = words.text[start] if len(start) else start, _Places(words)
+            first = words.first[owner]
+            numbers = [start - first, end - first, place(start, owner), place(end, owner)]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(digest.view(np.int64)),
-                    part.column(key).take(pa.array(owner)),
-                    part.column("version").take(pa.array(owner)),
-                    pa.array(place.astype(np.int32)),
-                    pa.array((place + span_sums(chars, start, end)).astype(np.int32)),
-                    pa.array(count.astype(np.int32)),
+                    *(part.column(c).take(pa.array(owner)) for c in (key, "version")),
+                    *(pa.array(x.astype(np.int32)) for x in numbers),
+                    pa.array((start == first) & (end == words.first[owner + 1])),
+                ],
+                ["digest", key, "version", "start", "end", "from", "to", "whole"],
+            )
+
+    return run
+
+
+def _surroundings(text: str, key: str):
+    word = pa.struct([("word", pa.int64()), ("place", pa.int32())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches, text):
+            words = split_words(part.column(text), RULE)
+            bounds, place = chunk_bounds(words), _Places(words)
+            row, at, back, near = [], [], [], []
+            for k, edges in enumerate(part.column("edges").to_pylist()):
+                for edge in edges:
+                    here = int(words.first[k]) + edge["at"]
+                    if edge["back"]:
+                        low = max(int(words.first[k]), int(bounds[max(np.searchsorted(bounds, here) - 1, 0)]))
+                        inside = np.arange(here - 1, low - 1, -1)
+                        to = inside
+                    else:
+                        high = int(bounds[min(np.searchsorted(bounds, here, "right"), len(bounds) - 1)])
+                        inside = np.arange(here, min(high, int(words.first[k + 1])))
+                        to = inside + 1
+                    row.append(k)
+                    at.append(edge["at"])
+                    back.append(edge["back"])
+                    near.append((words.key[inside].view(np.int64), place(to, np.full(len(to), k)).astype(np.int32)))
+            offsets = np.cumsum([0, *(len(x) for x, _ in near)]).astype(np.int32)
+            joined = [np.concatenate([np.empty(0, kind), *(x[c] for x in near)]) for c, kind in enumerate((np.int64, np.int32))]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *(part.column(c).take(pa.array(row, pa.int64())) for c in (key, "version")),
+                    pa.array(at, pa.int32()),
+                    pa.array(back, pa.bool_()),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([*map(pa.array, joined)], fields=list(word))),
                 ],
-                ["chunk", key, "version", "start", "end", "words"],
+                [key, "version", "at", "back", "near"],
             )
 
     return run
 
 
+def _extended(passages: DataFrame, source: DataFrame, key: str, text: str) -> DataFrame:
+    """`passages` with ends that move on as long as the words around them equal those around the first copy."""
+    shift = F.col("first.start") - F.col("start")
+    edge = lambda at, back: F.struct(F.col(at).alias("at"), F.lit(back).alias("back"))
+    edges = passages.withColumn("edge", F.explode(F.array(edge("start", True), edge("end", False)))).select("*", "edge.*")
+    edges = edges.withColumn("first_at", (F.col("at") + shift).cast("int")).drop("edge")
+    wanted = edges.select(F.col(key).alias("id"), F.col("version").alias("of"), "at", "back").union(
+        edges.select("first.id", "first.version", "first_at", "back")
+    )
+    # a text has at most as many edges as chunks
+    wanted = wanted.groupBy("id", "of").agg(F.collect_set(F.struct("at", "back")).alias("edges"))
+    wanted = light(materialize(wanted, "edges"))
+    texts = source.join(wanted, (F.col(key) == F.col("id")) & (F.col("version") == F.col("of"))).select(key, "version", text, "edges")
+    kind = source.schema[key].dataType.simpleString()
+    near = texts.mapInArrow(
+        _surroundings(text, key), f"`{key}` {kind}, version long, at int, back boolean, near array<struct<word:long,place:int>>"
+    )
+    near = near.groupBy(key, "version", "at", "back").agg(F.first("near").alias("near"))  # rows may repeat
+    near = light(materialize(near, "surroundings"))
+    others = near.select(F.struct(F.col(key).alias("id"), "version").alias("text"), F.col("at").alias("first_at"), "back", F.col("near").alias("first_near"))
+    both = edges.withColumn("text", F.struct("first.id", "first.version"))
+    both = both.join(near, [key, "version", "at", "back"]).join(others, ["text", "first_at", "back"])
+    equal = F.zip_with("near", "first_near", lambda a, b: F.coalesce(a.word == b.word, F.lit(False)))
+    both = both.withColumn("more", F.coalesce(F.nullif(F.array_position(equal, False), F.lit(0)) - 1, F.size(equal)).cast("int"))
+    both = both.withColumn("place", F.try_element_at("near", F.nullif(F.col("more"), F.lit(0))).place)
+    of = lambda back, value: F.max(F.when(F.col("back") == back, F.col(value)))
+    return (
+        both.groupBy(*passages.columns)
+        .agg(of(True, "more").alias("earlier"), of(False, "more").alias("later"), of(True, "place").alias("begin"), of(False, "place").alias("stop"))
+        .withColumns(
+            {
+                "start": F.col("start") - F.col("earlier"),
+                "end": F.col("end") + F.col("later"),
+                "from": F.coalesce("begin", "from"),
+                "to": F.coalesce("stop", "to"),
+            }
+        )
+        .select(*passages.columns)
+    )
+
+
 def cut_repeated_passages(docs: DataFrame, min_words: int = 12, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`docs` with repeated passages cut from all but the first document that holds them.
 
-    All columns stay, with `text` shortened, and two follow, which replace those of the same names: n_cut_words, and
-    `cuts`, the passages that were cut as an array of (start, end, first_doc),
-    in characters of the old text, with the document that keeps the passage.  A
-    passage is a run of chunks that an earlier document, or an earlier part of
-    the same one, also holds.  It is cut if its chunks hold at least `min_words`
-    words; as the chunks at its edges are lost, twelve words find nearly every
-    repeated passage of fifty and no shared sentence.  Earlier means a smaller
-    key, nulls first.  Null and empty texts and texts of rows without a key stay
-    as they are.
+    All columns stay, with `text` shortened, and two follow, which replace those
+    of the same names: n_cut_words, and `cuts`, the passages that were cut as an
+    array of (start, end, first_doc), in characters of the old text, with the
+    document that keeps the passage.  A passage is a run of at least `min_words`
+    words that an earlier document, or an earlier part of the same one, also
+    holds; a shorter cut is what is left of one beside another.  It is found if
+    chunks inside it hold that many words, which of passages of fifty words all
+    but about one in 2,500 do.  Words are split at ASCII white space and compare
+    exactly.  Earlier means a smaller key, nulls first.  Null and empty texts and
+    texts of rows without a key stay as they are, and so do rows that repeat both
+    key and text.
     """
     kind = docs.schema[key].dataType.simpleString()
     source = docs.select(key, text, F.xxhash64(text).alias("version"))  # rows that repeat a key may differ in text
-    repeated = source.mapInArrow(_digests(text), "chunk long").groupBy("chunk").count().where("count > 1")
-    chunks = source.mapInArrow(
-        _chunks(text, key, key_filter(repeated.select("chunk"))),
-        f"chunk long, `{key}` {kind}, version long, start int, end int, words int",
+    repeated = source.mapInArrow(_digests(text, min_words), "digest long").groupBy("digest").count().where("count > 1")
+    runs = source.mapInArrow(
+        _runs(text, key, min_words, key_filter(repeated.select("digest"))),
+        f"digest long, `{key}` {kind}, version long, start int, end int, from int, to int, whole boolean",
     )
-    chunks = materialize(chunks, "chunks")
-    place = F.struct(F.col(key).alias("id"), "start")
-    first = chunks.groupBy("chunk").agg(F.min(place).alias("first"))
-    again = chunks.join(first, "chunk").where(~place.eqNullSafe(F.col("first")))
-
-    # chunks that follow each other form a passage
-    order = Window.partitionBy(key, "version").orderBy("start")
-    again = again.select(key, "version", "start", "end", "words", F.col("first.id").alias("first_doc")).distinct()
-    again = again.withColumn("opens", (F.col("start") != F.coalesce(F.lag("end").over(order), F.lit(-1))).cast("int"))
-    again = again.withColumn("passage", F.sum("opens").over(order))
-    cuts = again.groupBy(key, "version", "passage").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"), F.min("first_doc").alias("first_doc")
+    runs = materialize(runs, "runs")
+    place = F.struct(F.col(key).alias("id"), "version", "start")
+    first = runs.groupBy("digest").agg(F.min(place).alias("first"))
+    same_text = F.struct(F.col(key), "version").eqNullSafe(F.struct("first.id", "first.version"))
+    apart = F.col("start") >= F.col("first.start") + F.col("end") - F.col("start")
+    again = runs.join(first, "digest").where(~same_text | apart)
+
+    # matches with the same text that lie equally far apart in both continue each other
+    line = [F.col(key), F.col("version"), F.col("first.id"), F.col("first.version"), F.col("first.start") - F.col("start")]
+    order = Window.partitionBy(*line).orderBy("start", "end")
+    reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    again = again.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
+    again = again.withColumns({"passage": F.sum("opens").over(order), "same": same_text, "shift": line[-1], "of": F.struct(*line[2:4])})
+    passages = again.groupBy(key, "version", "of", "shift", "passage", "same").agg(
+        *(F.min(c).alias(c) for c in ("start", "from", "first")), *(F.max(c).alias(c) for c in ("end", "to")), F.max("whole").alias("whole")
     )
-    cuts = cuts.where(F.col("words") >= min_words).groupBy(key, "version").agg(
-        F.sum("words").alias("n_cut_words"), F.array_sort(F.collect_list(F.struct("start", "end", "first_doc"))).alias("cuts")
+    passages = materialize(passages.select(key, "version", "start", "end", "from", "to", "first", (F.col("whole") | F.col("same")).alias("fixed")), "passages")
+    found = passages.where("fixed").union(_extended(passages.where("not fixed"), source, key, text))
+
+    # passages may overlap
+    before = Window.partitionBy(key, "version").orderBy("start", F.desc("end"), "first").rowsBetween(Window.unboundedPreceding, -1)
+    rest = lambda at, end: F.greatest(at, F.max(end).over(before))
+    cuts = found.select(key, "version", rest("start", "end").alias("start"), "end", rest("from", "to").alias("from"), "to", "first.id")
+    cuts = cuts.where("start < end").groupBy(key, "version").agg(
+        F.sum(F.col("end") - F.col("start")).alias("n_cut_words"),
+        F.array_sort(F.collect_list(F.struct(F.col("from").alias("start"), F.col("to").alias("end"), F.col("id").alias("first_doc")))).alias("cuts"),
     )
     cuts = light(materialize(cuts, "cuts"))
     cut = lambda name: F.transform("cuts", lambda x: x[name])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,14 +26,36 @@ from clickstar.llm.words import slices, span_sums, text_bytes
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-@lru_cache(maxsize=2)
-def load_encoding(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
+#: White space from this length on is encoded apart from the words around it; the tokens are the same.
+LONG_BLANK = 100_000
+#: The characters that `\s` stands for in PATTERN.
+BLANK = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+
+
+@lru_cache(maxsize=4)
+def load_encoding(path: str, pattern: str = PATTERN) -> tuple[tiktoken.Encoding, np.ndarray]:
     """A rank file's encoding, and the number of bytes of each token."""
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
     length = np.zeros(max(ranks.values()) + 1, np.int64)
     length[list(ranks.values())] = [len(token) for token in ranks]
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), length
+    return tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens={}), length
+
+
+def encode_text(path: str, text: str, long: int = LONG_BLANK) -> np.ndarray:
+    """The tokens of a text of any kind and length.
+
+    PATTERN looks back from the end of white space, which it cannot do for
+    millions of characters.  All but the last of them are one piece in any case.
+    """
+    encoding, _ = load_encoding(path)
+    blanks, at, parts = load_encoding(path, r"\s+")[0], 0, []
+    for found in re.finditer(f"{BLANK}{{{long},}}", text):
+        end = found.end() - (found.end() < len(text))  # the last one may belong to the word behind it
+        parts.append(encoding.encode_to_numpy(text[at : found.start()], disallowed_special=()))
+        parts.append(blanks.encode_to_numpy(text[found.start() : end], disallowed_special=()))
+        at = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[at:], disallowed_special=())])
 
 
 def tokens_per_span(ends: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -55,7 +78,8 @@ def _counts(file: str, key: str, text: str):
     opens = (np.arange(256) & 0xC0) != 0x80
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, length = load_encoding(SparkFiles.get(file))
+        path = SparkFiles.get(file)
+        _, length = load_encoding(path)
         for part in slices(batches, text):
             data, offset = text_bytes(part.column(text))
             row, section, start, end, tokens = [], [], [], [], []
@@ -64,7 +88,7 @@ def _counts(file: str, key: str, text: str):
                     continue
                 own = data[offset[k] : offset[k + 1]]
                 bounds = np.union1d(np.flatnonzero(own == 10) + 1, [len(own)])
-                ends = np.cumsum(length[encoding.encode_to_numpy(value.as_py(), disallowed_special=())])
+                ends = np.cumsum(length[encode_text(path, value.as_py())])
                 tokens.append(tokens_per_span(ends, bounds))
                 chars = span_sums(opens[own], np.zeros_like(bounds), bounds)
                 start.append(np.concatenate([[0], chars[:-1]]))

@@ -105,12 +105,17 @@ def slices(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBa
             row = to
 
 
+def run_keys(keys: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of runs of keys; equal runs give equal hashes."""
+    up, down = _POWERS.upto(len(keys))
+    total = np.zeros(len(keys) + 1, np.uint64)
+    np.cumsum(keys * up[: len(keys)], out=total[1:])
+    return mixed((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+
+
 def span_keys(data: np.ndarray, start: np.ndarray, end: np.ndarray, rule: WordRule) -> np.ndarray:
     """64-bit hashes of byte spans; equal bytes (after the rule's case folding) give equal hashes."""
-    up, down = _POWERS.upto(len(data))
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(rule.keys[data] * up[: len(data)], out=total[1:])
-    return mixed((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+    return run_keys(rule.keys[data], start, end)
 
 
 def span_sums(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:

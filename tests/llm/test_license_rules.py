@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import textwrap
+import time
 
 from clickstar.llm.license_rules import find_licenses
 from tests.llm.plain import ODD_TEXTS
@@ -78,6 +79,16 @@ FULL_TEXTS = {
     BSD.format(ENDORSE.format(3, "Example Inc.")): ["BSD-3-Clause"],
     OWNER + BSD.format(ADVERTISING + ENDORSE.format(4, "the University")): ["BSD-4-Clause"],
     f"{MIT}\n{BSD.format('')}\n{BSD.format(ENDORSE.format(3, 'the copyright holder'))}": ["BSD-2-Clause", "BSD-3-Clause", "MIT"],
+    "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the"
+    " Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version.": ["LGPL-2.1-or-later"],
+    "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public License as\npublished by the"
+    " Free Software Foundation, either version 3 of the\nLicense, or (at your option) any later version.": ["AGPL-3.0-or-later"],
+    "// This Source Code Form is subject to the terms of the Mozilla Public\n// License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+    "// file, You can obtain one at https://mozilla.org/MPL/2.0/.": ["MPL-2.0"],
+    "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+    "copyright notice and this permission notice appear in all copies.": ["ISC"],
+    "To the extent possible under law, Jane Example has waived all copyright and related or neighboring rights to Some Notes.": ["CC0-1.0"],
+    "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy it.": ["Unlicense"],
     "Some words.\nAll rights reserved.\nMore words.": ["LicenseRef-All-Rights-Reserved"],
     f"{MIT}\nThe manual is not free. All rights reserved.": ["LicenseRef-All-Rights-Reserved", "MIT"],
 }
@@ -106,3 +117,11 @@ def test_odd_texts_and_empty_table(spark):
     docs = spark.createDataFrame([(k or None, x, "s") for k, x in enumerate(ODD_TEXTS)], "doc_id long, text string, sentence_ids string")
     assert [(x.sentence_ids, x.licenses) for x in find_licenses(docs).collect()] == [([], [])] * len(ODD_TEXTS)
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def test_long_runs_of_signs_take_linear_time(spark):
+    texts = [sign * 1_000_000 for sign in (".", ".'", "\n", "\n-", ". ", "a", "!a")]
+    docs = spark.createDataFrame([(k, f"{x}\nReleased under the MIT license.") for k, x in enumerate(texts)], "doc_id long, text string")
+    begin = time.monotonic()
+    assert {x.doc_id: x.licenses for x in find_licenses(docs).collect()} == dict.fromkeys(range(len(texts)), ["MIT"])
+    assert time.monotonic() - begin < 60

@@ -37,6 +37,17 @@ def test_tables_with_repeated_and_null_rows(spark):
     assert rows_of(similar_documents(docs, 3, 90)) == sorted(similar([tuple(x) for x in docs.collect()], 3, 90))
 
 
+def test_rows_without_a_key_link_others(spark):
+    text, other = made_up_texts(21, [300, 40], 3000)
+    near, far = edited(text, 4, 1), edited(edited(text, 4, 1), 4, 2)
+    docs = [(1, text), (None, near), (3, far), (None, other), (None, other), (8, None)]
+    assert [x[3] for x in similar([(k, x[1]) for k, x in enumerate(docs[:3])], 3, 90)] == [1, 2, 1]  # the middle one alone holds them together
+    found = similar_documents(spark.createDataFrame(docs, SCHEMA), 3, 90).collect()
+    assert {x.component_id for x in found if x.n_shingles > 100} == {1}
+    assert sorted(x.n_links for x in found if x.n_shingles > 100) == [1, 1, 2]
+    assert [(x.component_id, x.n_links) for x in found if 0 < x.n_shingles < 100] == [(None, 1)] * 2
+
+
 def test_blocks_of_a_large_cluster_find_the_same_links():
     chance = np.random.default_rng(3)
     base = np.arange(60, dtype=np.uint64)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from clickstar.llm.token_counts import count_section_tokens, load_encoding, tokens_per_span
+from clickstar.llm.token_counts import count_section_tokens, encode_text, load_encoding, tokens_per_span
 from tests.conftest import data_dir
 from tests.llm.plain import ODD_TEXTS
 
@@ -41,3 +42,31 @@ def test_lines_add_up_to_the_text(spark, ranks):
 
 def test_empty_table(spark, ranks):
     assert count_section_tokens(spark.createDataFrame([], "doc_id long, text string"), ranks).count() == 0
+
+
+def test_white_space_apart_gives_the_same_tokens(ranks):
+    encoding, chance = load_encoding(ranks)[0], random.Random(2)
+    for _ in range(3000):
+        text = "".join(chance.choices(["a", "bc", ".", " ", " ", " ", "\n", "\t", "\u2003", "\x1c", "é", "7"], k=chance.randint(0, 30)))
+        assert encode_text(ranks, text, chance.randint(2, 4)).tolist() == encoding.encode_ordinary(text)
+
+
+def test_very_long_runs_of_one_sign(spark, ranks):
+    texts = [" " * 3_000_000 + "a", "\n " * 50_000 + "\t" * 2_000_000, "." * 1_000_000]
+    rows = count_section_tokens(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ranks)
+    assert dict(map(tuple, rows.groupBy("doc_id").agg({"end": "max"}).collect())) == dict(enumerate(map(len, texts)))
+
+
+def test_tokens_of_a_line_are_those_with_most_bytes_in_it(spark, ranks):
+    """Every token's bytes are dealt out one by one."""
+    docs = spark.read.parquet(f"{data_dir('sf0.001')}/documents.parquet").select("doc_id", "text").limit(60)
+    encoding, expected = load_encoding(ranks)[0], {}
+    for doc_id, text in docs.collect():
+        line_of = [k for k, line in enumerate((text or "").encode().splitlines(keepends=True)) for _ in line]
+        at = 0
+        for token in encoding.encode_ordinary(text or ""):
+            lines = line_of[at : (at := at + len(encoding.decode_single_token_bytes(token)))]
+            owner = min({*lines}, key=lambda x: (-lines.count(x), x))
+            expected[doc_id, owner] = expected.get((doc_id, owner), 0) + 1
+    found = {(x.doc_id, x.section): x.n_tokens for x in count_section_tokens(docs, ranks).collect() if x.n_tokens}
+    assert found == expected
