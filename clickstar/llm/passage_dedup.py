@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickstar.llm.tables import key_filter, light, may_hold, numbered, own_columns
@@ -103,44 +103,45 @@ def _runs(text: str, key: str, least: int, repeated: Broadcast):
             digest, start, end = chunk_runs(words, least)
             again = may_hold(repeated.value, digest)
             digest, start, end = digest[again], start[again], end[again]
-            owner, place = words.text[start] if len(start) else start, _Places(words)
+            owner = words.text[start] if len(start) else start
             first = words.first[owner]
-            numbers = [start - first, end - first, place(start, owner), place(end, owner)]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(digest.view(np.int64)),
                     *(part.column(c).take(pa.array(owner)) for c in (key, "version")),
-                    *(pa.array(x.astype(np.int32)) for x in numbers),
-                    pa.array((start == first) & (end == words.first[owner + 1])),
+                    pa.array((start - first).astype(np.int32)),
+                    pa.array((end - first).astype(np.int32)),
+                    pa.array(end == words.first[owner + 1]),
                 ],
-                ["digest", key, "version", "start", "end", "from", "to", "whole"],
+                ["digest", key, "version", "start", "end", "last"],
             )
 
     return run
 
 
 def _surroundings(text: str, key: str):
-    word = pa.struct([("word", pa.int64()), ("place", pa.int32())])
+    kind = pa.struct([("word", pa.int64()), ("place", pa.int32())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):
             words = split_words(part.column(text), RULE)
             bounds, place = chunk_bounds(words), _Places(words)
-            row, at, back, near = [], [], [], []
+            row, at, here, back, near = [], [], [], [], []
             for k, edges in enumerate(part.column("edges").to_pylist()):
                 for edge in edges:
-                    here = int(words.first[k]) + edge["at"]
+                    word = int(words.first[k]) + edge["at"]
                     if edge["back"]:
-                        low = max(int(words.first[k]), int(bounds[max(np.searchsorted(bounds, here) - 1, 0)]))
-                        inside = np.arange(here - 1, low - 1, -1)
+                        low = max(int(words.first[k]), int(bounds[max(np.searchsorted(bounds, word) - 1, 0)]))
+                        inside = np.arange(word - 1, low - 1, -1)
                         to = inside
                     else:
-                        high = int(bounds[min(np.searchsorted(bounds, here, "right"), len(bounds) - 1)])
-                        inside = np.arange(here, min(high, int(words.first[k + 1])))
+                        high = int(bounds[min(np.searchsorted(bounds, word, "right"), len(bounds) - 1)])
+                        inside = np.arange(word, min(high, int(words.first[k + 1])))
                         to = inside + 1
                     row.append(k)
                     at.append(edge["at"])
                     back.append(edge["back"])
+                    here.append(int(place(np.array([word]), np.array([k]))[0]))
                     near.append((words.key[inside].view(np.int64), place(to, np.full(len(to), k)).astype(np.int32)))
             offsets = np.cumsum([0, *(len(x) for x, _ in near)]).astype(np.int32)
             joined = [np.concatenate([np.empty(0, kind), *(x[c] for x in near)]) for c, kind in enumerate((np.int64, np.int32))]
@@ -149,16 +150,24 @@ def _surroundings(text: str, key: str):
                     *(part.column(c).take(pa.array(row, pa.int64())) for c in (key, "version")),
                     pa.array(at, pa.int32()),
                     pa.array(back, pa.bool_()),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([*map(pa.array, joined)], fields=list(word))),
+                    pa.array(here, pa.int32()),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([*map(pa.array, joined)], fields=list(kind))),
                 ],
-                [key, "version", "at", "back", "near"],
+                [key, "version", "at", "back", "here", "near"],
             )
 
     return run
 
 
+def _same_text(key: str) -> Column:
+    return (F.col(key) == F.col("first.id")) & (F.col("version") == F.col("first.version"))
+
+
 def _extended(passages: DataFrame, source: DataFrame, key: str, text: str) -> DataFrame:
-    """`passages` with ends that move on as long as the words around them equal those around the first copy."""
+    """`passages` with their places in characters, and ends that move on as long as the words around equal those around the first copy.
+
+    Within one text the ends stay, as the two copies could run into each other.
+    """
     shift = F.col("first.start") - F.col("start")
     edge = lambda at, back: F.struct(F.col(at).alias("at"), F.lit(back).alias("back"))
     edges = passages.withColumn("edge", F.explode(F.array(edge("start", True), edge("end", False)))).select("*", "edge.*")
@@ -172,29 +181,23 @@ def _extended(passages: DataFrame, source: DataFrame, key: str, text: str) -> Da
     texts = source.join(wanted, (F.col(key) == F.col("id")) & (F.col("version") == F.col("of"))).select(key, "version", text, "edges")
     kind = source.schema[key].dataType.simpleString()
     near = texts.mapInArrow(
-        _surroundings(text, key), f"`{key}` {kind}, version long, at int, back boolean, near array<struct<word:long,place:int>>"
+        _surroundings(text, key), f"`{key}` {kind}, version long, at int, back boolean, here int, near array<struct<word:long,place:int>>"
     )
-    near = near.groupBy(key, "version", "at", "back").agg(F.first("near").alias("near"))  # rows may repeat
+    near = near.groupBy(key, "version", "at", "back").agg(F.first("here").alias("here"), F.first("near").alias("near"))  # rows may repeat
     near = light(materialize(near, "surroundings"))
     others = near.select(F.struct(F.col(key).alias("id"), "version").alias("text"), F.col("at").alias("first_at"), "back", F.col("near").alias("first_near"))
     both = edges.withColumn("text", F.struct("first.id", "first.version"))
     both = both.join(near, [key, "version", "at", "back"]).join(others, ["text", "first_at", "back"])
     equal = F.zip_with("near", "first_near", lambda a, b: F.coalesce(a.word == b.word, F.lit(False)))
-    both = both.withColumn("more", F.coalesce(F.nullif(F.array_position(equal, False), F.lit(0)) - 1, F.size(equal)).cast("int"))
-    both = both.withColumn("place", F.try_element_at("near", F.nullif(F.col("more"), F.lit(0))).place)
+    more = F.coalesce(F.nullif(F.array_position(equal, False), F.lit(0)) - 1, F.size(equal)).cast("int")
+    both = both.withColumn("more", F.when(_same_text(key), 0).otherwise(more))
+    both = both.withColumn("place", F.coalesce(F.try_element_at("near", F.nullif(F.col("more"), F.lit(0))).place, "here"))
     of = lambda back, value: F.max(F.when(F.col("back") == back, F.col(value)))
     return (
         both.groupBy(*passages.columns)
-        .agg(of(True, "more").alias("earlier"), of(False, "more").alias("later"), of(True, "place").alias("begin"), of(False, "place").alias("stop"))
-        .withColumns(
-            {
-                "start": F.col("start") - F.col("earlier"),
-                "end": F.col("end") + F.col("later"),
-                "from": F.coalesce("begin", "from"),
-                "to": F.coalesce("stop", "to"),
-            }
-        )
-        .select(*passages.columns)
+        .agg(of(True, "more").alias("earlier"), of(False, "more").alias("later"), of(True, "place").alias("from"), of(False, "place").alias("to"))
+        .withColumns({"start": F.col("start") - F.col("earlier"), "end": F.col("end") + F.col("later")})
+        .select(*passages.columns, "from", "to")
     )
 
 
@@ -218,26 +221,28 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = 12, key: str = "doc_
     repeated = source.mapInArrow(_digests(text, min_words), "digest long").groupBy("digest").count().where("count > 1")
     runs = source.mapInArrow(
         _runs(text, key, min_words, key_filter(repeated.select("digest"))),
-        f"digest long, `{key}` {kind}, version long, start int, end int, from int, to int, whole boolean",
+        f"digest long, `{key}` {kind}, version long, start int, end int, last boolean",
     )
     runs = materialize(runs, "runs")
     place = F.struct(F.col(key).alias("id"), "version", "start")
     first = runs.groupBy("digest").agg(F.min(place).alias("first"))
-    same_text = F.struct(F.col(key), "version").eqNullSafe(F.struct("first.id", "first.version"))
     apart = F.col("start") >= F.col("first.start") + F.col("end") - F.col("start")
-    again = runs.join(first, "digest").where(~same_text | apart)
+    again = runs.join(first, "digest").where(~F.coalesce(_same_text(key), F.lit(False)) | apart).drop("digest")
 
     # matches with the same text that lie equally far apart in both continue each other
-    line = [F.col(key), F.col("version"), F.col("first.id"), F.col("first.version"), F.col("first.start") - F.col("start")]
-    order = Window.partitionBy(*line).orderBy("start", "end")
+    line = {"of": F.struct("first.id", "first.version"), "shift": F.col("first.start") - F.col("start")}
+    again = again.repartition(key, "version").withColumns(line)
+    order = Window.partitionBy(key, "version", *line).orderBy("start", "end")
     reached = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
     again = again.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)).cast("int"))
-    again = again.withColumns({"passage": F.sum("opens").over(order), "same": same_text, "shift": line[-1], "of": F.struct(*line[2:4])})
-    passages = again.groupBy(key, "version", "of", "shift", "passage", "same").agg(
-        *(F.min(c).alias(c) for c in ("start", "from", "first")), *(F.max(c).alias(c) for c in ("end", "to")), F.max("whole").alias("whole")
+    again = again.withColumn("passage", F.sum("opens").over(order))
+    passages = again.groupBy(key, "version", *line, "passage").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first"), F.max("last").alias("last")
     )
-    passages = materialize(passages.select(key, "version", "start", "end", "from", "to", "first", (F.col("whole") | F.col("same")).alias("fixed")), "passages")
-    found = passages.where("fixed").union(_extended(passages.where("not fixed"), source, key, text))
+    whole = F.col("last") & (F.col("start") == 0)
+    passages = materialize(passages.select(key, "version", "start", "end", "first", whole.alias("whole")), "passages")
+    found = passages.where("whole").withColumns({"from": F.lit(0), "to": F.lit(2**31 - 1)})
+    found = found.union(_extended(passages.where("not whole"), source, key, text))
 
     # passages may overlap
     before = Window.partitionBy(key, "version").orderBy("start", F.desc("end"), "first").rowsBetween(Window.unboundedPreceding, -1)
@@ -248,6 +253,7 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = 12, key: str = "doc_
         F.array_sort(F.collect_list(F.struct(F.col("from").alias("start"), F.col("to").alias("end"), F.col("id").alias("first_doc")))).alias("cuts"),
     )
     cuts = light(materialize(cuts, "cuts"))
+    upto = lambda x: F.struct(x.start, F.least(x.end, F.length(text)).alias("end"), x.first_doc)
     cut = lambda name: F.transform("cuts", lambda x: x[name])
     begins, ends = F.concat(F.array(F.lit(0)), cut("end")), F.concat(cut("start"), F.array(F.length(text)))
     kept = F.array_join(F.zip_with(begins, ends, lambda a, b: F.substring(F.col(text), a + 1, b - a)), "")
@@ -255,6 +261,7 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = 12, key: str = "doc_
         numbered(docs, key, text)
         .withColumn("version", F.xxhash64(text))
         .join(cuts, [key, "version"], "left")
+        .withColumn("cuts", F.transform("cuts", upto))
         .withColumns({text: F.when(F.col("cuts").isNull(), F.col(text)).otherwise(kept), "n_cut_words": F.coalesce("n_cut_words", F.lit(0).cast("long"))})
         .select(*own_columns(docs, key, text, added=("n_cut_words", "cuts")))
     )
