@@ -58,7 +58,7 @@ def on_event_dates(log: DataFrame, rows: DataFrame) -> DataFrame:
     return log.join(F.broadcast(dates), F.to_date(log["event_time"]).eqNullSafe(dates["_date"]), "left_semi")
 
 
-def stored_on_dates(log: DataFrame, late: DataFrame) -> DataFrame:
+def stored_on_dates(log: DataFrame, late: DataFrame, columns: tuple[str, ...] = RAW_EVENT_COLUMNS) -> DataFrame:
     """The rows of a stored `log`, partitioned by event_date, that could equal a clean row of `late`.
 
     A semi join on the partition column lets Spark skip every date that `late`
@@ -67,20 +67,27 @@ def stored_on_dates(log: DataFrame, late: DataFrame) -> DataFrame:
     """
     dates = clean_late(late).select(F.to_date("event_time").alias("event_date")).where(F.col("event_date").isNotNull())
     on_dates = log.join(F.broadcast(dates.distinct()), "event_date", "left_semi")
-    return on_dates.unionByName(log.where(F.col("event_date").isNull())).select(*RAW_EVENT_COLUMNS)
+    return on_dates.unionByName(log.where(F.col("event_date").isNull())).select(*columns)
 
 
 def late_additions(log: DataFrame, late: DataFrame) -> DataFrame:
     """Rows of `late` to add to the clean `log`: batch_no and the nine columns.
 
     `late` holds batch_no and the nine columns (more columns are ignored);
-    `log` holds the nine columns of rows already loaded.
+    `log` holds the nine columns of rows already loaded.  If it has a batch_no
+    too, rows of a batch are compared only with those of smaller numbers and of
+    none, so that a batch may arrive in several parts.
     """
     rows = clean_late(late)
     copies = rows.groupBy(_row_key(), "batch_no").agg(F.count(F.lit(1)).alias("_copies"))
     firsts = copies.groupBy("_row").agg(F.min(F.struct("batch_no", "_copies")).alias("_first"))
-    known = on_event_dates(log, rows).select(_row_key()).distinct()
-    new = firsts.join(known, "_row", "left_anti")
+    known = on_event_dates(log, rows)
+    if "batch_no" in log.columns:
+        since = F.coalesce("batch_no", F.lit(-(2**63)))
+        known = known.groupBy(_row_key()).agg(F.min(since).alias("_since"))
+        new = firsts.join(known, (firsts["_row"] == known["_row"]) & (known["_since"] < firsts["_first.batch_no"]), "left_anti")
+    else:
+        new = firsts.join(known.select(_row_key()).distinct(), "_row", "left_anti")
     each = new.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_first._copies"))))
     return each.select("_first.batch_no", *[F.col("_row")[c].alias(c) for c in RAW_EVENT_COLUMNS])
 

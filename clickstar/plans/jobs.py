@@ -16,7 +16,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickstar.operators import behavior, catalog, collation, customers, dashboard, products, quality, returns, revenue, star, trends
+from clickstar.operators import (
+    behavior,
+    catalog,
+    collation,
+    cubes,
+    customers,
+    dashboard,
+    journeys,
+    pricing,
+    products,
+    quality,
+    returns,
+    revenue,
+    star,
+    trends,
+    visitors,
+)
 from clickstar.operators.clean import clean_events as clean_rule
 from clickstar.operators.clean import clean_events_strict as strict_rule
 from clickstar.operators.clean import sales_frame
@@ -25,6 +41,7 @@ from clickstar.operators.late import late_revenue_restatement as restate_revenue
 from clickstar.operators.star import Star
 from clickstar.plans import dashboard as dashboards
 from clickstar.plans import warehouse
+from clickstar.plans.catalog import write_catalog
 from clickstar.plans.incremental import IncrementalWarehouse
 from clickstar.sources.csv_lines import parse_csv_lines
 from clickstar.sources.store import TableStore, input_version, materialize, new_run_dir, publish, shared_dir
@@ -37,6 +54,7 @@ from clickstar.streaming.deliveries import (
     monthly_sales_stream,
     running_totals,
 )
+from clickstar.streaming.visits import click_stream, visits, visits_stream
 
 
 def shop_clean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -344,6 +362,30 @@ def sales_lost_to_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.sales_lost_to_nulls(shop_clean(spark, source_dir))
 
 
+def ordered_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return journeys.ordered_funnel(shop_clean(spark, source_dir))
+
+
+def category_credit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return journeys.category_credit(shop_clean(spark, source_dir))
+
+
+def sales_below_list_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    return pricing.sales_below_list_price(shop_clean(spark, source_dir))
+
+
+def sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    return cubes.sales_cube(shop_sales(spark, source_dir))
+
+
+def visitors_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rolling visitor figures from daily summaries, which are stored and published as "visitors" for other periods."""
+    store = TableStore(spark, new_run_dir(spark, "visitors"))
+    daily = store.write(visitors.daily_visitors(shop_clean(spark, source_dir)), "daily_visitors")
+    publish(store, "visitors")
+    return visitors.rolling_visitors(daily)
+
+
 # Whole builds and audits ----------------------------------------------------
 
 
@@ -354,6 +396,15 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return warehouse.row_counts(store, Star.TABLES)
 
 
+def warehouse_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and publish the warehouse with a profile of its columns; `plans.catalog.open_warehouse` gives SQL access."""
+    store = TableStore(spark, new_run_dir(spark, "warehouse"))
+    warehouse.build_warehouse(shop_clean(spark, source_dir), store)
+    profile = write_catalog(store)
+    publish(store, "warehouse")
+    return profile
+
+
 def star_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     clean = materialize(shop_clean(spark, source_dir), "roundtrip-clean")
     return warehouse.star_roundtrip(star.build_star(clean), TableStore(spark, new_run_dir(spark, "roundtrip")))
@@ -490,3 +541,10 @@ def stream_kpi_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     stream = delivery_stream(spark, source_dir, "late_events.parquet")
     batch_totals_stream(stream, f"{run}/result", f"{run}/checkpoint").awaitTermination()
     return running_totals(spark.read.parquet(f"{run}/result"))
+
+
+def visits_from_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take up the clicks that no earlier run has seen; returns the visits of all."""
+    run = _lasting_dir(spark, source_dir, "visits")
+    visits_stream(click_stream(spark, source_dir, "shop_events.parquet"), f"{run}/visits", f"{run}/checkpoint").awaitTermination()
+    return visits(spark, f"{run}/visits")

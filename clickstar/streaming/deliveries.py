@@ -79,15 +79,17 @@ def ingest_late_stream(stream: DataFrame, export: DataFrame, location: str, chec
     """Append the new events of each arriving delivery to the clean log at `location`.
 
     `export` is the clean log of the main export (the nine columns), which the
-    first micro-batch stores.  Rows of deliveries carry their batch_no.  The
-    checkpoint belongs to the log: keep or drop both together.
+    first micro-batch stores.  Rows of deliveries carry their batch_no.  A
+    delivery batch may come in several files and micro-batches, as long as
+    smaller numbers come first.  The checkpoint belongs to the log: keep or drop
+    both together.
     """
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
         if epoch_id == 0:
             _append(export.withColumn("batch_no", F.lit(None).cast("bigint")), _EXPORT, location)
         earlier = streamed_log(batch.sparkSession, location).where(F.col("epoch") < epoch_id)
-        _append(late_additions(stored_on_dates(earlier, batch), batch), epoch_id, location)
+        _append(late_additions(stored_on_dates(earlier, batch, LATE_COLUMNS), batch), epoch_id, location)
 
     writer = stream.select(*LATE_COLUMNS).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -187,6 +187,26 @@ def test_stream_restart_neither_loses_nor_repeats(spark, tables, expected, tmp_p
     assert streamed_log(spark, sink).count() == shop.count() + sum(expected.values())
 
 
+def test_copies_of_a_delivery_in_several_files(spark, tables, expected, tmp_path):
+    """Every file takes half of the rows, copies of one row apart, so most batches arrive in two parts."""
+    source, shop, _ = tables
+    run = new_run_dir(spark, "test-split")
+    duckdb.sql(f"CREATE TEMP TABLE late AS SELECT *, row_number() OVER (PARTITION BY {', '.join(LATE_COLUMNS)}) AS n FROM '{source}/late_events.parquet'")
+    batches = [x[0] for x in duckdb.sql("SELECT DISTINCT batch_no FROM late ORDER BY 1").fetchall()]
+    edges = [-1, *batches[:: max(1, len(batches) // 3)][1:], 10**9]
+    for lo, hi in zip(edges[:-1], edges[1:], strict=True):
+        for part in (0, 1):
+            folder = tmp_path / f"{lo}-{part}"
+            folder.mkdir()
+            duckdb.sql(f"COPY (SELECT * EXCLUDE n FROM late WHERE batch_no > {lo} AND batch_no <= {hi} AND n % 2 = {part}) TO '{folder}/part.parquet'")
+            for file in folder.iterdir():
+                (tmp_path / "landing").mkdir(exist_ok=True)
+                (tmp_path / "landing" / f"{lo + 1:09d}-{part}.parquet").write_bytes(file.read_bytes())
+            ingest_late_stream(delivery_stream(spark, str(tmp_path / "landing")), shop, f"{run}/log", f"{run}/checkpoint").awaitTermination()
+    assert max(expected.values()) > 1
+    assert _rows(ingested_rows(spark, f"{run}/log")) == expected
+
+
 def test_a_delivery_reads_only_the_dates_it_touches(spark, tables):
     _, shop, late = tables
     stored = f"{new_run_dir(spark, 'test-dated')}/log"
