@@ -28,6 +28,8 @@ GEAR = np.random.default_rng(7).integers(0, 2**32, 256, dtype=np.uint32)
 GEAR[list(WHITESPACE)] = GEAR[32]
 #: Bytes that the rolling hash covers.
 REACH = 16
+#: Where a cut ends that takes a whole text.
+_END = 2**31 - 2
 #: One word in four ends a chunk, on average.
 CUT_BELOW = np.uint32(2**32 // 4)
 
@@ -126,32 +128,26 @@ def _surroundings(text: str, key: str):
         for part in slices(batches, text):
             words = split_words(part.column(text), RULE)
             bounds, place = chunk_bounds(words), _Places(words)
-            row, at, here, back, near = [], [], [], [], []
-            for k, edges in enumerate(part.column("edges").to_pylist()):
-                for edge in edges:
-                    word = int(words.first[k]) + edge["at"]
-                    if edge["back"]:
-                        low = max(int(words.first[k]), int(bounds[max(np.searchsorted(bounds, word) - 1, 0)]))
-                        inside = np.arange(word - 1, low - 1, -1)
-                        to = inside
-                    else:
-                        high = int(bounds[min(np.searchsorted(bounds, word, "right"), len(bounds) - 1)])
-                        inside = np.arange(word, min(high, int(words.first[k + 1])))
-                        to = inside + 1
-                    row.append(k)
-                    at.append(edge["at"])
-                    back.append(edge["back"])
-                    here.append(int(place(np.array([word]), np.array([k]))[0]))
-                    near.append((words.key[inside].view(np.int64), place(to, np.full(len(to), k)).astype(np.int32)))
-            offsets = np.cumsum([0, *(len(x) for x, _ in near)]).astype(np.int32)
-            joined = [np.concatenate([np.empty(0, kind), *(x[c] for x in near)]) for c, kind in enumerate((np.int64, np.int32))]
+            edges = part.column("edges")
+            text_of = np.repeat(np.arange(part.num_rows), edges.value_lengths().to_numpy())
+            at, back = (edges.flatten().field(c).to_numpy(zero_copy_only=False) for c in ("at", "back"))
+            here = words.first[text_of] + at
+            # up to the chunk's other end, away from the edge
+            low = bounds[np.maximum(np.searchsorted(bounds, here) - 1, 0)]
+            high = bounds[np.minimum(np.searchsorted(bounds, here, "right"), len(bounds) - 1)]
+            length = np.where(back, here - np.maximum(low, words.first[text_of]), np.minimum(high, words.first[text_of + 1]) - here)
+            offsets = np.append(0, np.cumsum(length))
+            step, backward = np.arange(offsets[-1]) - np.repeat(offsets[:-1], length), np.repeat(back, length)
+            inside = np.repeat(here, length) + np.where(backward, -1 - step, step)
+            near = [words.key[inside].view(np.int64), place(np.where(backward, inside, inside + 1), np.repeat(text_of, length)).astype(np.int32)]
+            near = pa.StructArray.from_arrays([*map(pa.array, near)], fields=list(kind))
             yield pa.RecordBatch.from_arrays(
                 [
-                    *(part.column(c).take(pa.array(row, pa.int64())) for c in (key, "version")),
-                    pa.array(at, pa.int32()),
-                    pa.array(back, pa.bool_()),
-                    pa.array(here, pa.int32()),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays([*map(pa.array, joined)], fields=list(kind))),
+                    *(part.column(c).take(pa.array(text_of)) for c in (key, "version")),
+                    pa.array(at.astype(np.int32)),
+                    pa.array(back.astype(bool)),
+                    pa.array(place(here, text_of).astype(np.int32)),
+                    pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), near),
                 ],
                 [key, "version", "at", "back", "here", "near"],
             )
@@ -241,7 +237,7 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = 12, key: str = "doc_
     )
     whole = F.col("last") & (F.col("start") == 0)
     passages = materialize(passages.select(key, "version", "start", "end", "first", whole.alias("whole")), "passages")
-    found = passages.where("whole").withColumns({"from": F.lit(0), "to": F.lit(2**31 - 1)})
+    found = passages.where("whole").withColumns({"from": F.lit(0), "to": F.lit(_END)})
     found = found.union(_extended(passages.where("not whole"), source, key, text))
 
     # passages may overlap
@@ -253,15 +249,20 @@ def cut_repeated_passages(docs: DataFrame, min_words: int = 12, key: str = "doc_
         F.array_sort(F.collect_list(F.struct(F.col("from").alias("start"), F.col("to").alias("end"), F.col("id").alias("first_doc")))).alias("cuts"),
     )
     cuts = light(materialize(cuts, "cuts"))
-    upto = lambda x: F.struct(x.start, F.least(x.end, F.length(text)).alias("end"), x.first_doc)
     cut = lambda name: F.transform("cuts", lambda x: x[name])
     begins, ends = F.concat(F.array(F.lit(0)), cut("end")), F.concat(cut("start"), F.array(F.length(text)))
     kept = F.array_join(F.zip_with(begins, ends, lambda a, b: F.substring(F.col(text), a + 1, b - a)), "")
+    everything = F.array(F.struct(F.lit(0).alias("start"), F.length(text).alias("end"), F.get("cuts", F.lit(0)).first_doc.alias("first_doc")))
     return (
         numbered(docs, key, text)
         .withColumn("version", F.xxhash64(text))
         .join(cuts, [key, "version"], "left")
-        .withColumn("cuts", F.transform("cuts", upto))
-        .withColumns({text: F.when(F.col("cuts").isNull(), F.col(text)).otherwise(kept), "n_cut_words": F.coalesce("n_cut_words", F.lit(0).cast("long"))})
+        .withColumns(
+            {
+                text: F.when(F.col("cuts").isNull(), F.col(text)).otherwise(kept),
+                "n_cut_words": F.coalesce("n_cut_words", F.lit(0).cast("long")),
+                "cuts": F.when(F.get("cuts", F.lit(0)).end == _END, everything).otherwise(F.col("cuts")),
+            }
+        )
         .select(*own_columns(docs, key, text, added=("n_cut_words", "cuts")))
     )
