@@ -54,6 +54,7 @@ from clickstar.streaming.deliveries import (
     monthly_sales_stream,
     running_totals,
 )
+from clickstar.streaming.reminders import REMINDER_SCHEMA, cart_reminders_stream
 from clickstar.streaming.visits import click_stream, visits, visits_stream
 
 
@@ -548,3 +549,12 @@ def visits_from_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
     run = _lasting_dir(spark, source_dir, "visits")
     visits_stream(click_stream(spark, source_dir, "shop_events.parquet"), f"{run}/visits", f"{run}/checkpoint").awaitTermination()
     return visits(spark, f"{run}/visits")
+
+
+def cart_reminders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Carts left without a purchase within a day, from the clicks of all runs so far."""
+    run = _lasting_dir(spark, source_dir, "reminders")
+    stream = click_stream(spark, source_dir, "shop_events.parquet")
+    cart_reminders_stream(stream, f"{run}/reminders", f"{run}/checkpoint").awaitTermination()
+    found = spark.read.schema(REMINDER_SCHEMA).parquet(f"{run}/reminders")
+    return found.withColumn("carted_at", found["carted_at"].cast("timestamp_ntz"))
