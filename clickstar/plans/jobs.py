@@ -27,6 +27,7 @@ from clickstar.operators import (
     pricing,
     products,
     quality,
+    repairs,
     returns,
     revenue,
     star,
@@ -406,6 +407,18 @@ def warehouse_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile
 
 
+def repaired_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fill in what sales lack, and publish a warehouse that keeps them as "repaired_warehouse"."""
+    clean = shop_clean(spark, source_dir)
+    store = TableStore(spark, new_run_dir(spark, "repaired"))
+    repaired = store.write(repairs.repaired_sales(clean), "repaired_sales")
+    warehouse.build_warehouse(repairs.repaired_log(clean, repaired), store)
+    publish(store, "repaired_warehouse")
+    return repaired.select(
+        *("event_time", "event_type", "product_id", "user_id", "user_session", "brand", "category_code", "price", "in_fact")
+    )
+
+
 def star_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     clean = materialize(shop_clean(spark, source_dir), "roundtrip-clean")
     return warehouse.star_roundtrip(star.build_star(clean), TableStore(spark, new_run_dir(spark, "roundtrip")))
