@@ -24,6 +24,7 @@ from clickstar.operators import (
     customers,
     dashboard,
     journeys,
+    offers,
     pricing,
     products,
     quality,
@@ -388,6 +389,16 @@ def visitors_any_period(spark: SparkSession, source_dir: str) -> DataFrame:
     return visitors.rolling_visitors(daily)
 
 
+def next_product_offers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten offers for each user, published as "offers" with a test on the last months, `offers_test`."""
+    clean = shop_clean(spark, source_dir)
+    store = TableStore(spark, new_run_dir(spark, "offers"))
+    made = store.write(offers.product_offers(clean), "offers")
+    store.write(offers.foreseen_purchases(clean), "offers_test")
+    publish(store, "offers")
+    return made
+
+
 # Whole builds and audits ----------------------------------------------------
 
 
