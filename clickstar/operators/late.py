@@ -70,6 +70,17 @@ def stored_on_dates(log: DataFrame, late: DataFrame, columns: tuple[str, ...] =
     return on_dates.unionByName(log.where(F.col("event_date").isNull())).select(*columns)
 
 
+def possible_copies(log: DataFrame, late: DataFrame) -> DataFrame:
+    """The rows of `log` that could equal a row of a small `late`, found by a hash of the nine values.
+
+    The hashes of `late` are broadcast, so the log is read where it lies and
+    only the rows found go on to be compared.
+    """
+    value = F.xxhash64(*RAW_EVENT_COLUMNS)
+    hashes = late.select(value.alias("_hash")).distinct()
+    return log.join(F.broadcast(hashes), value == F.col("_hash"), "left_semi")
+
+
 def late_additions(log: DataFrame, late: DataFrame) -> DataFrame:
     """Rows of `late` to add to the clean `log`: batch_no and the nine columns.
 

@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from clickstar.operators import star as st
 from clickstar.operators.clean import is_sale, valid_event
-from clickstar.operators.late import late_additions, stored_on_dates
+from clickstar.operators.late import late_additions, possible_copies, stored_on_dates
 from clickstar.operators.keys import with_surrogate_key
 from clickstar.plans.warehouse import build_warehouse
 from clickstar.sources.store import TableStore, materialize
@@ -77,15 +77,25 @@ _BATCH_COLUMNS = (
 )
 _BATCH_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in _BATCH_COLUMNS])
 
+# Deliveries of at most so many rows are broadcast to the stored tables; larger ones are shuffled with them.
+_BROADCAST_ROWS = 500_000
+
 # Tables that the main export leaves without rows.
 _LATE_ONLY = {"late_rows": _LATE_SCHEMA, "batch_loads": _BATCH_SCHEMA}
 
 
 def _first_seen(added: DataFrame, old: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Members (`cols`) of the added rows that `old` lacks, each with the first batch that has it."""
-    fresh = added.groupBy(*cols).agg(F.min("batch_no").alias("batch_no"))
-    same = reduce(lambda a, b: a & b, [fresh[c].eqNullSafe(old[c]) for c in cols])
-    return materialize(fresh.join(old, same, "left_anti"), "first-seen")
+    """Members (`cols`) of the added rows that `old` lacks, each with the first batch that has it.
+
+    An anti join cannot broadcast the few members on its left, and would shuffle
+    the whole stored dimension.  So that is cut to the members first.
+    """
+    fresh = materialize(added.groupBy(*cols).agg(F.min("batch_no").alias("batch_no")), "members")
+    same = lambda a, b: reduce(lambda x, y: x & y, [a[c].eqNullSafe(b[c]) for c in cols])
+    if fresh.count() <= _BROADCAST_ROWS:
+        members = fresh.select(*cols)
+        old = F.broadcast(old.join(F.broadcast(members), same(old, members), "left_semi"))
+    return materialize(fresh.join(old, same(fresh, old), "left_anti"), "first-seen")
 
 
 def _per_batch(members: DataFrame, name: str) -> DataFrame:
@@ -213,11 +223,14 @@ class IncrementalWarehouse:
         pending = late.where(F.col("batch_no") > F.lit(last))
         if through_batch is not None:
             pending = pending.where(F.col("batch_no") <= F.lit(through_batch))
-        bounds = pending.agg(F.min("batch_no").alias("lo"), F.max("batch_no").alias("hi")).first()
+        bounds = pending.agg(F.min("batch_no").alias("lo"), F.max("batch_no").alias("hi"), F.count(F.lit(1)).alias("rows")).first()
         if bounds["hi"] is None:
             return self.spark.createDataFrame([], _LATE_SCHEMA)
 
-        added = self._write(late_additions(stored_on_dates(self.table("clean_events"), pending), pending), "late_rows", load)
+        known = stored_on_dates(self.table("clean_events"), pending)
+        if bounds["rows"] <= _BROADCAST_ROWS:
+            known = possible_copies(known, pending)
+        added = self._write(late_additions(known, pending), "late_rows", load)
         new_clean = self._write(added.select(*RAW_EVENT_COLUMNS), "clean_events", load)
 
         news = [added.groupBy("batch_no").agg(F.count(F.lit(1)).alias("added_rows"), F.count_if(is_sale()).alias("new_sales"))]

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickstar.operators.clean import clean_events
-from clickstar.operators.late import LATE_COLUMNS, late_additions, stored_on_dates
+from clickstar.operators.late import LATE_COLUMNS, late_additions, possible_copies, stored_on_dates
 from clickstar.plans import jobs
 from clickstar.plans.incremental import IncrementalWarehouse
 from clickstar.sources.store import new_run_dir
@@ -26,6 +26,7 @@ from clickstar.streaming.deliveries import (
     streamed_log,
 )
 from tests.conftest import data_dir
+from tests.edge_log import edge_rows
 from tests.test_plans import plan
 
 
@@ -219,6 +220,19 @@ def test_a_delivery_reads_only_the_dates_it_touches(spark, tables):
     assert _rows(late_additions(log, batch)) == _rows(late_additions(shop, batch))
 
 
+def test_a_small_delivery_leaves_the_log_in_place(spark):
+    """Even without Spark's own size guess, the delivery is broadcast and the log is not shuffled."""
+    log = spark.createDataFrame(edge_rows(), RAW_EVENT_SCHEMA)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = possible_copies(log, log.limit(2))
+        assert "BroadcastHashJoin" in plan(found) and "SortMergeJoin" not in plan(found)
+        wanted = {tuple(x) for x in log.limit(2).collect()}
+        assert {tuple(x) for x in found.collect()} == wanted
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_streaming_aggregates(spark, tables):
     source, _, late = tables
     run = new_run_dir(spark, "test-stream-aggregates")
