@@ -47,7 +47,14 @@ from clickstar.plans.catalog import write_catalog
 from clickstar.plans.incremental import IncrementalWarehouse
 from clickstar.sources.csv_lines import parse_csv_lines
 from clickstar.sources.store import TableStore, input_version, materialize, new_run_dir, publish, shared_dir
-from clickstar.sources.tables import read_csv_lines, read_late_events, read_shop_events, table_path
+from clickstar.sources.tables import (
+    LATE_EVENT_SCHEMA,
+    read_csv_lines,
+    read_late_events,
+    read_shop_events,
+    stream_table,
+    table_path,
+)
 from clickstar.streaming.deliveries import (
     batch_totals_stream,
     delivery_stream,
@@ -563,7 +570,7 @@ def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_kpi_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-batches")
-    stream = delivery_stream(spark, source_dir, "late_events.parquet")
+    stream = stream_table(spark, source_dir, "late_events", LATE_EVENT_SCHEMA)
     batch_totals_stream(stream, f"{run}/result", f"{run}/checkpoint").awaitTermination()
     return running_totals(spark.read.parquet(f"{run}/result"))
 

@@ -254,3 +254,13 @@ def test_streaming_aggregates(spark, tables):
                for x, y in zip(totals, totals[1:]))
     assert totals[-1].purchases_to_date == buys.count()
     assert totals[-1].revenue_to_date == sum(r for _, r in monthly.values())
+
+
+@pytest.mark.parametrize("name", ["stream_kpi_by_batch"])
+def test_streams_read_tables_of_many_files(spark, tables, tmp_path, name):
+    source, _, _ = tables
+    for table in ("late_events", "shop_events"):
+        spark.read.parquet(table_path(source, table)).repartition(3).write.parquet(table_path(str(tmp_path), table))
+    job = getattr(jobs, name)
+    found = Counter(map(tuple, job(spark, str(tmp_path)).collect()))
+    assert found and found == Counter(map(tuple, job(spark, source).collect()))
