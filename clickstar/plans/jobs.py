@@ -49,6 +49,7 @@ from clickstar.sources.csv_lines import parse_csv_lines
 from clickstar.sources.store import TableStore, input_version, materialize, new_run_dir, publish, shared_dir
 from clickstar.sources.tables import (
     LATE_EVENT_SCHEMA,
+    RAW_EVENT_SCHEMA,
     read_csv_lines,
     read_late_events,
     read_shop_events,
@@ -57,14 +58,13 @@ from clickstar.sources.tables import (
 )
 from clickstar.streaming.deliveries import (
     batch_totals_stream,
-    delivery_stream,
     ingest_late_stream,
     ingested_rows,
     monthly_sales_stream,
     running_totals,
 )
 from clickstar.streaming.reminders import REMINDER_SCHEMA, cart_reminders_stream
-from clickstar.streaming.visits import click_stream, visits, visits_stream
+from clickstar.streaming.visits import visits, visits_stream
 
 
 def shop_clean(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -555,7 +555,7 @@ def late_revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_event_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Take up the deliveries that no earlier run has seen; returns what all runs have added."""
     run = _lasting_dir(spark, source_dir, "stream-ingest")
-    stream = delivery_stream(spark, source_dir, "late_events.parquet")
+    stream = stream_table(spark, source_dir, "late_events", LATE_EVENT_SCHEMA)
     query = ingest_late_stream(stream, shop_clean(spark, source_dir), f"{run}/log", f"{run}/checkpoint")
     query.awaitTermination()
     return ingested_rows(spark, f"{run}/log").select(*LATE_COLUMNS)
@@ -563,7 +563,7 @@ def stream_event_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     run = new_run_dir(spark, "stream-monthly")
-    stream = delivery_stream(spark, source_dir, "late_events.parquet")
+    stream = stream_table(spark, source_dir, "late_events", LATE_EVENT_SCHEMA)
     monthly_sales_stream(stream, f"{run}/result", f"{run}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/result").orderBy("year", "month")
 
@@ -578,14 +578,14 @@ def stream_kpi_by_batch(spark: SparkSession, source_dir: str) -> DataFrame:
 def visits_from_clicks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Take up the clicks that no earlier run has seen; returns the visits of all."""
     run = _lasting_dir(spark, source_dir, "visits")
-    visits_stream(click_stream(spark, source_dir, "shop_events.parquet"), f"{run}/visits", f"{run}/checkpoint").awaitTermination()
+    visits_stream(stream_table(spark, source_dir, "shop_events", RAW_EVENT_SCHEMA), f"{run}/visits", f"{run}/checkpoint").awaitTermination()
     return visits(spark, f"{run}/visits")
 
 
 def cart_reminders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Carts left without a purchase within a day, from the clicks of all runs so far."""
     run = _lasting_dir(spark, source_dir, "reminders")
-    stream = click_stream(spark, source_dir, "shop_events.parquet")
+    stream = stream_table(spark, source_dir, "shop_events", RAW_EVENT_SCHEMA)
     cart_reminders_stream(stream, f"{run}/reminders", f"{run}/checkpoint").awaitTermination()
     found = spark.read.schema(REMINDER_SCHEMA).parquet(f"{run}/reminders")
     return found.withColumn("carted_at", found["carted_at"].cast("timestamp_ntz"))

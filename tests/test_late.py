@@ -256,7 +256,7 @@ def test_streaming_aggregates(spark, tables):
     assert totals[-1].revenue_to_date == sum(r for _, r in monthly.values())
 
 
-@pytest.mark.parametrize("name", ["stream_kpi_by_batch"])
+@pytest.mark.parametrize("name", ["stream_monthly_sales", "stream_kpi_by_batch", "stream_event_ingest", "visits_from_clicks", "cart_reminders"])
 def test_streams_read_tables_of_many_files(spark, tables, tmp_path, name):
     source, _, _ = tables
     for table in ("late_events", "shop_events"):
