@@ -16,22 +16,28 @@ def ordered_funnel(clean: DataFrame, days: int = 7) -> DataFrame:
     Each user's rows of a product pass a small state machine in time order: it
     holds the latest view so far, and the latest view that a cart row followed.
     Later views always leave more time, so no other needs to be kept.  Rows of
-    the same time count as in order.
+    the same time count as in order.  A user's last row of a product holds what
+    was reached, so that a task keeps no table of its users.
     """
     step = F.when(is_type("view"), 0).when(is_type("cart"), 1).when(is_type("purchase"), 2)
     rows = clean.where(F.col("event_time").isNotNull()).select("product_id", "user_id", "event_time", step.alias("step")).where("step is not null")
-    so_far = Window.partitionBy("product_id", "user_id").orderBy("event_time", "step").rowsBetween(Window.unboundedPreceding, 0)
-    seen = rows.withColumn("viewed", F.max(F.when(F.col("step") == 0, F.col("event_time"))).over(so_far))
+    in_order = Window.partitionBy("product_id", "user_id").orderBy("event_time", "step")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    seen = rows.withColumns(
+        {"viewed": F.max(F.when(F.col("step") == 0, F.col("event_time"))).over(so_far), "last": F.lead("step").over(in_order).isNull()}
+    )
     seen = seen.withColumn("carted", F.max(F.when(F.col("step") == 1, F.col("viewed"))).over(so_far))
     soon = lambda since: F.col("event_time") <= F.col(since) + F.expr(f"interval {int(days)} days")
-    reached = lambda what: F.coalesce(F.bool_or(what), F.lit(False))
-    users = seen.groupBy("product_id", "user_id").agg(
-        reached(F.col("step") == 0).alias("view"),
+    reached = lambda what: F.coalesce(F.bool_or(what).over(so_far), F.lit(False))
+    users = seen.select(
+        "product_id",
+        "viewed",
+        "last",
         reached((F.col("step") == 1) & soon("viewed")).alias("cart"),
         reached((F.col("step") == 2) & soon("carted")).alias("cart_buy"),
         reached((F.col("step") == 2) & soon("viewed")).alias("buy"),
-    )
-    counts = users.where("view").groupBy("product_id").agg(
+    ).where("last and viewed is not null")
+    counts = users.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("viewers"), F.count_if("cart").alias("carters"), F.count_if("cart_buy").alias("cart_buyers"), F.count_if("buy").alias("buyers")
     )
     return counts.select(

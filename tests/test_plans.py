@@ -8,6 +8,7 @@ import io
 import pytest
 
 from clickstar.operators import star
+from clickstar.operators.journeys import ordered_funnel
 from clickstar.plans import jobs
 from tests.conftest import data_dir
 
@@ -71,3 +72,9 @@ def test_the_log_is_not_shuffled_by_date_or_category(spark):
     joins = text[text.index("(1)") :].split("\n\n")
     shuffled = [x for x in joins if "SortMergeJoin" in x and ("category_code" in x or "full_date" in x)]
     assert "BroadcastHashJoin" in text and not shuffled
+
+
+def test_the_ordered_funnel_keeps_no_table_of_users(spark):
+    rows = spark.createDataFrame([(1, 1, "view", None)], "product_id long, user_id long, event_type string, event_time timestamp_ntz")
+    text = plan(ordered_funnel(rows))
+    assert "Keys [1]: [product_id" in text and "Keys [2]" not in text
