@@ -67,11 +67,12 @@ def row_counts(store: TableStore, names: list[str] | tuple[str, ...]) -> DataFra
 def same_rows(written: DataFrame, read: DataFrame) -> DataFrame:
     """One row: rows_written, rows_read, and whether the two hold the same multiset of rows.
 
-    Rows are tagged by side and grouped on every column (NULLs group
-    together, decimals and timestamps compare exactly); the sides match when
-    every group has as many rows from each.  One shuffle, exact, and no
-    row reaches the driver.  Column names and types must match as well
-    (Parquet reads every column back as nullable, so nullability is not compared).
+    Each side adds up two independent 64-bit hashes of its rows, in which NULLs
+    and their places count; the sides match when their row counts and both sums
+    are equal.  Tables that differ pass with a chance of about 2 to the power of
+    -128.  No row is shuffled or reaches the driver.  Column names and types must
+    match as well (Parquet reads every column back as nullable, so nullability is
+    not compared).
     """
     cols = written.columns
     if cols != read.columns:
@@ -80,14 +81,15 @@ def same_rows(written: DataFrame, read: DataFrame) -> DataFrame:
             count(written).alias("rows_written"), count(read).alias("rows_read"), F.lit(False).alias("same")
         )
     same_schema = [(f.name, f.dataType) for f in written.schema] == [(f.name, f.dataType) for f in read.schema]
-    tagged = written.select(*cols, F.lit(1).alias("_w"), F.lit(0).alias("_r")).unionByName(
-        read.select(*cols, F.lit(0).alias("_w"), F.lit(1).alias("_r"))
-    )
-    groups = tagged.groupBy(*cols).agg(F.sum("_w").alias("w"), F.sum("_r").alias("r"))
-    return groups.agg(
-        F.coalesce(F.sum("w"), F.lit(0)).cast("bigint").alias("rows_written"),
-        F.coalesce(F.sum("r"), F.lit(0)).cast("bigint").alias("rows_read"),
-        (F.coalesce(F.bool_and(F.col("w") == F.col("r")), F.lit(True)) & F.lit(same_schema)).alias("same"),
+    row = [*cols, *(F.col(c).isNull() for c in cols)]
+    hashes = {name: F.xxhash64(F.lit(name), *row).cast("decimal(38,0)") for name in ("first", "second")}
+    side = lambda df, sign: df.select(F.lit(sign).alias("sign"), *((sign * value).alias(name) for name, value in hashes.items()))
+    balanced = lambda name: F.coalesce(F.sum(name), F.lit(0)) == 0
+    rows = lambda sign: F.count_if(F.col("sign") == sign)
+    return side(written, 1).unionByName(side(read, -1)).agg(
+        rows(1).alias("rows_written"),
+        rows(-1).alias("rows_read"),
+        ((rows(1) == rows(-1)) & balanced("first") & balanced("second") & F.lit(same_schema)).alias("same"),
     )
 
 

@@ -18,6 +18,7 @@ from clickstar.plans.jobs import shop_clean
 from clickstar.sources.store import TableStore, new_run_dir, published
 from tests.conftest import data_dir
 from tests.edge_log import edge_log
+from tests.test_plans import plan
 
 
 def _multiset(df):
@@ -43,6 +44,14 @@ def test_same_rows_detects_a_difference(spark):
     assert warehouse.same_rows(a, a).first().same
 
 
+def test_same_rows_shuffles_no_row(spark):
+    a = spark.createDataFrame([(1, None), (None, 2)], "k int, v int")
+    b = spark.createDataFrame([(None, 1), (2, None)], "k int, v int")
+    assert not warehouse.same_rows(a, b).first().same
+    assert warehouse.same_rows(a.limit(0), b.limit(0)).first().same
+    assert "hashpartitioning" not in plan(warehouse.same_rows(a, b))
+
+
 def test_rebuild_gives_same_tables_and_overwrites(spark):
     clean = shop_clean(spark, data_dir("sf0.001"))
     store = TableStore(spark, new_run_dir(spark, "test-rebuild"))
