@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickstar.llm.components import connected_components
-from clickstar.llm.tables import key_filter, light, may_hold, own_columns, stored_rows
+from clickstar.llm.tables import join_few, key_filter, may_hold, own_columns, stored_rows, without
 from clickstar.llm.words import WHITESPACE, WordRule, Words, grams, mixed, sequence_key, slices, split_words
 from clickstar.sources.store import materialize
 
@@ -355,8 +355,8 @@ def similar_documents(
         F.when(F.col("members") > GROUP, F.col("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(groups))).alias("bucket"),
     )
     chosen = clusters.join(members, "cluster").join(classes, "set_id")
-    chosen = light(materialize(chosen.drop("first"), "candidates"))
-    sets = docs.select(text, place).join(chosen, "place").mapInArrow(
+    chosen = materialize(chosen.drop("first"), "candidates")
+    sets = join_few(docs.select(text, place), chosen, "place").mapInArrow(
         _payload(n, text), "set_id long, copies long, cluster long, blocks int, bucket long, shingles binary"
     )
     block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
@@ -388,4 +388,4 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id").alias("place")
     found = similar_documents(rows.select(place, "text"), n, percent, key="place")
     others = materialize(found.where("place != component_id").select("place.id"), "copies")
-    return rows.join(light(others), "id", "left_anti").select(*own_columns(docs, "doc_id", "text"))
+    return without(rows, others).select(*own_columns(docs, "doc_id", "text"))

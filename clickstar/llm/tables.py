@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,3 +65,35 @@ def may_hold(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Whether each key may be in the filter; False is certain."""
     bit = keys >> np.uint64(64 - FILTER_BITS)
     return (bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) != 0
+
+
+def join_few(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Join wide rows with a stored table of narrow ones that has a match for few of them.
+
+    If the stored table is too large for a broadcast, a key filter keeps nearly
+    all wide rows without a match out of the shuffle.
+    """
+    if stored.count() <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), key)
+    bitmap = key_filter(stored.select(F.xxhash64(key).alias("key")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch.column(batch.num_columns - 1).to_numpy().view(np.uint64)
+            yield batch.filter(pa.array(may_hold(bitmap.value, hashes))).select(range(batch.num_columns - 1))
+
+    return rows.select("*", F.xxhash64(key)).mapInArrow(run, rows.schema).join(stored, key)
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """`stored_rows` but those whose id is in `dropped`.
+
+    Ids of neighbouring rows share a row of 64 marks, so that the marks can be
+    broadcast, and the rows left unshuffled, for tables 64 times as large.
+    """
+    bit = F.col("id").bitwiseAND(F.lit(63)).cast("int")
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    marks = dropped.groupBy(F.shiftright("id", 6).alias("marks of")).agg(F.bit_or(mark).alias("marks"))
+    marks = light(materialize(marks, "marks"))
+    kept = rows.join(marks, F.shiftright("id", 6) == F.col("marks of"), "left")
+    return kept.where(F.coalesce("marks", F.lit(0).cast("long")).bitwiseAND(mark) == 0).drop("marks of", "marks")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from clickstar.llm import tables
 from clickstar.llm.ngram_join import drop_near_duplicates, join_cluster, similar_documents
 from tests.conftest import data_dir
 from tests.llm.plain import ODD_TEXTS, edited, made_up_texts, similar
@@ -59,6 +60,19 @@ def test_blocks_of_a_large_cluster_find_the_same_links():
     assert across == {(a, b) for a, b in links if a < 30 <= b}
 
 
+def test_documents_are_not_shuffled_to_drop_many_copies(spark, monkeypatch):
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 40)
+    texts = made_up_texts(8, [30] * 300)
+    docs = [(k, text) for k, text in enumerate(texts + [edited(x, 1, k) for k, x in enumerate(texts[:100])] + texts[:100])]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = drop_near_duplicates(spark.createDataFrame(docs, SCHEMA).repartition(4), 3, 70)
+        assert "SortMergeJoin" not in kept._jdf.queryExecution().toString()
+        assert rows_of(kept) == sorted(docs[k] for k in {x[2] for x in similar(docs, 3, 70)})
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_one_of_each_group_stays_with_all_columns(spark):
     text, other, rest, last = made_up_texts(5, [40, 40, 40, 40])
     rows = [(2, text, "x", 1), (1, text.replace(" ", "  "), "y", 2), (3, other, "z", 3), (4, None, None, None), (5, None, "", 5)]
