@@ -12,11 +12,9 @@ four steps:
    cannot miss each other there.  A larger set is cut at fixed hashes into
    segments so short that linked sets agree in twenty whole segments on average;
    the chance that a pair just at the threshold agrees in none is about 2e-9.
-3. Each cluster of candidates goes to a task that stores its sets in a prefix
-   tree, most frequent n-grams first.  Every set walks down the tree once,
-   sharing the overlap of common prefixes, and leaves a subtree as soon as its
-   remaining length cannot reach the threshold.  A large cluster is cut into
-   blocks, and each pair of blocks is a task.
+3. Each cluster of candidates goes to a task that counts the n-grams which its
+   sets share, for all pairs at once.  A large cluster is cut into blocks, and
+   each pair of blocks is a task.
 4. Links become components, each named by its smallest doc_id.
 """
 
@@ -24,6 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from math import factorial
 
 import numpy as np
@@ -39,10 +38,16 @@ from clickstar.sources.store import materialize
 
 RULE = WordRule(WHITESPACE, lower=True)
 
-#: Sets in one block of a cluster; a task holds two blocks.
-BLOCK = 1024
+#: N-grams in one block of a cluster; a task holds two blocks.
+BLOCK = 1 << 20
+#: Sets with fewer n-grams count as so many, which bounds the pairs in a task.
+LEAST = 256
 #: Small clusters are gathered into groups of about so many sets.
 GROUP = 512
+#: N-grams held by more than one in so many sets are counted by a matrix product.
+DENSE = 8
+#: Counts that a task works on at once.
+CELLS = 1 << 21
 #: Sizes in the same band (up to 1.5 times the smallest) share their cuts.
 BAND = 1.5
 #: Segments in which sets just at the threshold agree, on average.
@@ -114,101 +119,42 @@ def candidate_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> np
     return np.concatenate(found) if found else np.empty(0, np.uint64)
 
 
-class PrefixTree:
-    """Sorted sets in a compressed prefix tree, for joins by Jaccard similarity.
+def join_cluster(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each set of `left` with the sets of `right` linked to it; every pair comes once in both directions.
 
-    The sets are arrays of token numbers, ascending.  Nodes lie level by level;
-    each holds the tokens between its parent's depth and its own.
+    A product of two 0/1 matrices counts the n-grams that many sets of `right`
+    hold; for the others, the holders are looked up one by one.
     """
-
-    def __init__(self, sets: list[np.ndarray]):
-        order = sorted(range(len(sets)), key=lambda k: sets[k].astype(">u4").tobytes())
-        nodes, tokens, level = [], [], [(0, len(order), 0)]
-        while level:
-            below = []
-            for lo, hi, depth in level:
-                while lo < hi:  # the sets that start alike follow each other
-                    one = sets[order[lo]]
-                    if len(one) == depth:
-                        nodes.append((0, depth, depth, depth, order[lo], 0, 0))
-                        tokens.append(one[:0])
-                        lo += 1
-                        continue
-                    to = lo + 1
-                    while to < hi and sets[order[to]][depth] == one[depth]:
-                        to += 1
-                    last = sets[order[to - 1]]
-                    least = min(len(one), len(last))
-                    differ = np.flatnonzero(one[depth:least] != last[depth:least])
-                    end = depth + int(differ[0]) if len(differ) else least
-                    sizes = [len(sets[order[k]]) for k in range(lo, to)]
-                    leaf = order[lo] if to == lo + 1 else -1
-                    nodes.append((end - depth, end, min(sizes), max(sizes), leaf, lo, to))
-                    tokens.append(one[depth:end])
-                    if leaf < 0:
-                        below.append((lo, to, end))
-                    lo = to
-                nodes.append(None)  # ends a family of siblings
-            level = below
-        families, self.rows = [0], []
-        for node in nodes:
-            if node is None:
-                families.append(len(self.rows))
-            else:
-                self.rows.append(node)
-        table = np.array(self.rows, np.int64)
-        self.length, self.depth, self.least, self.most, self.leaf = table.T[:5]
-        inner = np.flatnonzero(self.leaf < 0)  # their families follow in the same order
-        self.child = np.zeros(len(table), np.int64)
-        self.children = np.zeros(len(table), np.int64)
-        bounds = np.array(families)
-        self.child[inner] = bounds[1:-1]
-        self.children[inner] = np.diff(bounds)[1:]
-        self.top = bounds[1]
-        self.tokens = np.concatenate(tokens)
-        self.start = np.cumsum(self.length) - self.length
-
-    def linked(self, probe: np.ndarray, member: np.ndarray, percent: int) -> np.ndarray:
-        """Numbers of the sets that are similar to `probe`; `member` is scratch space, all False."""
-        member[probe] = True
-        size, found = len(probe), []
-        node, overlap = np.arange(self.top), np.zeros(self.top, np.int64)
-        while len(node):
-            length = self.length[node]
-            ends = np.cumsum(length)
-            at = np.arange(ends[-1]) + np.repeat(self.start[node] - ends + length, length)
-            hits = np.concatenate([[0], np.cumsum(member[self.tokens[at]])])
-            overlap = overlap + hits[ends] - hits[ends - length]
-            # what the tree and the probe have left bounds the overlap
-            most, least = self.most[node], self.least[node]
-            reach = np.minimum(overlap + most - self.depth[node], size)
-            alive = (reach * (100 + percent) >= percent * (size + least)) & (
-                (overlap - self.depth[node]) * (100 + percent) + 100 * most >= percent * size
-            )
-            node, overlap = node[alive], overlap[alive]
-            leaf = self.leaf[node] >= 0
-            found.append(self.leaf[node[leaf]])
-            node, overlap = node[~leaf], overlap[~leaf]
-            count = self.children[node]
-            ends = np.cumsum(count)
-            overlap = np.repeat(overlap, count)
-            node = np.arange(len(overlap)) + np.repeat(self.child[node] - ends + count, count)
-        member[probe] = False
-        return np.concatenate(found) if found else np.empty(0, np.int64)
-
-
-def join_cluster(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, percent: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each set of `left` with the sets of `right` linked to it; every pair comes once in both directions."""
-    tokens, number, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    rank = np.empty(len(tokens), np.int64)
-    rank[np.argsort(-count, kind="stable")] = np.arange(len(tokens))
-    bounds = np.cumsum([0, *map(len, sets)])
-    ranked = [np.sort(rank[number[a:b]]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    member = np.zeros(len(tokens), bool)
-    tree = PrefixTree([ranked[k] for k in right])
-    for k in left:
-        other = right[tree.linked(ranked[k], member, percent)]
-        yield k, other[other != k]
+    size = np.array(list(map(len, sets)))
+    tokens, number = np.unique(np.concatenate([sets[k] for k in right]), return_inverse=True)
+    held = np.bincount(number, minlength=len(tokens))
+    holder = np.repeat(np.arange(len(right)), size[right])
+    column = np.where(held * DENSE > len(right), np.cumsum(held * DENSE > len(right)), 0) - 1
+    width = column.max() + 1
+    matrix = np.zeros((len(right), width), np.float32)
+    matrix[holder[column[number] >= 0], column[number[column[number] >= 0]]] = 1
+    holder, start = holder[np.argsort(number, kind="stable")], np.cumsum(held) - held
+
+    probe = np.concatenate([sets[k] for k in left])
+    row = np.repeat(np.arange(len(left)), size[left])
+    number = np.minimum(np.searchsorted(tokens, probe), len(tokens) - 1)
+    found = tokens[number] == probe
+    row, number = row[found], number[found]
+    looked_up = np.where(column[number] < 0, held[number], 0)
+    cost = np.bincount(row, looked_up, len(left)) + len(right) + width
+    part = (np.cumsum(cost) // CELLS).astype(int)  # so many cells and look-ups at once
+    for lo, hi in pairwise([*np.flatnonzero(np.diff(part, prepend=-1)), len(left)]):
+        of = slice(*np.searchsorted(row, [lo, hi]))
+        near, token, times = row[of] - lo, number[of], looked_up[of]
+        common = np.zeros((hi - lo, width), np.float32)
+        common[near[times == 0], column[token[times == 0]]] = 1
+        at = np.arange(times.sum()) + np.repeat(start[token] - np.cumsum(times) + times, times)
+        overlap = np.bincount(np.repeat(near, times) * len(right) + holder[at], minlength=(hi - lo) * len(right))
+        overlap = overlap.reshape(hi - lo, len(right)) + (common @ matrix.T).astype(np.int64)
+        linked = overlap * (100 + percent) >= percent * (size[left[lo:hi], None] + size[right])
+        for k, others in zip(left[lo:hi], linked, strict=True):
+            others = right[others]
+            yield k, others[others != k]
 
 
 def _small_sets(n: int, percent: int, text: str):
@@ -298,20 +244,15 @@ def _links(percent: int):
             left, right = inside[block[lo:hi] == a[lo]], inside[block[lo:hi] == b[lo]]
             if not len(left) or not len(right):
                 continue
-            parent = list(range(hi - lo))
-
-            def top(k: int) -> int:
-                while parent[k] != k:
-                    parent[k] = k = parent[parent[k]]
-                return k
-
+            lowest = inside.copy()
             for k, others in join_cluster(sets[lo:hi], left, right, percent):
                 links[lo + k] += copies[lo + others].sum()
                 if a[lo] != b[lo]:
                     links[lo + others] += copies[lo + k]
-                for other in {top(int(x)) for x in others}:
-                    parent[other] = top(int(k))
-            root[lo:hi] = name[lo + np.array([top(k) for k in inside])]
+                if (lowest[others] != lowest[k]).any():
+                    joined = np.unique(lowest[np.append(others, k)])
+                    lowest[np.isin(lowest, joined)] = joined[0]
+            root[lo:hi] = name[lo + lowest]
         return pa.table({"set_id": name, "root": root, "links": links})
 
     return run
@@ -336,7 +277,7 @@ def similar_documents(
     sizes = materialize(docs.mapInArrow(_sizes(n, text, key), f"`{key}` {kind}, version long, n_shingles long, set_id long"), "sets")
     place = F.struct(F.col(key).alias("id"), "version").alias("place")  # finds a text again, with or without a key
     classes = sizes.where("set_id is not null").groupBy("set_id")
-    classes = classes.agg(F.min(key).alias("first"), F.min(place).alias("place"), F.count("*").alias("copies"))
+    classes = classes.agg(F.min(key).alias("first"), F.min(place).alias("place"), F.count("*").alias("copies"), F.max("n_shingles").alias("size"))
 
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, n, percent, text))
     keys = lambda *shared: docs.select(text).mapInArrow(_keys(n, percent, text, common, *shared), "key long, set_id long")
@@ -346,16 +287,17 @@ def similar_documents(
     clusters = connected_components(near).withColumnRenamed("node", "set_id").withColumnRenamed("component", "cluster")
 
     # small clusters share a group, large ones are cut into blocks
-    members = clusters.groupBy("cluster").agg(F.count("*").alias("members"))
-    members = materialize(members, "clusters")
-    groups = max(1, (members.agg(F.sum("members")).first()[0] or 0) // GROUP)
-    members = members.select(
+    members = materialize(clusters.join(classes.drop("first"), "set_id"), "members")
+    groups = max(1, members.count() // GROUP)
+    blocks = members.groupBy("cluster").agg(F.count("*").alias("members"), F.sum(F.greatest("size", F.lit(LEAST))).alias("size"))
+    blocks = blocks.select(
         "cluster",
-        F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"),
-        F.when(F.col("members") > GROUP, F.col("cluster")).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(groups))).alias("bucket"),
+        F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"),
+        F.when((F.col("members") > GROUP) | (F.col("size") > BLOCK), F.col("cluster"))
+        .otherwise(F.pmod(F.xxhash64("cluster"), F.lit(groups)))
+        .alias("bucket"),
     )
-    chosen = clusters.join(members, "cluster").join(classes, "set_id")
-    chosen = materialize(chosen.drop("first"), "candidates")
+    chosen = materialize(members.drop("size").join(blocks, "cluster"), "candidates")
     sets = join_few(docs.select(text, place), chosen, "place").mapInArrow(
         _payload(n, text), "set_id long, copies long, cluster long, blocks int, bucket long, shingles binary"
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from time import perf_counter
+
 import numpy as np
 import pytest
 
@@ -60,6 +62,20 @@ def test_blocks_of_a_large_cluster_find_the_same_links():
     assert across == {(a, b) for a, b in links if a < 30 <= b}
 
 
+def test_a_large_cluster_is_joined_within_seconds():
+    chance = np.random.default_rng(4)
+    base, rest = np.arange(400, dtype=np.uint64), np.arange(400, 10**6, dtype=np.uint64)
+    sizes = chance.integers(0, 80, 1500)
+    sets = [np.sort(np.concatenate([chance.choice(base, 400 - k, replace=False), chance.choice(rest, k)])) for k in sizes]
+    begin = perf_counter()
+    links = {k: {*others.tolist()} for k, others in join_cluster(sets, np.arange(1500), np.arange(1500), 80)}
+    assert perf_counter() - begin < 6
+    for k in range(0, 1500, 100):
+        both = np.array([len(np.intersect1d(sets[k], x)) for x in sets])
+        size = np.array([len(x) for x in sets])
+        assert links.get(k, set()) == {*np.flatnonzero(100 * both >= 80 * (size + len(sets[k]) - both)).tolist()} - {k}
+
+
 def test_documents_are_not_shuffled_to_drop_many_copies(spark, monkeypatch):
     monkeypatch.setattr(tables, "BROADCAST_ROWS", 40)
     texts = made_up_texts(8, [30] * 300)
